@@ -1,0 +1,18 @@
+"""Per-key row counts of the two conversion inputs brought together by currency."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vintage.sources import tables
+from vintage.streaming.pairing import keyed_pair, rows_per_key
+
+
+def keyed_stream_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rate and transaction rows each currency key received."""
+    paired = keyed_pair(tables.transactions(spark, data_dir), tables.rates(spark, data_dir),
+                        "currency", "id", key="currency")
+    return rows_per_key(paired, "currency").select(
+        "currency", F.col("right_rows").alias("rate_rows"),
+        F.col("left_rows").alias("transaction_rows"))
