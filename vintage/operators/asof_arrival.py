@@ -43,16 +43,16 @@ _MAX_BROADCAST_HOT_GROUPS = 200_000
 _UNMATCHABLE_SPREAD = 4096
 
 
-def dominance_match(vt: np.ndarray, va: np.ndarray, pt: np.ndarray, pa: np.ndarray) -> np.ndarray:
-    """Index of the last version with ``vt <= pt`` and ``va <= pa``, or -1.
+def _walk_back(va: np.ndarray, cur: np.ndarray, pa: np.ndarray) -> np.ndarray:
+    """For each probe, the last index ``j <= cur`` with ``va[j] <= pa``, or -1.
 
-    ``vt``/``va`` are version times and arrivals sorted by the version order
-    (time first); ``pt``/``pa`` the probes' times and arrivals.
+    A sparse table of arrival minima over blocks of 2**k versions lets every
+    probe skip runs of not-yet-arrived versions in ``O(log n)`` vector steps.
     """
-    n = len(vt)
-    if n == 0 or len(pt) == 0:
-        return np.full(len(pt), -1, dtype=np.int64)
-    cur = np.searchsorted(vt, pt, side="right").astype(np.int64) - 1
+    n = len(va)
+    cur = cur.astype(np.int64).copy()
+    if n == 0 or len(cur) == 0:
+        return np.full(len(cur), -1, dtype=np.int64)
     levels = [va.astype(np.float64)]
     span = 1
     while span * 2 <= n:
@@ -61,17 +61,27 @@ def dominance_match(vt: np.ndarray, va: np.ndarray, pt: np.ndarray, pa: np.ndarr
         nxt[2 * span - 1:] = np.minimum(prev[2 * span - 1:], prev[span - 1:n - span])
         levels.append(nxt)
         span *= 2
-    pa = pa.astype(np.float64)
+    paf = pa.astype(np.float64)
     for k in range(len(levels) - 1, -1, -1):
         size = 1 << k
         ok = cur >= size - 1
         idx = np.where(ok, cur, 0)
-        skip = ok & (levels[k][idx] > pa)
-        cur = np.where(skip, cur - size, cur)
-    found = cur >= 0
-    final_ok = np.zeros(len(pt), dtype=bool)
-    final_ok[found] = va[cur[found]] <= pa[found]
-    return np.where(final_ok, cur, -1)
+        cur = np.where(ok & (levels[k][idx] > paf), cur - size, cur)
+    ok = cur >= 0
+    keep = np.zeros(len(cur), dtype=bool)
+    keep[ok] = va[cur[ok]] <= pa[ok]
+    return np.where(keep, cur, -1)
+
+
+def dominance_match(vt: np.ndarray, va: np.ndarray, pt: np.ndarray, pa: np.ndarray) -> np.ndarray:
+    """Index of the last version with ``vt <= pt`` and ``va <= pa``, or -1.
+
+    ``vt``/``va`` are version times and arrivals sorted by the version order
+    (time first); ``pt``/``pa`` the probes' times and arrivals.
+    """
+    if len(vt) == 0:
+        return np.full(len(pt), -1, dtype=np.int64)
+    return _walk_back(va, np.searchsorted(vt, pt, side="right").astype(np.int64) - 1, pa)
 
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -116,6 +126,14 @@ def _default(dtype):
 
 def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.StructField],
                     n_order: int):
+    """Answer every probe of one call; a call holds many (bucket) sub-groups.
+
+    All sub-groups are solved together: versions are sorted by
+    ``(bucket, time, arrival, tiebreak)``, a merged sort with the probes
+    gives each probe its last version with ``(bucket, time) <= (its bucket,
+    its time)``, and :func:`dominance_match` walks back to the last one that
+    had arrived.  A hit outside the probe's own bucket counts as none.
+    """
     pnames = [f.name for f in probe_fields]
 
     def kernel(probes: pd.DataFrame, vers: pd.DataFrame) -> pd.DataFrame:
@@ -123,14 +141,27 @@ def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.St
         hit = np.full(len(probes), -1, dtype=np.int64)
         if len(vers) and len(probes):
             keys = [vers[f"__o{i}"].to_numpy() for i in range(n_order)][::-1]
-            sort = np.lexsort(keys + [vers["__a"].to_numpy(), vers["__t"].to_numpy()])
-            vers = vers.iloc[sort].reset_index(drop=True)
+            order = np.lexsort(keys + [vers["__a"].to_numpy(), vers["__t"].to_numpy(),
+                                       vers["__b"].to_numpy()])
+            vers = vers.iloc[order].reset_index(drop=True)
+            vb = vers["__b"].to_numpy(dtype=np.int64)
+            vt = vers["__t"].to_numpy(dtype=np.int64)
+            va = vers["__a"].to_numpy(dtype=np.int64)
             usable = probes["__usable"].to_numpy(dtype=bool)
-            if usable.any():
-                hit[usable] = dominance_match(vers["__t"].to_numpy(dtype=np.int64),
-                                              vers["__a"].to_numpy(dtype=np.int64),
-                                              probes["__t"].to_numpy(dtype=np.int64)[usable],
-                                              probes["__a"].to_numpy(dtype=np.int64)[usable])
+            pb = probes["__b"].to_numpy(dtype=np.int64)[usable]
+            pt = probes["__t"].to_numpy(dtype=np.int64)[usable]
+            pa = probes["__a"].to_numpy(dtype=np.int64)[usable]
+            # Versions sort before probes of equal (bucket, time): the match is inclusive.
+            side = np.concatenate([np.zeros(len(vb), dtype=np.int8), np.ones(len(pb), dtype=np.int8)])
+            merged = np.lexsort([side, np.concatenate([vt, pt]), np.concatenate([vb, pb])])
+            is_version = side[merged] == 0
+            seen = np.cumsum(is_version) - 1
+            last = np.empty(len(pb), dtype=np.int64)
+            last[merged[~is_version] - len(vb)] = seen[~is_version]
+            found = _walk_back(va, last, pa)
+            start = np.searchsorted(vb, pb, side="left")
+            found = np.where(found >= start, found, -1)
+            hit[usable] = found
         matched = hit >= 0
         out["__matched"] = matched
         take = np.where(matched, hit, 0)
@@ -221,10 +252,18 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
         p = p.withColumn("__salt", F.lit(0))
         version_rows = version_rows.withColumn("__salt", F.lit(0))
 
+    # Many buckets share one pandas call: the span is chosen from the average
+    # bucket size so that a call holds about ``group_target`` probes.
+    stats = sizes.agg(F.count(F.lit(1)).alias("g"), F.sum("__n").alias("n")).first()
+    per_bucket = max(1, (stats["n"] or 0) // max(1, stats["g"] or 1))
+    span = max(1, group_target // per_bucket)
+    p = p.withColumn("__c", F.floor(F.col("__b") / F.lit(span)).cast("long"))
+    version_rows = version_rows.withColumn("__c", F.floor(F.col("__b") / F.lit(span)).cast("long"))
+
     ptypes = {f.name: f.dataType for f in probes.schema.fields}
     vtypes = {f.name: f.dataType for f in versions.schema.fields}
     order_cols = [f"__o{i}" for i in range(len(tiebreak))]
-    common = ["__k", "__b", "__salt"]
+    common = ["__k", "__c", "__salt", "__b"]
     p_in = p.select(*common, F.coalesce("__t", F.lit(0)).alias("__t"),
                     F.coalesce("__a", F.lit(0)).alias("__a"), "__usable",
                     *[F.col(f"__p_{c}").alias(c) for c in probe_cols])
@@ -235,7 +274,8 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
     p_fields = [f for f in p_in.schema.fields if f.name.startswith("__p_")]
     v_fields = [f for f in v_in.schema.fields if f.name.startswith("__v_")]
     out_schema = T.StructType(p_fields + [T.StructField("__matched", T.BooleanType())] + v_fields)
-    answered = (p_in.groupBy(*common).cogroup(v_in.groupBy(*common))
+    group = ["__k", "__c", "__salt"]
+    answered = (p_in.groupBy(*group).cogroup(v_in.groupBy(*group))
                 .applyInPandas(_kernel_factory(p_fields, v_fields, len(tiebreak)), out_schema))
     m = F.when(F.col("__matched"), F.struct(*_decode(vtypes, vcols, "__v_")))
     return answered.select(*_decode(ptypes, probe_cols, "__p_"), m.alias(match))

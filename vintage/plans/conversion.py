@@ -330,3 +330,43 @@ def daily_incremental_conversion(spark: SparkSession, data_dir: str,
     for day in sorted(days, key=lambda d: (d is None, d)):
         convert_day(spark, data_dir, None if day is None else day.isoformat(), output)
     return spark.read.parquet(output).select("day", "id", "timestamp", "amount")
+
+
+def match_rates_on_arrival(transactions: DataFrame, rates: DataFrame, columns: list[str],
+                           match: str = "match") -> DataFrame:
+    """Attach the rate in force at each transaction's time as known when it arrived."""
+    from vintage.operators.asof_arrival import asof_join_arrival
+
+    return asof_join_arrival(transactions, rates, probe_key="currency", version_key="id",
+                             probe_time="timestamp", version_time="timestamp",
+                             probe_arrival="arrival", version_arrival="arrival",
+                             tiebreak=["seq"], version_columns=["rate", "seq"],
+                             probe_columns=columns, match=match)
+
+
+def asof_join_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction converted with only the rates that had arrived before it did."""
+    tx = tables.transactions(spark, data_dir)
+    j = match_rates_on_arrival(tx, tables.rates(spark, data_dir),
+                               ["id", "timestamp", "arrival", "amount", "currency"])
+    m = F.col("match")
+    return j.select("id", "timestamp", "arrival", m["timestamp"].alias("rate_timestamp"),
+                    m["seq"].alias("rate_seq"),
+                    converted_amount(F.col("amount"), m).alias("amount"))
+
+
+def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose conversion as known on arrival differs from the final one."""
+    tx = tables.transactions(spark, data_dir).select("id", "timestamp", "currency", "amount",
+                                                     "seq", "arrival")
+    rt = tables.rates(spark, data_dir)
+    final = match_rates(tx, rt, match="final")
+    final = final.select("id", "timestamp", "currency", "amount", "arrival",
+                         F.col("final.seq").alias("final_rate_seq"),
+                         converted_amount(F.col("amount"), F.col("final")).alias("final_amount"))
+    both = match_rates_on_arrival(final, rt, final.columns, match="known")
+    return (both.where(~F.col("known.seq").eqNullSafe(F.col("final_rate_seq")))
+            .select("id", "timestamp", "currency",
+                    F.col("known.seq").alias("arrival_rate_seq"), "final_rate_seq",
+                    converted_amount(F.col("amount"), F.col("known")).alias("arrival_amount"),
+                    "final_amount"))

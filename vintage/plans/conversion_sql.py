@@ -174,3 +174,32 @@ SELECT CAST(epoch_ms("timestamp") AS DATE) AS day, id, "timestamp",
        CASE WHEN fresh THEN rate * amount ELSE amount END AS amount
 FROM m
 """
+
+_KNOWN_ON_ARRIVAL = """
+WITH k AS (
+  SELECT t.*, (
+      SELECT struct_pack(ts := r."timestamp", seq := r.seq, rate := r.rate) FROM fx_rates r
+      WHERE r.id = t.currency AND r."timestamp" <= t."timestamp" AND r.arrival <= t.arrival
+      ORDER BY r."timestamp" DESC, r.arrival DESC, r.seq DESC LIMIT 1) AS known
+  FROM fx_transactions t
+)
+"""
+
+CONVERTED_AS_KNOWN_ON_ARRIVAL = _KNOWN_ON_ARRIVAL + """
+SELECT id, "timestamp", arrival, known.ts AS rate_timestamp, known.seq AS rate_seq,
+       CASE WHEN known IS NOT NULL THEN known.rate * amount ELSE amount END AS amount
+FROM k
+"""
+
+RESTATED_CONVERSIONS = _KNOWN_ON_ARRIVAL.replace("FROM fx_transactions t", """FROM (
+    SELECT t.*, f.seq AS final_rate_seq, f.rate AS final_rate, f.id AS final_id
+    FROM fx_transactions t
+    ASOF LEFT JOIN (SELECT * FROM fx_rates WHERE id IS NOT NULL AND "timestamp" IS NOT NULL
+                    QUALIFY row_number() OVER (PARTITION BY id, "timestamp"
+                                               ORDER BY arrival DESC, seq DESC) = 1) f
+      ON t.currency = f.id AND t."timestamp" >= f."timestamp") t""") + """
+SELECT id, "timestamp", currency, known.seq AS arrival_rate_seq, final_rate_seq,
+       CASE WHEN known IS NOT NULL THEN known.rate * amount ELSE amount END AS arrival_amount,
+       CASE WHEN final_id IS NOT NULL THEN final_rate * amount ELSE amount END AS final_amount
+FROM k WHERE known.seq IS DISTINCT FROM final_rate_seq
+"""
