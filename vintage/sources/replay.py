@@ -1,0 +1,166 @@
+"""Replay a stored delivery log as a stream, one arrival slice per micro-batch.
+
+A log table with an arrival-time column is first staged once, partitioned
+by arrival slice (for example by UTC hour), with one Spark write.  The
+``arrival_replay`` streaming source then emits slice ``h`` as micro-batch
+``h``: its offsets are slice numbers, so a batch always holds exactly the
+rows that arrived in one slice, whatever the trigger timing, and a restart
+from a checkpoint resumes at the next slice.  Each slice is read by the
+executors straight from its staged Parquet files as Arrow batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import LongType, StructField, StructType
+
+SLICE_COLUMN = "__slice"
+
+
+def slice_of(arrival: str, width_ms: int):
+    """Slice number of an epoch-millisecond arrival time."""
+    return F.floor(F.col(arrival) / F.lit(int(width_ms))).cast("long")
+
+
+def slice_summary(log: DataFrame, arrival: str, width_ms: int, time: str) -> list[tuple[int, int | None]]:
+    """Per arrival slice, the greatest event time (``None`` if all are null).
+
+    One row per slice, so the summary is bounded by the time span covered,
+    not by the volume of the log.
+    """
+    rows = (log.groupBy(slice_of(arrival, width_ms).alias("s"))
+            .agg(F.max(time).alias("m"), F.count(F.lit(1)).alias("n"))
+            .orderBy("s").collect())
+    if any(r["s"] is None for r in rows):
+        raise ValueError(f"rows without {arrival} cannot be replayed")
+    return [(int(r["s"]), r["m"]) for r in rows]
+
+
+def stage_log(log: DataFrame, arrival: str, width_ms: int, path: str) -> None:
+    """Write ``log`` partitioned by arrival slice, for :class:`ArrivalReplaySource`."""
+    # Range partitioning on (slice, arrival) keeps each slice in one or a few
+    # consecutive tasks, so a slice is written as few files, and still
+    # splits a very busy slice over several tasks.
+    staged = log.withColumn(SLICE_COLUMN, slice_of(arrival, width_ms)) \
+        .repartitionByRange(SLICE_COLUMN, arrival)
+    staged.write.mode("overwrite").partitionBy(SLICE_COLUMN).parquet(path)
+
+
+class _SlicePartition(InputPartition):
+    def __init__(self, files: list[str]):
+        self.files = files
+
+
+# Staged files are packed into read partitions of about this many bytes.
+_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def _list_files(path: str) -> list[tuple[str, int]]:
+    import pyarrow.fs as pafs
+
+    fs, root = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
+    try:
+        infos = fs.get_file_info(pafs.FileSelector(root, recursive=False))
+    except FileNotFoundError:
+        return []
+    prefix = path[: len(path) - len(root)] if "://" in path else ""
+    return sorted((prefix + i.path, i.size) for i in infos
+                  if i.type == pafs.FileType.File and i.path.endswith(".parquet"))
+
+
+class _ReplayReader(DataSourceStreamReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.path = options["path"].rstrip("/")
+        self.first = int(options["first"])
+        self.last = int(options["last"])
+        self.step = int(options.get("slicesPerBatch", "1"))
+        self.position: int | None = None
+
+    def initialOffset(self) -> dict:
+        return {"slice": self.first}
+
+    def latestOffset(self) -> dict:
+        if self.position is None:
+            self.position = self.first
+        self.position = min(self.position + self.step, self.last + 1)
+        return {"slice": self.position}
+
+    def partitions(self, start: dict, end: dict):
+        # On a restart Spark plans the last logged batch first; resume after it.
+        if self.position is None:
+            self.position = int(end["slice"])
+        parts, current, size = [], [], 0
+        for s in range(int(start["slice"]), int(end["slice"])):
+            for name, nbytes in _list_files(f"{self.path}/{SLICE_COLUMN}={s}"):
+                if current and size + nbytes > _PARTITION_BYTES:
+                    parts.append(_SlicePartition(current))
+                    current, size = [], 0
+                current.append(name)
+                size += nbytes
+        if current:
+            parts.append(_SlicePartition(current))
+        return parts or [_SlicePartition([])]
+
+    def commit(self, end: dict) -> None:
+        if self.position is None:
+            self.position = int(end["slice"])
+
+    def read(self, partition: _SlicePartition):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        names = [f.name for f in self.schema.fields]
+        own = [n for n in names if n != SLICE_COLUMN]
+        for f in partition.files:
+            table = pq.read_table(f, columns=own)
+            if SLICE_COLUMN in names:
+                piece = f.rsplit("/", 2)[-2]
+                value = int(piece.split("=", 1)[1])
+                table = table.append_column(SLICE_COLUMN, pa.array([value] * table.num_rows,
+                                                                   type=pa.int64()))
+                table = table.select(names)
+            for batch in table.to_batches():
+                yield batch
+
+
+class ArrivalReplaySource(DataSource):
+    """Streaming source ``arrival_replay`` over a log staged by :func:`stage_log`.
+
+    Options: ``path`` (the staged folder), ``first`` and ``last`` (slice
+    numbers), ``slicesPerBatch`` (default 1).  The schema must be given with
+    ``.schema(...)`` and lists the log's own columns, optionally followed by
+    ``__slice`` to receive each row's arrival slice number.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "arrival_replay"
+
+    def schema(self):
+        raise ValueError("arrival_replay needs an explicit schema")
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ReplayReader(schema, self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(ArrivalReplaySource)
+
+
+def replay_stream(spark: SparkSession, staged: str, schema: StructType, first: int, last: int,
+                  slices_per_batch: int = 1, with_slice: bool = True) -> DataFrame:
+    """A streaming DataFrame that replays ``staged`` slice by slice.
+
+    With ``with_slice`` each row also carries its arrival slice number in
+    ``__slice``, so consumers can keep slice order inside a micro-batch that
+    holds several slices.
+    """
+    register(spark)
+    if with_slice:
+        schema = StructType(list(schema.fields) + [StructField(SLICE_COLUMN, LongType())])
+    return (spark.readStream.format("arrival_replay").schema(schema)
+            .option("path", staged).option("first", str(first)).option("last", str(last))
+            .option("slicesPerBatch", str(slices_per_batch)).load())
