@@ -187,3 +187,104 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return (m.where(F.col("timestamp").isNotNull() & (F.col("timestamp") < F.col("watermark_ms")))
             .select("id", "timestamp", "watermark_ms",
                     converted_amount(F.col("amount"), F.col("match")).alias("amount")))
+
+
+# 2025-03-11T00:00Z as an arrival hour: where the restart check stops the stream.
+RESTART_AFTER_HOUR = 1_741_651_200_000 // HOUR_MS
+
+
+def currency_conversion_restart(spark: SparkSession, data_dir: str,
+                                stop_after_hour: int = RESTART_AFTER_HOUR) -> DataFrame:
+    """The conversion stream stopped after one arrival hour and resumed from its checkpoint.
+
+    The output of both runs together must equal an uninterrupted run: no
+    transaction lost or emitted twice and no stored rate forgotten.
+    """
+    run = run_conversion_stream(spark, data_dir, stop_after_slice=stop_after_hour)
+    return _converted(read_matches(spark, run))
+
+
+def stored_versions(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The rate versions held in the join state after the last replayed hour.
+
+    Read from the checkpoint with Spark's state reader.  Versions of keys
+    that got no input in the last hour are dropped here when that hour's
+    watermark expired them, exactly as the hour's own eviction step would.
+    """
+    state = (spark.read.format("statestore").option("path", run.checkpoint)
+             .option("stateVarName", "buckets").load())
+    last = spark.read.parquet(run.logs.watermarks) \
+        .where(F.col(SLICE_COLUMN) == run.logs.last).select("slice_watermark")
+    entries = state.select(F.col("key.ix_key").alias("id"),
+                           F.explode("user_map_value.entries").alias("e"))
+    return (entries.crossJoin(F.broadcast(last))
+            .where((F.col("e.s") == run.logs.last)
+                   | (F.col("e.t") + SEVEN_DAYS_MS > F.col("slice_watermark")))
+            .select("id", F.col("e.t").alias("timestamp"), F.col("e.v_rate").alias("rate"),
+                    F.col("e.v_seq").alias("seq"))
+            .dropDuplicates(["id", "timestamp"]))
+
+
+def stream_ttl_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate versions still held by the stream join after the whole replay."""
+    return stored_versions(spark, run_conversion_stream(spark, data_dir))
+
+
+def streaming_hourly_converted_totals(spark: SparkSession, data_dir: str,
+                                      work: str | None = None) -> DataFrame:
+    """Hourly totals per currency of the stream's conversions, kept by a streaming aggregation.
+
+    A second streaming query reads the conversion stream's output files as
+    they are committed and maintains the totals in checkpointed aggregation
+    state; each micro-batch rewrites the complete, small result table.
+    """
+    run = run_conversion_stream(spark, data_dir)
+    work = work or fresh_dir(spark, "hourly-totals")
+    schema = spark.read.parquet(run.matches).schema
+    matches = spark.readStream.schema(schema).parquet(run.matches)
+    matched = F.col("match").isNotNull()
+    base = converted_amount(F.col("amount"), F.col("match"))
+    totals = (matches.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy("currency", (F.col("timestamp") - F.pmod("timestamp", F.lit(HOUR_MS)))
+                       .alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("transactions"),
+                   F.count(F.when(matched, 1)).alias("converted"),
+                   F.sum(F.when(matched, base)).alias("amount_sum")))
+    output = f"{work}/totals"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(output)
+
+    q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+         .option("checkpointLocation", f"{work}/checkpoint").start())
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    return spark.read.parquet(output)
+
+
+def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose streamed conversion differs from the batch conversion.
+
+    Copies of a transaction are identical rows and get identical answers on
+    each side, so both sides are reduced to one row per transaction id with
+    its multiplicity before the comparison, and the differences are expanded
+    back to one row per copy.
+    """
+    from vintage.plans.conversion import convert
+
+    m = read_matches(spark, run_conversion_stream(spark, data_dir))
+    streamed = (m.select("id", "timestamp", "currency",
+                         converted_amount(F.col("amount"), F.col("match")).alias("stream_amount"))
+                .groupBy("id").agg(F.first("timestamp").alias("timestamp"),
+                                   F.first("currency").alias("currency"),
+                                   F.first("stream_amount").alias("stream_amount"),
+                                   F.count(F.lit(1)).alias("copies")))
+    batch = (convert(tables.transactions(spark, data_dir), tables.rates(spark, data_dir))
+             .groupBy("id").agg(F.first("amount").alias("batch_amount")))
+    differ = streamed.join(batch, "id", "full") \
+        .where(~F.col("stream_amount").eqNullSafe(F.col("batch_amount")))
+    return differ.select("id", "timestamp", "currency", "stream_amount", "batch_amount",
+                         F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy")) \
+        .drop("copy")

@@ -49,3 +49,48 @@ SELECT id, "timestamp", wm AS watermark_ms,
        CASE WHEN mt IS NOT NULL THEN mt.rate * amount ELSE amount END AS amount
 FROM m WHERE "timestamp" < wm
 """
+
+STREAM_HOURLY_TOTALS = _HOURLY_MATCH + """
+SELECT currency, "timestamp" - ("timestamp" % 3600000) AS hour_start, count(*) AS transactions,
+       count(mt) AS converted, sum(CASE WHEN mt IS NOT NULL THEN mt.rate * amount END) AS amount_sum
+FROM m WHERE currency IS NOT NULL AND "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_VERSUS_BATCH = _HOURLY_MATCH.replace("WITH r AS", "WITH v AS (" + """
+  SELECT id, "timestamp", rate FROM fx_rates WHERE id IS NOT NULL AND "timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY arrival DESC, seq DESC) = 1
+),
+r AS""", 1) + """,
+b AS (
+  SELECT t.seq AS tseq, row_number() OVER (PARTITION BY t.seq) AS rn,
+         CASE WHEN t."timestamp" - v."timestamp" < 604800000
+              THEN v.rate * t.amount ELSE t.amount END AS batch_amount
+  FROM fx_transactions t ASOF LEFT JOIN v ON t.currency = v.id AND t."timestamp" >= v."timestamp"
+),
+mn AS (SELECT *, row_number() OVER (PARTITION BY seq) AS rn FROM m)
+SELECT m.id, m."timestamp", m.currency,
+       CASE WHEN mt IS NOT NULL THEN mt.rate * m.amount ELSE m.amount END AS stream_amount,
+       b.batch_amount
+FROM mn m JOIN b ON b.tseq = m.seq AND b.rn = m.rn
+WHERE (CASE WHEN mt IS NOT NULL THEN mt.rate * m.amount ELSE m.amount END)
+      IS DISTINCT FROM b.batch_amount
+"""
+
+VERSIONS_LEFT_IN_STATE = _HOURLY_MATCH + """,
+latest AS (
+  SELECT * FROM r
+  QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY arrival DESC, seq DESC) = 1
+),
+last_hour AS (SELECT max(h) AS l FROM hours)
+SELECT id, "timestamp", rate, seq FROM latest, last_hour
+WHERE h = l OR "timestamp" + 604800000 > (SELECT wm FROM w WHERE w.h = l)
+"""
+
+RATE_STREAM_WATERMARK = """
+SELECT max("timestamp") - 1000 AS watermark_ms, count(*) AS rows_read FROM fx_rates
+"""
+
+TRANSACTION_STREAM_WATERMARK = """
+SELECT max("timestamp") - 3000 AS watermark_ms, count(*) AS rows_read FROM fx_transactions
+"""
