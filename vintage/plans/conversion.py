@@ -370,3 +370,56 @@ def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("known.seq").alias("arrival_rate_seq"), "final_rate_seq",
                     converted_amount(F.col("amount"), F.col("known")).alias("arrival_amount"),
                     "final_amount"))
+
+
+def record_watermarks(rates: DataFrame, transactions: DataFrame,
+                      rate_delay: int, transaction_delay: int) -> DataFrame:
+    """Transactions with the watermark in force when each one arrived, record by record.
+
+    Both logs are merged in arrival order (rates first on equal arrival,
+    then by offset); each input's watermark is its greatest event time so far
+    minus its delay (0 before its first timed row), and a transaction sees
+    the lower of the two as left by the records before it.
+    """
+    from vintage.operators.disorder import arrival_watermarks
+
+    r = rates.select(F.lit(0).alias("side"), "arrival", "seq",
+                     F.col("timestamp").alias("rate_time"),
+                     F.lit(None).cast("long").alias("tx_time"),
+                     F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("timestamp"),
+                     F.lit(None).cast("long").alias("currency"), F.lit(None).cast("double").alias("amount"))
+    t = transactions.select(F.lit(1).alias("side"), "arrival", "seq",
+                            F.lit(None).cast("long").alias("rate_time"),
+                            F.col("timestamp").alias("tx_time"), "id", "timestamp", "currency", "amount")
+    log = r.unionByName(t)
+    order = ["arrival", "side", "seq"]
+    wr = arrival_watermarks(log, time="rate_time", order=order, delay=rate_delay,
+                            bucket_width=60_000).drop("__wm_b", "lateness") \
+        .withColumnRenamed("watermark", "rate_watermark")
+    wt = arrival_watermarks(wr, time="tx_time", order=order, delay=transaction_delay,
+                            bucket_width=60_000)
+    return (wt.where(F.col("side") == 1)
+            .select("id", "timestamp", "currency", "amount", "arrival", "seq",
+                    F.least(F.coalesce("rate_watermark", F.lit(0)),
+                            F.coalesce("watermark", F.lit(0))).alias("watermark_ms")))
+
+
+def record_eager_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction converted the moment it arrived, one record at a time.
+
+    A transaction sees the rates that had arrived before it (not later
+    deliveries) and that its arrival-time watermark had not yet expired:
+    rates live seven days from their timestamp, judged by the lower of the
+    rate watermark (1 s delay) and the transaction watermark (3 s delay) as
+    left by the records before it.  Late records are kept on both sides.
+    """
+    from vintage.schemas import RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS
+
+    tx = tables.transactions(spark, data_dir)
+    rt = tables.rates(spark, data_dir)
+    probes = record_watermarks(rt, tx, RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS)
+    j = match_rates_on_arrival(probes, rt, probes.columns, match="known")
+    alive = F.when(F.col("known.timestamp") + SEVEN_DAYS_MS > F.col("watermark_ms"), F.col("known"))
+    return j.select("id", "timestamp", "arrival", "watermark_ms",
+                    alive["timestamp"].alias("rate_timestamp"),
+                    converted_amount(F.col("amount"), alive).alias("amount"))
