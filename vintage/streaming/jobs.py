@@ -24,7 +24,7 @@ from vintage import schemas
 from vintage.functions.conversion import converted_amount
 from vintage.schemas import (HOUR_MS, RATE_WATERMARK_DELAY_MS, SEVEN_DAYS_MS,
                              TRANSACTION_WATERMARK_DELAY_MS)
-from vintage.session import fresh_dir
+from vintage.session import fresh_dir, session_setting
 from vintage.sources import tables
 from vintage.sources.replay import SLICE_COLUMN, replay_stream, slice_summary, stage_log
 from vintage.streaming.asof_stream import stream_asof_join
@@ -143,14 +143,16 @@ def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None =
     work = work or fresh_dir(spark, "conversion-stream")
     logs = stage_logs(spark, data_dir, f"{work}/staged")
     output, checkpoint = f"{work}/matches", f"{work}/checkpoint"
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     legs = [stop_after_slice, None] if stop_after_slice is not None else [None]
     for last in legs:
         matches = conversion_matches(rate_stream(spark, logs, last, hours_per_batch),
                                      transaction_stream(spark, logs, last, hours_per_batch))
-        q = (matches.writeStream.format("parquet").outputMode("append")
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(processingTime="0 seconds").start())
+        # Every replayed batch carries data; batches without data would only
+        # move Spark's own watermark, which the replay does not use.
+        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            q = (matches.writeStream.format("parquet").outputMode("append")
+                 .option("path", output).option("checkpointLocation", checkpoint)
+                 .trigger(processingTime="0 seconds").start())
         try:
             q.processAllAvailable()
         finally:

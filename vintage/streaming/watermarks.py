@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vintage import schemas
 from vintage.schemas import RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS
-from vintage.session import fresh_dir
+from vintage.session import fresh_dir, session_setting
 from vintage.streaming.pairing import keyed_pair, rows_per_key
 
 
@@ -36,8 +36,10 @@ def stream_watermark(spark: SparkSession, data_dir: str, name: str, delay_ms: in
         .withColumn("event_time", F.timestamp_millis("timestamp")) \
         .withWatermark("event_time", f"{int(delay_ms)} milliseconds")
     counted = stream.groupBy(F.window("event_time", "1 day")).count()
-    q = (counted.writeStream.outputMode("append").format("noop")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    # The batch after the data moves the watermark; it must be allowed to run.
+    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true"):
+        q = (counted.writeStream.outputMode("append").format("noop")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     try:
         q.awaitTermination()
     finally:
