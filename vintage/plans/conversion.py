@@ -415,11 +415,18 @@ def record_eager_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from vintage.schemas import RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS
 
-    tx = tables.transactions(spark, data_dir)
-    rt = tables.rates(spark, data_dir)
-    probes = record_watermarks(rt, tx, RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS)
-    j = match_rates_on_arrival(probes, rt, probes.columns, match="known")
-    alive = F.when(F.col("known.timestamp") + SEVEN_DAYS_MS > F.col("watermark_ms"), F.col("known"))
+    return convert_on_record_arrival(tables.rates(spark, data_dir),
+                                     tables.transactions(spark, data_dir),
+                                     RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS,
+                                     SEVEN_DAYS_MS)
+
+
+def convert_on_record_arrival(rates: DataFrame, transactions: DataFrame, rate_delay: int,
+                              transaction_delay: int, ttl: int) -> DataFrame:
+    """Record-by-record eager conversion of ``transactions`` against ``rates``."""
+    probes = record_watermarks(rates, transactions, rate_delay, transaction_delay)
+    j = match_rates_on_arrival(probes, rates, probes.columns, match="known")
+    alive = F.when(F.col("known.timestamp") + ttl > F.col("watermark_ms"), F.col("known"))
     return j.select("id", "timestamp", "arrival", "watermark_ms",
                     alive["timestamp"].alias("rate_timestamp"),
                     converted_amount(F.col("amount"), alive).alias("amount"))
