@@ -74,6 +74,9 @@ def asof_join(probes: DataFrame, versions: DataFrame, *,
     ``probe_time - version_time < max_age``; an older match counts as none,
     without falling back to any other version.  ``version_columns`` selects
     the fields of the match struct (the version time is always included).
+
+    Every probe column is carried through the shuffle, so select the probe
+    columns you need first; Parquet then reads only those.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")

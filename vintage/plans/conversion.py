@@ -34,6 +34,14 @@ def match_rates(transactions: DataFrame, rates: DataFrame, *, max_age: int | Non
                      how=how, max_age=max_age, match=match)
 
 
+# Transaction columns the as-of reports carry; everything else stays unread.
+PROBE_FIELDS = ["id", "timestamp", "currency", "amount", "account_id", "seq"]
+
+
+def _probes(spark: SparkSession, data_dir: str, columns: list[str] = PROBE_FIELDS) -> DataFrame:
+    return tables.transactions(spark, data_dir).select(*columns)
+
+
 def _rate_columns(df: DataFrame, match: str = "match") -> DataFrame:
     m = F.col(match)
     return df.select("id", "timestamp", "currency", "amount", "account_id", "seq",
@@ -43,19 +51,19 @@ def _rate_columns(df: DataFrame, match: str = "match") -> DataFrame:
 
 def asof_join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with the rate version in force at its time, or nulls."""
-    tx, rt = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    tx, rt = _probes(spark, data_dir), tables.rates(spark, data_dir)
     return _rate_columns(match_rates(tx, rt))
 
 
 def asof_join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the transactions that have a rate version in force, with that version."""
-    tx, rt = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    tx, rt = _probes(spark, data_dir), tables.rates(spark, data_dir)
     return _rate_columns(match_rates(tx, rt, how="inner"))
 
 
 def asof_join_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left as-of join where a rate version is valid for seven days only."""
-    tx, rt = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    tx, rt = _probes(spark, data_dir), tables.rates(spark, data_dir)
     return _rate_columns(match_rates(tx, rt, max_age=SEVEN_DAYS_MS))
 
 
@@ -66,7 +74,8 @@ def convert(transactions: DataFrame, rates: DataFrame,
     Transactions without a (fresh enough) rate keep their amount unchanged;
     no transaction row is ever dropped or merged.
     """
-    return apply_join_function(match_rates(transactions, rates, max_age=max_age),
+    probes = transactions.select("id", "timestamp", "currency", "amount")
+    return apply_join_function(match_rates(probes, rates, max_age=max_age),
                                currency_conversion, drop_nulls=False)
 
 
@@ -97,13 +106,15 @@ def hot_currency_conversion(spark: SparkSession, data_dir: str, currency: int =
 
 def drop_null_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only transactions whose matched rate is usable (above zero) and convert them."""
-    tx, rt = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    tx = _probes(spark, data_dir, ["id", "timestamp", "currency", "amount"])
+    rt = tables.rates(spark, data_dir)
     return apply_join_function(match_rates(tx, rt), positive_rate_conversion)
 
 
 def custom_join_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every transaction with whether it matched, its base amount and rate age."""
-    tx, rt = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    tx = _probes(spark, data_dir, ["id", "timestamp", "currency", "amount"])
+    rt = tables.rates(spark, data_dir)
     return apply_join_function(match_rates(tx, rt), enriched_record, drop_nulls=False)
 
 
@@ -346,7 +357,7 @@ def match_rates_on_arrival(transactions: DataFrame, rates: DataFrame, columns: l
 
 def asof_join_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction converted with only the rates that had arrived before it did."""
-    tx = tables.transactions(spark, data_dir)
+    tx = _probes(spark, data_dir, ["id", "timestamp", "arrival", "amount", "currency"])
     j = match_rates_on_arrival(tx, tables.rates(spark, data_dir),
                                ["id", "timestamp", "arrival", "amount", "currency"])
     m = F.col("match")
