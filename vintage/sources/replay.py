@@ -17,6 +17,10 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import LongType, StructField, StructType
 
 SLICE_COLUMN = "__slice"
+# Staged folders hold this many consecutive slices each; the slice number
+# stays a column inside the files, so a batch may start or end anywhere.
+GROUP_COLUMN = "slice_group"
+DEFAULT_SLICES_PER_FOLDER = 24
 
 
 def slice_of(arrival: str, width_ms: int):
@@ -38,19 +42,24 @@ def slice_summary(log: DataFrame, arrival: str, width_ms: int, time: str) -> lis
     return [(int(r["s"]), r["m"]) for r in rows]
 
 
-def stage_log(log: DataFrame, arrival: str, width_ms: int, path: str) -> None:
-    """Write ``log`` partitioned by arrival slice, for :class:`ArrivalReplaySource`."""
-    # Range partitioning on (slice, arrival) keeps each slice in one or a few
-    # consecutive tasks, so a slice is written as few files, and still
-    # splits a very busy slice over several tasks.
-    staged = log.withColumn(SLICE_COLUMN, slice_of(arrival, width_ms)) \
-        .repartitionByRange(SLICE_COLUMN, arrival)
-    staged.write.mode("overwrite").partitionBy(SLICE_COLUMN).parquet(path)
+def stage_log(log: DataFrame, arrival: str, width_ms: int, path: str,
+              slices_per_folder: int = DEFAULT_SLICES_PER_FOLDER) -> None:
+    """Write ``log`` by groups of arrival slices, for :class:`ArrivalReplaySource`."""
+    # Range partitioning on (slice, arrival) keeps each slice group in one or
+    # a few consecutive tasks, so a group is written as few files, and still
+    # splits a very busy group over several tasks.
+    staged = (log.withColumn(SLICE_COLUMN, slice_of(arrival, width_ms))
+              .withColumn(GROUP_COLUMN, F.floor(F.col(SLICE_COLUMN) / F.lit(slices_per_folder))
+                          .cast("long"))
+              .repartitionByRange(SLICE_COLUMN, arrival))
+    staged.write.mode("overwrite").partitionBy(GROUP_COLUMN).parquet(path)
 
 
 class _SlicePartition(InputPartition):
-    def __init__(self, files: list[str]):
+    def __init__(self, files: list[str], start: int, end: int):
         self.files = files
+        self.start = start
+        self.end = end
 
 
 # Staged files are packed into read partitions of about this many bytes.
@@ -77,6 +86,7 @@ class _ReplayReader(DataSourceStreamReader):
         self.first = int(options["first"])
         self.last = int(options["last"])
         self.step = int(options.get("slicesPerBatch", "1"))
+        self.per_folder = int(options.get("slicesPerFolder", str(DEFAULT_SLICES_PER_FOLDER)))
         self.position: int | None = None
 
     def initialOffset(self) -> dict:
@@ -92,37 +102,36 @@ class _ReplayReader(DataSourceStreamReader):
         # On a restart Spark plans the last logged batch first; resume after it.
         if self.position is None:
             self.position = int(end["slice"])
+        lo, hi = int(start["slice"]), int(end["slice"])
         parts, current, size = [], [], 0
-        for s in range(int(start["slice"]), int(end["slice"])):
-            for name, nbytes in _list_files(f"{self.path}/{SLICE_COLUMN}={s}"):
-                if current and size + nbytes > _PARTITION_BYTES:
-                    parts.append(_SlicePartition(current))
-                    current, size = [], 0
-                current.append(name)
-                size += nbytes
+        if hi > lo:
+            for g in range(lo // self.per_folder, (hi - 1) // self.per_folder + 1):
+                for name, nbytes in _list_files(f"{self.path}/{GROUP_COLUMN}={g}"):
+                    if current and size + nbytes > _PARTITION_BYTES:
+                        parts.append(_SlicePartition(current, lo, hi))
+                        current, size = [], 0
+                    current.append(name)
+                    size += nbytes
         if current:
-            parts.append(_SlicePartition(current))
-        return parts or [_SlicePartition([])]
+            parts.append(_SlicePartition(current, lo, hi))
+        return parts or [_SlicePartition([], lo, hi)]
 
     def commit(self, end: dict) -> None:
         if self.position is None:
             self.position = int(end["slice"])
 
     def read(self, partition: _SlicePartition):
-        import pyarrow as pa
+        import pyarrow.compute as pc
         import pyarrow.parquet as pq
 
         names = [f.name for f in self.schema.fields]
-        own = [n for n in names if n != SLICE_COLUMN]
+        wanted = names if SLICE_COLUMN in names else names + [SLICE_COLUMN]
         for f in partition.files:
-            table = pq.read_table(f, columns=own)
-            if SLICE_COLUMN in names:
-                piece = f.rsplit("/", 2)[-2]
-                value = int(piece.split("=", 1)[1])
-                table = table.append_column(SLICE_COLUMN, pa.array([value] * table.num_rows,
-                                                                   type=pa.int64()))
-                table = table.select(names)
-            for batch in table.to_batches():
+            table = pq.read_table(f, columns=wanted)
+            s = table[SLICE_COLUMN]
+            table = table.filter(pc.and_(pc.greater_equal(s, partition.start),
+                                         pc.less(s, partition.end)))
+            for batch in table.select(names).to_batches():
                 yield batch
 
 
@@ -130,7 +139,8 @@ class ArrivalReplaySource(DataSource):
     """Streaming source ``arrival_replay`` over a log staged by :func:`stage_log`.
 
     Options: ``path`` (the staged folder), ``first`` and ``last`` (slice
-    numbers), ``slicesPerBatch`` (default 1).  The schema must be given with
+    numbers), ``slicesPerBatch`` (default 1) and ``slicesPerFolder`` (as
+    staged, default 24).  The schema must be given with
     ``.schema(...)`` and lists the log's own columns, optionally followed by
     ``__slice`` to receive each row's arrival slice number.
     """
@@ -151,7 +161,8 @@ def register(spark: SparkSession) -> None:
 
 
 def replay_stream(spark: SparkSession, staged: str, schema: StructType, first: int, last: int,
-                  slices_per_batch: int = 1, with_slice: bool = True) -> DataFrame:
+                  slices_per_batch: int = 1, with_slice: bool = True,
+                  slices_per_folder: int = DEFAULT_SLICES_PER_FOLDER) -> DataFrame:
     """A streaming DataFrame that replays ``staged`` slice by slice.
 
     With ``with_slice`` each row also carries its arrival slice number in
@@ -163,4 +174,5 @@ def replay_stream(spark: SparkSession, staged: str, schema: StructType, first: i
         schema = StructType(list(schema.fields) + [StructField(SLICE_COLUMN, LongType())])
     return (spark.readStream.format("arrival_replay").schema(schema)
             .option("path", staged).option("first", str(first)).option("last", str(last))
-            .option("slicesPerBatch", str(slices_per_batch)).load())
+            .option("slicesPerBatch", str(slices_per_batch))
+            .option("slicesPerFolder", str(slices_per_folder)).load())

@@ -31,6 +31,12 @@ from vintage.streaming.asof_stream import stream_asof_join
 
 # Arrival hours replayed per physical micro-batch when catching up on history.
 DEFAULT_HOURS_PER_BATCH = 168
+# State groups per currency; fixed for the life of a checkpoint.
+DEFAULT_SALTS = 1
+# Rate versions are kept in state buckets of this many ms of rate time: one
+# state read and write per bucket touched per batch, and a bucket is loaded
+# whole, so it should hold at most a few hundred thousand versions.
+STATE_BUCKET_MS = HOUR_MS
 
 
 @dataclass
@@ -103,8 +109,14 @@ def transaction_stream(spark: SparkSession, logs: ReplayedLogs, last: int | None
     return _with_watermarks(spark, s, logs)
 
 
-def conversion_matches(rates: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The eager stream join of transactions to the stored rates, with the match exposed."""
+def conversion_matches(rates: DataFrame, transactions: DataFrame,
+                       salts: int = DEFAULT_SALTS) -> DataFrame:
+    """The eager stream join of transactions to the stored rates, with the match exposed.
+
+    ``salts`` spreads each currency's transactions over that many state
+    groups (each with a copy of the currency's rates), so the busiest
+    currency is answered by several tasks.
+    """
     return stream_asof_join(
         transactions, rates, probe_key="currency", version_key="id",
         probe_time="timestamp", version_time="timestamp", tiebreak=["arrival", "seq"],
@@ -112,7 +124,7 @@ def conversion_matches(rates: DataFrame, transactions: DataFrame) -> DataFrame:
         probe_columns=["id", "timestamp", "currency", "amount", "arrival", SLICE_COLUMN],
         ttl_ms=SEVEN_DAYS_MS, probe_delay_ms=TRANSACTION_WATERMARK_DELAY_MS,
         version_delay_ms=RATE_WATERMARK_DELAY_MS, slice_col=SLICE_COLUMN,
-        slice_watermark_col="slice_watermark")
+        slice_watermark_col="slice_watermark", salts=salts, bucket_ms=STATE_BUCKET_MS)
 
 
 @dataclass
