@@ -28,10 +28,13 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def rate_rows(ids: DataFrame, id_col: str, time: Column, currencies: int = 3) -> DataFrame:
-    """Rates for currencies ``1..currencies`` in turn, rate uniform in [0.1, 1.0)."""
+    """Rates for currencies ``1..currencies`` in turn, rate uniform in [0.1, 1.0).
+
+    ``seq`` keeps the generated id, which orders rates of equal time.
+    """
     i = F.col(id_col)
     return ids.select((F.pmod(i, F.lit(currencies)) + 1).alias("id"), time.alias("timestamp"),
-                      (F.lit(0.1) + F.lit(0.9) * uniform(i)).alias("rate"))
+                      (F.lit(0.1) + F.lit(0.9) * uniform(i)).alias("rate"), i.alias("seq"))
 
 
 def transaction_rows(ids: DataFrame, id_col: str, time: Column, currency: int = 1) -> DataFrame:
