@@ -103,13 +103,18 @@ FROM fx_rates GROUP BY 1
 """
 
 CORRECTED_RATE_VERSIONS = "WITH " + _KEYED + """,
-d AS (SELECT DISTINCT id, "timestamp", seq, arrival, rate FROM keyed)
-SELECT id, "timestamp", count(*) AS deliveries,
-       arg_min(seq, (arrival, seq)) AS first_seq, arg_min(rate, (arrival, seq)) AS first_rate,
-       arg_max(seq, (arrival, seq)) AS last_seq, arg_max(rate, (arrival, seq)) AS last_rate,
-       max(arrival) - min(arrival) AS delay_ms,
-       arg_min(rate, (arrival, seq)) IS DISTINCT FROM arg_max(rate, (arrival, seq)) AS changed
-FROM d GROUP BY id, "timestamp" HAVING count(*) >= 2
+d AS (SELECT DISTINCT id, "timestamp", seq, arrival, rate FROM keyed),
+g AS (
+  SELECT id, "timestamp", count(*) AS deliveries,
+         arg_min(struct_pack(seq := seq, rate := rate), (arrival, seq)) AS f,
+         arg_max(struct_pack(seq := seq, rate := rate), (arrival, seq)) AS l,
+         max(arrival) - min(arrival) AS delay_ms
+  FROM d GROUP BY id, "timestamp" HAVING count(*) >= 2
+)
+SELECT id, "timestamp", deliveries, f.seq AS first_seq, f.rate AS first_rate,
+       l.seq AS last_seq, l.rate AS last_rate, delay_ms,
+       f.rate IS DISTINCT FROM l.rate AS changed
+FROM g
 """
 
 _RATED_LATEST = """WITH rated AS (
