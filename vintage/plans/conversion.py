@@ -329,17 +329,19 @@ def convert_day(spark: SparkSession, data_dir: str, day: str | None, output: str
 
 def daily_incremental_conversion(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
-    """Convert one event day per run into a day-partitioned table.
+    """Converted transactions in a table partitioned by UTC event day.
 
-    The list of days is a tiny aggregate (one row per day); each run is an
-    independent job that reads only its day's transactions and the rates that
-    can count for them.
+    A backfill converts every day in one pass (one shuffle over the data,
+    instead of one scan of the whole log per day) and writes each day's
+    partition with dynamic partition overwrite; :func:`convert_day` then
+    reruns or adds a single day and replaces only that day's partition.
+    Transactions without a timestamp form the partition with a null day.
     """
     output = output or fresh_dir(spark, "converted-by-day")
-    days = [r["day"] for r in tables.transactions(spark, data_dir)
-            .select(_day().alias("day")).distinct().collect()]
-    for day in sorted(days, key=lambda d: (d is None, d)):
-        convert_day(spark, data_dir, None if day is None else day.isoformat(), output)
+    out = convert(tables.transactions(spark, data_dir), tables.rates(spark, data_dir)) \
+        .select(_day().alias("day"), "id", "timestamp", "amount")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(output))
     return spark.read.parquet(output).select("day", "id", "timestamp", "amount")
 
 

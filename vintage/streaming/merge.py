@@ -44,7 +44,10 @@ def rate_versions_merge(spark: SparkSession, data_dir: str, table: str | None =
     day = F.floor(F.col("arrival") / F.lit(DAY_MS)).cast("long")
     days = [r["d"] for r in rates.select(day.alias("d")).distinct().orderBy("d").collect()]
     for d in days:
-        write_round(rates.where(day == d), table, d)
+        # A range on the raw column reaches the Parquet scan; logs written in
+        # arrival order then skip every row group outside the day.
+        window = (F.col("arrival") >= d * DAY_MS) & (F.col("arrival") < (d + 1) * DAY_MS)
+        write_round(rates.where(window), table, d)
     return read_versions(spark, table)
 
 
