@@ -239,7 +239,10 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
     # Salt groups whose probe count is above the target.
     hot = sizes.where(F.col("__n") > group_target) \
         .select("__k", "__b", F.ceil(F.col("__n") / F.lit(group_target)).cast("int").alias("__s"))
-    n_hot = hot.count()
+    # One small job sizes everything: bucket count, probe count, hot buckets.
+    stats = sizes.agg(F.count(F.lit(1)).alias("g"), F.sum("__n").alias("n"),
+                      F.count(F.when(F.col("__n") > group_target, 1)).alias("hot")).first()
+    n_hot = int(stats["hot"] or 0)
     if n_hot:
         hot_side = F.broadcast(hot) if n_hot <= _MAX_BROADCAST_HOT_GROUPS else hot
         p = p.join(hot_side, ["__k", "__b"], "left")
@@ -254,7 +257,6 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
 
     # Many buckets share one pandas call: the span is chosen from the average
     # bucket size so that a call holds about ``group_target`` probes.
-    stats = sizes.agg(F.count(F.lit(1)).alias("g"), F.sum("__n").alias("n")).first()
     per_bucket = max(1, (stats["n"] or 0) // max(1, stats["g"] or 1))
     span = max(1, group_target // per_bucket)
     p = p.withColumn("__c", F.floor(F.col("__b") / F.lit(span)).cast("long"))
