@@ -46,6 +46,7 @@ PAIRS = [
     (quality.late_transactions_report, quality_sql.LATE_TRANSACTIONS_BY_ARRIVAL_HOUR),
     (quality.rate_disorder_report, quality_sql.LATE_RATES_BY_FEED),
     (pairing.keyed_stream_pair, quality_sql.ROWS_PER_KEY_AND_SIDE),
+    (quality.rate_delivery_delay, quality_sql.RATE_DELIVERY_DELAY_BY_FEED),
 ]
 
 

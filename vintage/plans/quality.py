@@ -112,3 +112,20 @@ def rate_disorder_report(spark: SparkSession, data_dir: str,
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("lateness").alias("late_rows"),
                  F.max("lateness").alias("max_lateness_ms")))
+
+
+def rate_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rate feed: how long rates take to arrive after the time they hold from.
+
+    Over rows with a timestamp: rows, the least, mean and greatest delay
+    (arrival - timestamp, ms), and how many arrived within 2 s and within
+    one hour.  Slow feeds are what make conversions on arrival differ from
+    the final ones.
+    """
+    rt = tables.rates(spark, data_dir).where(F.col("timestamp").isNotNull())
+    delay = F.col("arrival") - F.col("timestamp")
+    return (rt.groupBy(feed_name().alias("feed"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min(delay).alias("min_delay_ms"),
+                 F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms"),
+                 F.count(F.when(delay <= 2000, 1)).alias("within_2s"),
+                 F.count(F.when(delay <= HOUR_MS, 1)).alias("within_1h")))

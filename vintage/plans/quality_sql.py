@@ -61,3 +61,12 @@ SELECT currency, sum(r) AS rate_rows, sum(t) AS transaction_rows FROM (
   SELECT currency, 0, 1 FROM fx_transactions
 ) GROUP BY currency
 """
+
+RATE_DELIVERY_DELAY_BY_FEED = """
+SELECT lower(trim(source)) AS feed, count(*) AS rows,
+       min(arrival - "timestamp") AS min_delay_ms, avg(arrival - "timestamp") AS avg_delay_ms,
+       max(arrival - "timestamp") AS max_delay_ms,
+       count(*) FILTER (WHERE arrival - "timestamp" <= 2000) AS within_2s,
+       count(*) FILTER (WHERE arrival - "timestamp" <= 3600000) AS within_1h
+FROM fx_rates WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
