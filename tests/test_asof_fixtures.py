@@ -6,7 +6,6 @@ amount is 2, so an output of 2.0 means "no rate found".
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from vintage.functions.conversion import apply_join_function, currency_conversion
 from vintage.operators.asof import asof_join

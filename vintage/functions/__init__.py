@@ -1,0 +1 @@
+"""Join functions applied to a probe and its matched version."""

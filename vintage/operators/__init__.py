@@ -1,0 +1 @@
+"""Join, version and disorder operators built from DataFrame operations."""

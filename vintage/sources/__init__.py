@@ -1,0 +1 @@
+"""Table readers with fixed schemas, the arrival replay stream source and generators."""

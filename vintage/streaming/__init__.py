@@ -1,0 +1 @@
+"""Streaming joins, replayed conversion streams, merges and load tests."""
