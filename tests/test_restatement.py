@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from vintage import schemas
 from vintage.plans.restatement import conversion_revisions
 
@@ -35,10 +37,11 @@ def simulate(rates, txs):
     return table, revisions
 
 
-def test_matches_hourly_simulation(spark):
-    rnd = random.Random(11)
+@pytest.mark.parametrize("seed,versions", [(11, 150), (5, 40)])
+def test_matches_hourly_simulation(spark, seed, versions):
+    rnd = random.Random(seed)
     rates, txs = [], []
-    for i in range(150):
+    for i in range(versions):
         ts = rnd.randint(0, 30 * HOUR)
         late = rnd.choice([0, 0, 0, 1000, 2 * HOUR, 9 * HOUR])
         rates.append((rnd.randint(1, 3), ts, rnd.choice([0.5, 1.5, 2.0, None, 0.0]), i, ts + late, "f"))

@@ -40,29 +40,69 @@ from vintage.sources import tables
 # interval per arrival hour, so few candidate pairs are discarded.
 INTERVAL_BUCKET_MS = 60_000
 
-_UNTIL_SCHEMA = T.StructType([T.StructField(c, T.LongType())
-                              for c in ("cur", "ts", "arrival", "seq", "until")])
+_SUCCESSOR_SCHEMA = T.StructType([T.StructField(c, T.LongType())
+                                  for c in ("cur", "vb", "ts", "arrival", "seq", "h", "until_in")]
+                                 + [T.StructField("stair", T.BooleanType())])
 
 
-def _next_arrived(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per version: time of the first later-timed version that arrived in the same hour or before.
+def _successors_in_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Successors within each currency and hour of rate time (``vb``).
 
-    One call holds one currency's versions (the small side of the job); the
-    search is a vectorised sparse-table walk, not a scan per version.
+    For each version: the time of the first later-timed version of the same
+    bucket that arrived in the same hour or before (``until_in``, or null).
+    ``stair`` marks the bucket's record lows of arrival hour in time order:
+    the first version of a bucket arrived by any hour is always one of them.
+    One call holds the buckets of one currency and week and solves them
+    together with one sort and one vectorised walk.
     """
-    pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
+    pdf = pdf.sort_values(["vb", "ts"], kind="stable").reset_index(drop=True)
+    vb = pdf["vb"].to_numpy(dtype=np.int64)
     ts = pdf["ts"].to_numpy(dtype=np.int64)
     h = pdf["h"].to_numpy(dtype=np.int64)
     n = len(ts)
-    start = np.searchsorted(ts, ts, side="right")  # first index with a greater time
+    # First index after every row of equal (bucket, time).
+    new_run = np.r_[True, (vb[1:] != vb[:-1]) | (ts[1:] != ts[:-1])] if n else np.zeros(0, bool)
+    run = np.cumsum(new_run) - 1
+    next_run_start = np.r_[np.flatnonzero(new_run)[1:], n]
+    start = next_run_start[run].astype(np.int64)
     # First j >= start with h[j] <= h_v, searched backwards on the reversed arrays.
     rev = _walk_back(h[::-1].copy(), (n - 1 - start).astype(np.int64), h)
-    found = (start < n) & (rev >= 0)
-    j = np.where(found, n - 1 - rev, 0)
-    until = np.where(found, ts[j] if n else 0, np.iinfo(np.int64).max)
-    return pd.DataFrame({"cur": pdf["cur"].to_numpy(dtype=np.int64), "ts": ts,
-                         "arrival": pdf["arrival"].to_numpy(dtype=np.int64),
-                         "seq": pdf["seq"].to_numpy(dtype=np.int64), "until": until})
+    j = np.where(rev >= 0, n - 1 - rev, 0)
+    found = (start < n) & (rev >= 0) & (vb[j] == vb)
+    prior_low = pdf.groupby("vb")["h"].transform(
+        lambda x: x.cummin().shift(1, fill_value=np.iinfo(np.int64).max)).to_numpy()
+    out = pdf[["cur", "vb", "ts", "arrival", "seq", "h"]].copy()
+    out["until_in"] = pd.array(np.where(found, ts[j], 0), dtype="Int64")
+    out.loc[~found, "until_in"] = pd.NA
+    out["stair"] = h < prior_low
+    return out
+
+
+def _successor_times(v: DataFrame, cap: DataFrame) -> DataFrame:
+    """Per version: the time of the next version already arrived by its own hour.
+
+    Searched first inside the version's hour of rate time (pandas calls of
+    one currency and week each); versions without one there look through the
+    record lows of the following hours, up to the latest transaction time that
+    can still be re-converted.  No call holds more than a week of one
+    currency's rates, and the cross-hour step joins only record lows.
+    """
+    vb = v.withColumn("vb", F.floor(F.col("ts") / F.lit(HOUR_MS)).cast("long"))
+    week = F.floor(F.col("vb") / F.lit(24 * 7)).cast("long")
+    inner = vb.select("cur", "vb", "ts", "arrival", "seq", "h") \
+        .groupBy("cur", week.alias("week")).applyInPandas(_successors_in_bucket, _SUCCESSOR_SCHEMA)
+    stairs = inner.where("stair").select("cur", F.col("vb").alias("sb"), F.col("ts").alias("s_ts"),
+                                         F.col("h").alias("s_h"))
+    open_ = inner.where(F.col("until_in").isNull()).join(cap, ["cur", "h"])
+    reach = F.floor(F.col("cap") / F.lit(HOUR_MS)).cast("long")
+    later = open_.where(reach > F.col("vb")) \
+        .select("cur", "ts", "arrival", "seq", "h",
+                F.explode(F.sequence(F.col("vb") + 1, reach)).alias("sb"))
+    cross = later.join(stairs, ["cur", "sb"]).where(F.col("s_h") <= F.col("h")) \
+        .groupBy("cur", "ts", "arrival", "seq").agg(F.min("s_ts").alias("until_cross"))
+    return inner.join(cross, ["cur", "ts", "arrival", "seq"], "left") \
+        .select("cur", "ts", "arrival", "seq",
+                F.coalesce("until_in", "until_cross", F.lit(np.iinfo(np.int64).max)).alias("until"))
 
 
 def _conv(amount, rate, rate_ts, t):
@@ -92,10 +132,6 @@ def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame
     top = v.withColumn("next_h", F.lead("h").over(same_time)) \
         .where(F.col("next_h").isNull() | (F.col("next_h") > F.col("h"))).drop("next_h")
 
-    untils = v.groupBy("cur").applyInPandas(_next_arrived, _UNTIL_SCHEMA) \
-        .select("cur", "ts", "arrival", "seq", "until")
-    top = top.join(untils, ["cur", "ts", "arrival", "seq"])
-
     # Transactions that can still change: the latest time among those that
     # arrived before each hour bounds the intervals that matter.
     arrived = tx.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull()) \
@@ -104,8 +140,10 @@ def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame
     before = Window.partitionBy("cur").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
     hours = v.select("cur", "h").distinct().unionByName(arrived.select("cur", "h")).distinct()
     cap = hours.join(arrived, ["cur", "h"], "left") \
-        .select("cur", "h", F.max("tmax").over(before).alias("cap"))
-    top = top.join(cap, ["cur", "h"]).where(F.col("cap").isNotNull())
+        .select("cur", "h", F.max("tmax").over(before).alias("cap")) \
+        .where(F.col("cap").isNotNull())
+    top = top.join(_successor_times(v, cap), ["cur", "ts", "arrival", "seq"]) \
+        .join(cap, ["cur", "h"])
     top = top.withColumn("last_t", F.least(F.col("until") - 1, F.col("cap"))) \
         .where(F.col("last_t") >= F.col("ts"))
 
