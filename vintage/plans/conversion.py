@@ -85,11 +85,12 @@ def currency_conversion_job(spark: SparkSession, data_dir: str,
 
     Both inputs are read with fixed schemas.  The converted table is written
     as Parquet to ``output`` (a fresh folder below the session's checkpoint
-    folder by default) and returned as read back from there.
+    folder by default; an existing folder is never overwritten) and returned
+    as read back from there.
     """
     output = output or fresh_dir(spark, "converted-transactions")
     convert(tables.transactions(spark, data_dir), tables.rates(spark, data_dir)) \
-        .write.mode("overwrite").parquet(output)
+        .write.mode("errorifexists").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -332,16 +333,15 @@ def daily_incremental_conversion(spark: SparkSession, data_dir: str,
     """Converted transactions in a table partitioned by UTC event day.
 
     A backfill converts every day in one pass (one shuffle over the data,
-    instead of one scan of the whole log per day) and writes each day's
-    partition with dynamic partition overwrite; :func:`convert_day` then
-    reruns or adds a single day and replaces only that day's partition.
+    instead of one scan of the whole log per day) into a new table with one
+    partition per day; :func:`convert_day` then reruns or adds a single day
+    and replaces only that day's partition.
     Transactions without a timestamp form the partition with a null day.
     """
     output = output or fresh_dir(spark, "converted-by-day")
     out = convert(tables.transactions(spark, data_dir), tables.rates(spark, data_dir)) \
         .select(_day().alias("day"), "id", "timestamp", "amount")
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(output))
+    out.write.mode("errorifexists").partitionBy("day").parquet(output)
     return spark.read.parquet(output).select("day", "id", "timestamp", "amount")
 
 

@@ -32,9 +32,9 @@ def split_valid(df: DataFrame, required: list[str], reason_order: list[str],
     valid = F.lit(True)
     for c in required:
         valid = valid & F.col(c).isNotNull()
-    df.where(valid).write.mode("overwrite").parquet(f"{output}/clean")
+    df.where(valid).write.mode("errorifexists").parquet(f"{output}/clean")
     (df.where(~valid).withColumn("reason", first_null(reason_order))
-     .write.mode("overwrite").parquet(f"{output}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{output}/quarantine"))
     return df.sparkSession.read.parquet(f"{output}/clean")
 
 

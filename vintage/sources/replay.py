@@ -52,7 +52,7 @@ def stage_log(log: DataFrame, arrival: str, width_ms: int, path: str,
               .withColumn(GROUP_COLUMN, F.floor(F.col(SLICE_COLUMN) / F.lit(slices_per_folder))
                           .cast("long"))
               .repartitionByRange(SLICE_COLUMN, arrival))
-    staged.write.mode("overwrite").partitionBy(GROUP_COLUMN).parquet(path)
+    staged.write.mode("errorifexists").partitionBy(GROUP_COLUMN).parquet(path)
 
 
 class _SlicePartition(InputPartition):

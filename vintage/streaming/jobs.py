@@ -86,7 +86,7 @@ def stage_logs(spark: SparkSession, data_dir: str, work: str,
     first, last = min(seen), max(seen)
     marks = spark.createDataFrame(slice_watermarks(summaries, first, last),
                                   f"{SLICE_COLUMN} bigint, slice_watermark bigint")
-    marks.coalesce(1).write.mode("overwrite").parquet(f"{work}/watermarks")
+    marks.coalesce(1).write.mode("errorifexists").parquet(f"{work}/watermarks")
     return ReplayedLogs(f"{work}/rates", f"{work}/transactions", f"{work}/watermarks", first, last)
 
 
