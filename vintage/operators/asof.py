@@ -29,7 +29,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_MS = 3_600_000
+# One minute: a key's window groups stay small even when one key holds a
+# third of a very large table, while the carry-in table (one row per key and
+# minute that holds probes) stays bounded by the time span, not the volume.
+DEFAULT_BUCKET_MS = 60_000
 
 # Probes that cannot match (null key or time) are spread over this many
 # groups so that a flood of such rows does not end up in a single task.

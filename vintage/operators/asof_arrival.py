@@ -34,7 +34,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vintage.operators.asof import DEFAULT_BUCKET_MS, bucket_of
+from vintage.operators.asof import bucket_of
+
+# One hour: a version is copied into every bucket between its time and its
+# arrival, so buckets stay coarser than the usual delivery delay.
+DEFAULT_BUCKET_MS = 3_600_000
 
 # Probe count above which a (key, bucket) group is split into salted parts.
 DEFAULT_GROUP_TARGET = 200_000
