@@ -19,6 +19,14 @@ PERIOD_LAST_DAY = "2025-03-28"
 PERIOD_END_MS = 1_743_206_400_000
 
 
+# Rate columns the history reports use; ``source`` is read only by feed reports.
+_VERSION_COLUMNS = ["id", "timestamp", "rate", "seq", "arrival"]
+
+
+def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.rates(spark, data_dir).select(*_VERSION_COLUMNS)
+
+
 def _keyed(rates: DataFrame) -> DataFrame:
     return rates.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
 
@@ -41,14 +49,14 @@ def version_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def versions_as_of_query(spark: SparkSession, data_dir: str,
                          at: int = REPORT_INSTANT_MS) -> DataFrame:
     """Every currency's rate version in force at instant ``at``."""
-    return versions_as_of(tables.rates(spark, data_dir), at) \
+    return versions_as_of(_versions(spark, data_dir), at) \
         .select("id", "timestamp", "rate", "seq")
 
 
 def versions_as_of_known_at(spark: SparkSession, data_dir: str, at: int = REPORT_INSTANT_MS,
                             known_after_ms: int = HOUR_MS) -> DataFrame:
     """The rate in force at ``at`` as known ``known_after_ms`` later, and whether it was revised."""
-    rt = tables.rates(spark, data_dir)
+    rt = _versions(spark, data_dir)
     known = versions_as_of(rt, at, known_at=at + known_after_ms)
     final = versions_as_of(rt, at).select("id", F.col("seq").alias("final_seq"))
     return (known.join(final, "id", "left")
@@ -75,7 +83,7 @@ def closing_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate versions as validity intervals ``[valid_from, valid_to)`` with their expiry."""
-    v = upsert_versions(tables.rates(spark, data_dir)).select("id", "timestamp", "rate", "seq")
+    v = upsert_versions(_versions(spark, data_dir)).select("id", "timestamp", "rate", "seq")
     n = with_neighbours(v)
     return n.select("id", F.col("timestamp").alias("valid_from"),
                     F.col("next.timestamp").alias("valid_to"),
@@ -84,7 +92,7 @@ def rate_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate version beside the one before it, with the relative change."""
-    v = upsert_versions(tables.rates(spark, data_dir)).select("id", "timestamp", "rate")
+    v = upsert_versions(_versions(spark, data_dir)).select("id", "timestamp", "rate")
     n = with_neighbours(v, fields=["rate"])
     prev_rate = F.col("prev.rate")
     rel = F.when(prev_rate != 0, F.col("rate") / prev_rate - 1)
@@ -174,7 +182,7 @@ def rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rated_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    rt = _keyed(tables.rates(spark, data_dir)).where(F.col("rate").isNotNull())
+    rt = _keyed(_versions(spark, data_dir)).where(F.col("rate").isNotNull())
     return upsert_versions(rt).select("id", "timestamp", "rate")
 
 
@@ -223,7 +231,7 @@ def cross_rates_as_of(spark: SparkSession, data_dir: str, at: int = REPORT_INSTA
     n = listed.count()
     if n > max_currencies:
         raise ValueError(f"{n} currencies exceed the pairwise limit of {max_currencies}")
-    at_t = versions_as_of(tables.rates(spark, data_dir), at).select("id", "rate")
+    at_t = versions_as_of(_versions(spark, data_dir), at).select("id", "rate")
     usable = (listed.join(at_t, listed.currency == at_t.id, "inner")
               .where(F.col("rate").isNotNull() & (F.col("rate") != 0))
               .select("currency", "rate"))
