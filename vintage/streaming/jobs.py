@@ -121,7 +121,7 @@ def conversion_matches(rates: DataFrame, transactions: DataFrame,
         transactions, rates, probe_key="currency", version_key="id",
         probe_time="timestamp", version_time="timestamp", tiebreak=["arrival", "seq"],
         version_columns=["timestamp", "rate", "seq"],
-        probe_columns=["id", "timestamp", "currency", "amount", "arrival", SLICE_COLUMN],
+        probe_columns=["id", "timestamp", "currency", "amount", SLICE_COLUMN],
         ttl_ms=SEVEN_DAYS_MS, probe_delay_ms=TRANSACTION_WATERMARK_DELAY_MS,
         version_delay_ms=RATE_WATERMARK_DELAY_MS, slice_col=SLICE_COLUMN,
         slice_watermark_col="slice_watermark", salts=salts, bucket_ms=STATE_BUCKET_MS)
