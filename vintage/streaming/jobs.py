@@ -24,7 +24,7 @@ from vintage import schemas
 from vintage.functions.conversion import converted_amount
 from vintage.schemas import (HOUR_MS, RATE_WATERMARK_DELAY_MS, SEVEN_DAYS_MS,
                              TRANSACTION_WATERMARK_DELAY_MS)
-from vintage.session import fresh_dir, session_setting
+from vintage.session import fresh_dir, session_setting, stream_start_settings
 from vintage.sources import tables
 from vintage.sources.replay import SLICE_COLUMN, replay_stream, slice_summary, stage_log
 from vintage.streaming.asof_stream import stream_asof_join
@@ -161,7 +161,8 @@ def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None =
                                      transaction_stream(spark, logs, last, hours_per_batch))
         # Every replayed batch carries data; batches without data would only
         # move Spark's own watermark, which the replay does not use.
-        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"), \
+                stream_start_settings(spark):
             q = (matches.writeStream.format("parquet").outputMode("append")
                  .option("path", output).option("checkpointLocation", checkpoint)
                  .trigger(processingTime="0 seconds").start())
@@ -269,8 +270,9 @@ def streaming_hourly_converted_totals(spark: SparkSession, data_dir: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", f"{work}/checkpoint").start())
+    with stream_start_settings(spark):
+        q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", f"{work}/checkpoint").start())
     try:
         q.processAllAvailable()
     finally:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from vintage.functions.conversion import converted_amount
 from vintage.schemas import RATE_WATERMARK_DELAY_MS, SEVEN_DAYS_MS, TRANSACTION_WATERMARK_DELAY_MS
-from vintage.session import fresh_dir
+from vintage.session import fresh_dir, stream_start_settings
 from vintage.sources import generators, tables
 from vintage.streaming.asof_stream import stream_asof_join
 
@@ -80,8 +80,9 @@ def run_load(spark: SparkSession, rate_schema: T.StructType, transaction_schema:
             seen["rows"] += int(counter.get["n"])
 
     start = time.time()
-    q = (out.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
-         .trigger(processingTime="1 second").start())
+    with stream_start_settings(spark):
+        q = (out.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(processingTime="1 second").start())
     try:
         while seen["rows"] < transactions and time.time() - start < timeout_s:
             time.sleep(1.0)

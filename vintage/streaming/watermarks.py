@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vintage import schemas
 from vintage.schemas import RATE_WATERMARK_DELAY_MS, TRANSACTION_WATERMARK_DELAY_MS
-from vintage.session import fresh_dir, session_setting
+from vintage.session import fresh_dir, session_setting, stream_start_settings
 from vintage.streaming.pairing import keyed_pair, rows_per_key
 
 
@@ -37,7 +37,8 @@ def stream_watermark(spark: SparkSession, data_dir: str, name: str, delay_ms: in
         .withWatermark("event_time", f"{int(delay_ms)} milliseconds")
     counted = stream.groupBy(F.window("event_time", "1 day")).count()
     # The batch after the data moves the watermark; it must be allowed to run.
-    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true"):
+    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "true"), \
+            stream_start_settings(spark):
         q = (counted.writeStream.outputMode("append").format("noop")
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     try:
@@ -75,8 +76,9 @@ def keyed_stream_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    with stream_start_settings(spark):
+        q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     try:
         q.awaitTermination()
     finally:
