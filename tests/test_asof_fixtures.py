@@ -121,8 +121,17 @@ def test_negative_times_bucket_correctly(spark):
     assert got == [1.0, 6.0]
 
 
-def test_one_shuffle_and_no_python(spark, sf0001):
+def test_plan_shape(spark, sf0001):
+    """No Python step; the probe rows cross one shuffle, the rest are small aggregates."""
     from vintage.plans import conversion
-    df = conversion.asof_join_left(spark, sf0001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = conversion.asof_join_left(spark, sf0001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "Python" not in plan and "ArrowEval" not in plan
+    # Versions per bucket, probe buckets, the carry-in window, the main window.
+    assert plan.count("Exchange hashpartitioning") == 4
+    # Two windows: the carry-in over each key's buckets and the running match per bucket.
+    assert plan.count("Window [") == 2
