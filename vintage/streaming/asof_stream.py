@@ -122,10 +122,13 @@ class AsOfJoinProcessor(StatefulProcessor):
         return keep
 
     def _store(self, idx: list[int], versions: list[Row], sl: int) -> None:
+        at = self._at
+        t_i, o_i, v_is = at["ix_t"], at["ix_o"], [at[f"v_{n}"] for n in self.vnames]
         by_bucket: dict[int, list] = {}
         for r in versions:
-            entry = (r["ix_t"], list(r["ix_o"]), sl, *[r[f"v_{n}"] for n in self.vnames])
-            by_bucket.setdefault(r["ix_t"] // self.bucket_ms, []).append(entry)
+            t = r[t_i]
+            entry = (t, list(r[o_i]), sl, *[r[i] for i in v_is])
+            by_bucket.setdefault(t // self.bucket_ms, []).append(entry)
         for b, new in by_bucket.items():
             merged = {}
             for e in self._get(b) + new:
@@ -138,21 +141,24 @@ class AsOfJoinProcessor(StatefulProcessor):
                 idx.insert(pos, b)
 
     def _answer(self, probes: list[Row], idx: list[int], watermark: int) -> list[Row]:
+        at = self._at
+        t_i, ok_i, p_i = at["ix_t"], at["ix_usable"], at["ix_probe"]
+        names = self.vnames
         out = []
         for p in probes:
-            t = p["ix_t"]
+            t = p[t_i]
             match = None
-            if p["ix_usable"]:
+            if p[ok_i]:
                 pos = bisect.bisect_right(idx, t // self.bucket_ms) - 1
                 while pos >= 0 and match is None:
                     j = bisect.bisect_right(self._time_list(idx[pos]), t) - 1
                     if j >= 0:
                         match = self._get(idx[pos])[j]
                     pos -= 1
-            row = dict(p["ix_probe"])
+            row = dict(p[p_i])
             row["ix_watermark"] = watermark
             row["ix_match"] = None if match is None else \
-                Row(**{n: match[3 + i] for i, n in enumerate(self.vnames)})
+                Row(**{n: match[3 + i] for i, n in enumerate(names)})
             out.append(Row(**row))
         return out
 
@@ -176,12 +182,18 @@ class AsOfJoinProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         engine_watermark = timerValues.getCurrentWatermarkInMs()
         slices: dict[int, tuple[list, list, int]] = {}
+        self._at = {}
         for r in rows:
-            sl = r["ix_slice"]
+            if not self._at:
+                # Rows are tuples: positional access avoids a name lookup per field.
+                self._at = {name: i for i, name in enumerate(r.__fields__)}
+                sl_i, wm_i, side_i = (self._at["ix_slice"], self._at["ix_slice_wm"],
+                                      self._at["ix_side"])
+            sl = r[sl_i]
             if sl not in slices:
-                wm = r["ix_slice_wm"]
+                wm = r[wm_i]
                 slices[sl] = ([], [], engine_watermark if wm is None else wm)
-            slices[sl][0 if r["ix_side"] == 0 else 1].append(r)
+            slices[sl][0 if r[side_i] == 0 else 1].append(r)
         self._begin()
         idx = self._load_index()
         out: list[Row] = []
