@@ -229,12 +229,12 @@ def stored_versions(spark: SparkSession, run: StreamRun) -> DataFrame:
     state = (spark.read.format("statestore").option("path", run.checkpoint)
              .option("stateVarName", "buckets").load())
     last = spark.read.parquet(run.logs.watermarks) \
-        .where(F.col(SLICE_COLUMN) == run.logs.last).select("slice_watermark")
+        .where(F.col(SLICE_COLUMN) == run.logs.last).first()
+    watermark = 0 if last is None else int(last["slice_watermark"])
     entries = state.select(F.col("key.ix_key").alias("id"),
                            F.explode("user_map_value.entries").alias("e"))
-    return (entries.crossJoin(F.broadcast(last))
-            .where((F.col("e.s") == run.logs.last)
-                   | (F.col("e.t") + SEVEN_DAYS_MS > F.col("slice_watermark")))
+    return (entries.where((F.col("e.s") == run.logs.last)
+                          | (F.col("e.t") + SEVEN_DAYS_MS > F.lit(watermark)))
             .select("id", F.col("e.t").alias("timestamp"), F.col("e.v_rate").alias("rate"),
                     F.col("e.v_seq").alias("seq"))
             .dropDuplicates(["id", "timestamp"]))
