@@ -93,17 +93,15 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful stream: the shuffle setting, at most the parallelism.
-
-    Every state partition is a state store loaded and committed in every
-    micro-batch, so more partitions than task slots only add work; the count
-    is fixed by the checkpoint when the query first starts.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+# State partitions of a new stateful stream. The checkpoint keeps the number for
+# the life of the query, so it is set for the load to come, not for the cluster
+# that happens to run when the query starts.
+STATE_PARTITIONS = 16
 
 
-def stream_start_settings(spark: SparkSession):
-    """Settings to hold while starting a stateful stream (see :func:`state_partitions`)."""
-    return session_setting(spark, "spark.sql.shuffle.partitions", str(state_partitions(spark)))
+@contextmanager
+def stream_start_settings(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> Iterator[None]:
+    """Settings to hold while starting a stateful stream with ``partitions`` state partitions."""
+    configure(spark)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        yield

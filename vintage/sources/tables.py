@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vintage import schemas
+from vintage.session import configure
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,7 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table of ``data_dir`` with its declared schema."""
+    """Read one stored table of ``data_dir`` with its declared schema.
+
+    Also applies the session settings the jobs depend on.
+    """
+    configure(spark)
     return spark.read.schema(schemas.BY_NAME[name]).parquet(table_path(data_dir, name))
 
 
