@@ -138,7 +138,8 @@ class PieceCodec:
                     out[i] = ids
         if self.check:
             for i, ids in enumerate(self.library.encode(words, num_threads=1)):
-                if (ids := np.array(ids, np.int32).tobytes()) != out[i]:
+                # Alone, an empty word is an empty text to the library, not a space.
+                if words[i] and (ids := np.array(ids, np.int32).tobytes()) != out[i]:
                     self.corrected += 1
                     out[i] = ids
         return out
