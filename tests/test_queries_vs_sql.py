@@ -2,7 +2,8 @@
 
 import pytest
 
-from vintage.plans import conversion, conversion_sql, pairing, quality, quality_sql, rates, rates_sql
+from vintage.plans import conversion, conversion_sql, quality, quality_sql, rates, rates_sql
+from vintage.streaming import watermarks
 from tests.conftest import assert_same_rows, duck
 
 PAIRS = [
@@ -45,7 +46,7 @@ PAIRS = [
     (quality.unknown_currency_transactions, quality_sql.UNKNOWN_CURRENCY_SUMMARY),
     (quality.late_transactions_report, quality_sql.LATE_TRANSACTIONS_BY_ARRIVAL_HOUR),
     (quality.rate_disorder_report, quality_sql.LATE_RATES_BY_FEED),
-    (pairing.keyed_stream_pair, quality_sql.ROWS_PER_KEY_AND_SIDE),
+    (watermarks.keyed_stream_pair, quality_sql.ROWS_PER_KEY_AND_SIDE),
     (quality.rate_delivery_delay, quality_sql.RATE_DELIVERY_DELAY_BY_FEED),
 ]
 

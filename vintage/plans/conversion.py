@@ -332,16 +332,13 @@ def daily_incremental_conversion(spark: SparkSession, data_dir: str,
                                  output: str | None = None) -> DataFrame:
     """Converted transactions in a table partitioned by UTC event day.
 
-    A backfill converts every day in one pass (one shuffle over the data,
-    instead of one scan of the whole log per day) into a new table with one
-    partition per day; :func:`convert_day` then reruns or adds a single day
-    and replaces only that day's partition.
-    Transactions without a timestamp form the partition with a null day.
+    Each day is a run of its own (see :func:`convert_day`), which reads that
+    day's transactions and the rates that can count for them. Transactions
+    without a timestamp form the partition with a null day.
     """
     output = output or fresh_dir(spark, "converted-by-day")
-    out = convert(tables.transactions(spark, data_dir), tables.rates(spark, data_dir)) \
-        .select(_day().alias("day"), "id", "timestamp", "amount")
-    out.write.mode("errorifexists").partitionBy("day").parquet(output)
+    for row in tables.transactions(spark, data_dir).select(_day().alias("day")).distinct().orderBy("day").collect():
+        convert_day(spark, data_dir, row["day"] and str(row["day"]), output)
     return spark.read.parquet(output).select("day", "id", "timestamp", "amount")
 
 

@@ -67,11 +67,13 @@ def versions_as_of_known_at(spark: SparkSession, data_dir: str, at: int = REPORT
 def closing_rates_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency and report day, the version in force at the day's last millisecond.
 
-    The probes (one per currency and day) are as-of joined to the rate log
-    with day-wide buckets.
+    The log is first reduced to the last version of each currency and day. The
+    probes (one per currency and report day) are as-of joined to those.
     """
-    rt = tables.rates(spark, data_dir)
-    ids = _keyed(rt).select("id").distinct()
+    last = F.max_by(F.struct("timestamp", "rate", "arrival", "seq"), F.struct("timestamp", "arrival", "seq"))
+    rt = (_keyed(tables.rates(spark, data_dir)).groupBy("id", F.floor(F.col("timestamp") / DAY_MS))
+          .agg(last.alias("last")).select("id", "last.*"))
+    ids = rt.select("id").distinct()
     probes = ids.select("id", _period_days().alias("day")) \
         .withColumn("at", _day_start_ms(F.date_add("day", 1)) - 1)
     j = asof_join(probes, rt, probe_key="id", version_key="id", probe_time="at",
@@ -129,25 +131,21 @@ def rate_outages(spark: SparkSession, data_dir: str, period_end: int = PERIOD_EN
 def retained_versions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency and report day, how many versions a seven-day lifetime keeps alive.
 
-    Each version is counted at the end of each of the (at most eight) days
-    whose end falls in ``[timestamp, timestamp + 7 days)``.
+    A version is alive at the ends of seven days, the first of them the day in
+    which it falls (a version at midnight belongs to the day that ends then).
+    So versions are counted per day first, and the counts are spread.
     """
-    v = _distinct_times(spark, data_dir)
     first = F.to_date(F.timestamp_millis(F.col("timestamp") - 1))
-    last = F.to_date(F.timestamp_millis(F.col("timestamp") + SEVEN_DAYS_MS - 1))
-    days = v.select("id", "timestamp",
-                    F.explode(F.sequence(first, F.date_add(last, -1))).alias("day"))
-    ends = _day_start_ms(F.date_add("day", 1))
+    new = _distinct_times(spark, data_dir).groupBy("id", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    days = new.select("id", "n", F.explode(F.sequence("first", F.date_add("first", 6))).alias("day"))
     return (days.where(F.col("day").between(F.lit(PERIOD_FIRST_DAY).cast("date"),
-                                            F.lit(PERIOD_LAST_DAY).cast("date"))
-                       & (ends - SEVEN_DAYS_MS < F.col("timestamp"))
-                       & (F.col("timestamp") <= ends))
-            .groupBy("id", "day").agg(F.count(F.lit(1)).alias("live")))
+                                            F.lit(PERIOD_LAST_DAY).cast("date")))
+            .groupBy("id", "day").agg(F.sum("n").alias("live")))
 
 
 def feed_name(source: str = "source"):
     """Feed name with case and surrounding white space removed."""
-    return F.lower(F.trim(F.col(source)))
+    return F.lower(F.regexp_replace(source, r"^\s+|\s+$", ""))
 
 
 def rate_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,24 +217,18 @@ def time_weighted_average_rate(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "day", "covered_ms", (F.col("area") / F.col("covered_ms")).alias("twar")))
 
 
-def cross_rates_as_of(spark: SparkSession, data_dir: str, at: int = REPORT_INSTANT_MS,
-                      max_currencies: int = 10_000) -> DataFrame:
+def cross_rates_as_of(spark: SparkSession, data_dir: str, at: int = REPORT_INSTANT_MS) -> DataFrame:
     """Cross rates between every ordered pair of listed currencies at instant ``at``.
 
     The output is all pairs by definition, so its size is the square of the
-    currency list; the list is a small dimension table whose size is checked
-    before the pairs are formed.
+    currency list.
     """
     listed = tables.currencies(spark, data_dir).select("currency").distinct()
-    n = listed.count()
-    if n > max_currencies:
-        raise ValueError(f"{n} currencies exceed the pairwise limit of {max_currencies}")
     at_t = versions_as_of(_versions(spark, data_dir), at).select("id", "rate")
     usable = (listed.join(at_t, listed.currency == at_t.id, "inner")
               .where(F.col("rate").isNotNull() & (F.col("rate") != 0))
               .select("currency", "rate"))
-    a = F.broadcast(usable.select(F.col("currency").alias("from_currency"),
-                                  F.col("rate").alias("ra")))
+    a = usable.select(F.col("currency").alias("from_currency"), F.col("rate").alias("ra"))
     b = usable.select(F.col("currency").alias("to_currency"), F.col("rate").alias("rb"))
     return (a.crossJoin(b).where(F.col("from_currency") != F.col("to_currency"))
             .select("from_currency", "to_currency", (F.col("ra") / F.col("rb")).alias("cross_rate")))

@@ -135,7 +135,14 @@ class StreamRun:
     logs: ReplayedLogs
 
 
-_FINISHED: dict[tuple[str, str, int | None], StreamRun] = {}
+_FINISHED: dict[tuple, StreamRun] = {}
+
+
+def _stored_files(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, time and length of each file of both logs; differs once a table has changed."""
+    paths = [tables.table_path(data_dir, name) for name in ("fx_rates", "fx_transactions")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    return tuple(sorted(tuple(f) for f in files.collect()))
 
 
 def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -147,9 +154,9 @@ def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None =
     With ``stop_after_slice`` the query is stopped once that arrival hour is
     committed and started again from the same checkpoint, which restores the
     stored rates, the watermark and the source positions.  A finished run
-    over the same data is reused within the session unless ``reuse`` is off.
+    over the same files is reused within the session unless ``reuse`` is off.
     """
-    memo = (spark.sparkContext.applicationId, data_dir, stop_after_slice)
+    memo = (spark.sparkContext.applicationId, _stored_files(spark, data_dir), stop_after_slice)
     if reuse and work is None and memo in _FINISHED:
         return _FINISHED[memo]
     work = work or fresh_dir(spark, "conversion-stream")

@@ -38,7 +38,7 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 def run_load(spark: SparkSession, rate_schema: T.StructType, transaction_schema: T.StructType,
              transactions: int, rate_pace: int = 100, transaction_pace: int = 10_000,
              rate_currencies: int = 3, salts: int = 8, keep_rows: bool = True,
-             work: str | None = None, timeout_s: float = 900.0) -> LoadResult:
+             work: str | None = None) -> LoadResult:
     """Run the generated load until ``transactions`` transactions are converted.
 
     Converted rows are counted in the sink; with ``keep_rows`` they are also
@@ -84,7 +84,7 @@ def run_load(spark: SparkSession, rate_schema: T.StructType, transaction_schema:
         q = (out.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
              .trigger(processingTime="1 second").start())
     try:
-        while seen["rows"] < transactions and time.time() - start < timeout_s:
+        while seen["rows"] < transactions:
             time.sleep(1.0)
             if q.exception() is not None:
                 raise q.exception()

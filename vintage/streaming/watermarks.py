@@ -14,9 +14,11 @@ from vintage.streaming.pairing import keyed_pair, rows_per_key
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table of ``data_dir`` read as a file stream with its fixed schema."""
-    return (spark.readStream.schema(schemas.BY_NAME[name])
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    """A stored table, one file or a folder of part files, as a file stream with its fixed schema.
+
+    A stream's path must be a folder or a pattern; braces make a pattern of a plain name.
+    """
+    return spark.readStream.schema(schemas.BY_NAME[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
 def _epoch_ms(iso: str) -> int:
