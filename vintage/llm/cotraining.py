@@ -7,12 +7,13 @@ each labels the documents it is sure of for the other one to learn from
 combine the two, and every document gets a score.
 
 All documents, labelled or not, are scored in every round. What the driver
-fits on is bounded: ``max_labelled`` labelled rows, and ``exchanged`` rows for
+fits on is bounded: about ``max_labelled`` labelled rows, drawn by a hash, and ``exchanged`` rows for
 each view, class and round.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,7 +108,7 @@ def _scored(rows: DataFrame, content: np.ndarray, page: np.ndarray) -> DataFrame
     return rows.mapInArrow(run, rows.select("*").schema.add("content", "double").add("page", "double"))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 20_000,
+def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 8_000,
                      exchanged: int = 500, sure: float = 0.98, keep_good: float = 0.995, key: str = "doc_id") -> DataFrame:
     """Score every document of ``docs`` (``key``, ``text``, ``lang``, ``source``).
 
@@ -123,9 +124,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_la
     """
     rows = features(docs.withColumn("id", F.col(key)).select("id", "text", "lang", "source")).checkpoint()
     known = labels.where(F.col("quality").isNotNull()).select(F.col(key).alias("id"), F.col("quality").cast("int").alias("good"))
-    sample = (rows.join(known.dropDuplicates(["id"]), "id").orderBy(F.xxhash64("id"), "view").limit(max_labelled).collect())
+    part = int(min(1.0, max_labelled / max(1, known.count())) * (1 << 30))
+    drawn = known.dropDuplicates(["id"]).where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < part)
+    sample = rows.join(drawn, "id").select("id", "view", "good").collect()
     good = np.array([r["good"] for r in sample], np.float64)
-    held = np.arange(len(good)) % 4 == 0
+    held = np.array([zlib.crc32(r["view"]) % 4 == 0 for r in sample], bool)     # copies stay on one side
     if min((good[part] == c).sum() for part in (held, ~held) for c in (0, 1)) == 0:
         return rows.select(F.col("id").alias(key), *(F.lit(None).cast("double").alias(c) for c in (
             "score", "content_score", "page_score")), F.lit(True).alias("keep"))
