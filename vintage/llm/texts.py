@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int = 1,
-           max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that a text column holds about ``max_bytes`` per slice.
 
     A single longer value still comes whole, in a slice of its own.
@@ -60,7 +60,7 @@ class WordMemo:
     asked for.
     """
 
-    def __init__(self, compute, capacity: int = 400_000):
+    def __init__(self, compute, capacity: int = 200_000):
         self.compute, self.capacity = compute, capacity
         self.young: dict = {}
         self.old: dict = {}
