@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` (a file or a folder of part files)."""
+    """Read ``<data_dir>/<name>.parquet`` (a file or a folder of part files).
+
+    Texts can be long, so this also has Spark pass fewer rows at a time to
+    Python for the rest of the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
