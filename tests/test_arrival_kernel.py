@@ -4,7 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vintage.operators.asof_arrival import asof_join_arrival, dominance_match
+from vintage.operators.asof_arrival import (asof_join_arrival, dominance_match, plan_calls,
+                                            versions_by_chunk)
 
 
 def brute(vt, va, pt, pa):
@@ -50,3 +51,38 @@ def test_distributed_join_matches_brute_force(spark):
                  if k is not None and t is not None and vk == k and vt <= t and va <= a]
         want = max(cands)[3] if cands else None
         assert got[pid] == want, (pid, k, t, a)
+
+
+def test_calls_stay_near_their_target(spark):
+    # One key with most probes, one bucket of it far above the target, and many quiet keys.
+    hot = [(0, b, 100) for b in range(80)] + [(0, 80, 9_000)]
+    quiet = [(k, 0, 5) for k in range(1, 2_001)]
+    sizes = spark.createDataFrame(hot + quiet, "__k bigint, __b bigint, __n bigint")
+    calls = plan_calls(sizes, 2_000)
+    rows = calls.selectExpr("__call", "__n / __parts as n").groupBy("__call").sum("n").collect()
+    assert max(r[1] for r in rows) <= 4_000
+    assert len(rows) < 40
+
+
+def test_version_known_a_year_late_is_copied_once_per_chunk(spark):
+    year = 365 * 24
+    sizes = spark.createDataFrame([(1, b, 1) for b in range(year)], "__k bigint, __b bigint, __n bigint")
+    calls = plan_calls(sizes, 4_000)
+    chunks = calls.where("__b = __start").drop("__b")
+    late = spark.createDataFrame([(1, 0, year), (1, -9, -5), (2, 0, 5)], "__k bigint, __lo bigint, __hi bigint")
+    got = {(r["__k"], r["__lo"], r["__hi"]) for r in versions_by_chunk(late, chunks).collect()}
+    assert got == {(1, 0, 2), (1, -1, -1), (2, -1, -1)}
+
+
+def test_arrivals_beyond_double_precision_are_told_apart():
+    big = 1 << 60
+    assert dominance_match(np.array([1, 2]), np.array([big, big + 1]), np.array([5]), np.array([big])).tolist() == [0]
+
+
+def test_many_quiet_keys_share_calls(spark):
+    v = spark.range(6_000).selectExpr("id as k", "1L as t", "2L as a", "id as x")
+    p = spark.range(12_000).selectExpr("id", "id div 2 as k", "5L as t", "1L + id % 2 as a")
+    got = asof_join_arrival(p, v, probe_key="k", version_key="k", probe_time="t", version_time="t",
+                            probe_arrival="a", version_arrival="a", version_columns=["x"])
+    assert got.where("match.x = k").count() == 6_000
+    assert got.where("match is null and id % 2 = 0").count() == 6_000

@@ -8,20 +8,19 @@ given when the probe arrived, had it kept every version.
 This is a two-dimensional dominance query, which no single running window
 can answer.  The plan:
 
-1. Every row gets a time bucket.  A probe goes to the bucket of
-   ``min(t, a)``.  A version is *settled* for all buckets after the one of
-   ``max(time, arrival)`` and is copied explicitly into the buckets from
-   ``min(time, arrival)`` to ``max(time, arrival)`` (usually one or two).
-2. The best settled version before each probe bucket (the carry-in) comes
-   from a small table with one row per key and bucket; any carry-in is a
-   valid candidate for every probe of the bucket.
-3. Per ``(key, bucket)`` group a vectorised kernel answers the probes:
-   versions sorted by order, ``searchsorted`` on time, then a sparse table of
-   arrival minima finds the last version that had arrived, in
-   ``O(log n)`` steps per probe.  No probe/version pairs are formed.
-4. Groups with many probes are split into salted sub-groups, each with a
-   copy of the (few) versions of that bucket, so one hot key and hour never
-   lands in a single task.
+1. Probes are counted per key and time bucket (of ``min(t, a)``). Running sums
+   cut each key's buckets into chunks of about ``group_target`` probes. A chunk
+   that is larger, as one bucket can be, is split into parts by a hash.
+2. A version is *settled* for all chunks after the one of ``max(time, arrival)``
+   and is copied into the chunks from ``min(time, arrival)`` to there: usually
+   one, and for a very late version as many as the key has chunks in between.
+3. The best version settled before each chunk (the carry-in) comes from a table
+   with one row per key and chunk. It is a valid candidate for all its probes.
+4. A vectorised kernel answers one chunk per call, or the chunks of many quiet
+   keys together: versions sorted by key and order, a merged sort with the
+   probes on time, then a sparse table of arrival minima finds the last version
+   that had arrived, in ``O(log n)`` steps per probe.  No probe/version pairs
+   are formed.
 """
 
 from __future__ import annotations
@@ -36,14 +35,11 @@ from pyspark.sql import types as T
 
 from vintage.operators.asof import bucket_of
 
-# One hour: a version is copied into every bucket between its time and its
-# arrival, so buckets stay coarser than the usual delivery delay.
+# Probes are counted, and a key's history is cut, at multiples of this width.
 DEFAULT_BUCKET_MS = 3_600_000
 
-# Probe count above which a (key, bucket) group is split into salted parts.
+# Probes that one call of the kernel is meant to hold.
 DEFAULT_GROUP_TARGET = 200_000
-# Largest number of hot groups whose salt counts are broadcast to every task.
-_MAX_BROADCAST_HOT_GROUPS = 200_000
 _UNMATCHABLE_SPREAD = 4096
 
 
@@ -57,20 +53,19 @@ def _walk_back(va: np.ndarray, cur: np.ndarray, pa: np.ndarray) -> np.ndarray:
     cur = cur.astype(np.int64).copy()
     if n == 0 or len(cur) == 0:
         return np.full(len(cur), -1, dtype=np.int64)
-    levels = [va.astype(np.float64)]
+    levels = [va.astype(np.int64)]
     span = 1
     while span * 2 <= n:
         prev = levels[-1]
-        nxt = np.full(n, np.inf)
+        nxt = np.full(n, np.iinfo(np.int64).max)
         nxt[2 * span - 1:] = np.minimum(prev[2 * span - 1:], prev[span - 1:n - span])
         levels.append(nxt)
         span *= 2
-    paf = pa.astype(np.float64)
     for k in range(len(levels) - 1, -1, -1):
         size = 1 << k
         ok = cur >= size - 1
         idx = np.where(ok, cur, 0)
-        cur = np.where(ok & (levels[k][idx] > paf), cur - size, cur)
+        cur = np.where(ok & (levels[k][idx] > pa), cur - size, cur)
     ok = cur >= 0
     keep = np.zeros(len(cur), dtype=bool)
     keep[ok] = va[cur[ok]] <= pa[ok]
@@ -130,13 +125,12 @@ def _default(dtype):
 
 def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.StructField],
                     n_order: int):
-    """Answer every probe of one call; a call holds many (bucket) sub-groups.
+    """Answer every probe of one call, which may hold many keys.
 
-    All sub-groups are solved together: versions are sorted by
-    ``(bucket, time, arrival, tiebreak)``, a merged sort with the probes
-    gives each probe its last version with ``(bucket, time) <= (its bucket,
-    its time)``, and :func:`dominance_match` walks back to the last one that
-    had arrived.  A hit outside the probe's own bucket counts as none.
+    Versions are sorted by ``(key, time, arrival, tiebreak)``, a merged sort
+    with the probes gives each probe its last version with ``(key, time) <=
+    (its key, its time)``, and :func:`_walk_back` goes back to the last one
+    that had arrived.  A hit of another key counts as none.
     """
     pnames = [f.name for f in probe_fields]
 
@@ -144,27 +138,26 @@ def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.St
         out = probes[pnames].reset_index(drop=True)
         hit = np.full(len(probes), -1, dtype=np.int64)
         if len(vers) and len(probes):
-            keys = [vers[f"__o{i}"].to_numpy() for i in range(n_order)][::-1]
-            order = np.lexsort(keys + [vers["__a"].to_numpy(), vers["__t"].to_numpy(),
-                                       vers["__b"].to_numpy()])
+            codes, _ = pd.factorize(pd.concat([vers["__k"], probes["__k"]], ignore_index=True))
+            order = np.lexsort([vers[f"__o{i}"].to_numpy() for i in range(n_order)][::-1]
+                               + [vers["__a"].to_numpy(), vers["__t"].to_numpy(), codes[:len(vers)]])
+            vk, pk = codes[:len(vers)][order], codes[len(vers):]
             vers = vers.iloc[order].reset_index(drop=True)
-            vb = vers["__b"].to_numpy(dtype=np.int64)
             vt = vers["__t"].to_numpy(dtype=np.int64)
             va = vers["__a"].to_numpy(dtype=np.int64)
             usable = probes["__usable"].to_numpy(dtype=bool)
-            pb = probes["__b"].to_numpy(dtype=np.int64)[usable]
+            pk = pk[usable]
             pt = probes["__t"].to_numpy(dtype=np.int64)[usable]
             pa = probes["__a"].to_numpy(dtype=np.int64)[usable]
-            # Versions sort before probes of equal (bucket, time): the match is inclusive.
-            side = np.concatenate([np.zeros(len(vb), dtype=np.int8), np.ones(len(pb), dtype=np.int8)])
-            merged = np.lexsort([side, np.concatenate([vt, pt]), np.concatenate([vb, pb])])
+            # Versions sort before probes of equal (key, time): the match is inclusive.
+            side = np.concatenate([np.zeros(len(vk), dtype=np.int8), np.ones(len(pk), dtype=np.int8)])
+            merged = np.lexsort([side, np.concatenate([vt, pt]), np.concatenate([vk, pk])])
             is_version = side[merged] == 0
             seen = np.cumsum(is_version) - 1
-            last = np.empty(len(pb), dtype=np.int64)
-            last[merged[~is_version] - len(vb)] = seen[~is_version]
+            last = np.empty(len(pk), dtype=np.int64)
+            last[merged[~is_version] - len(vk)] = seen[~is_version]
             found = _walk_back(va, last, pa)
-            start = np.searchsorted(vb, pb, side="left")
-            found = np.where(found >= start, found, -1)
+            found = np.where(found >= np.searchsorted(vk, pk, side="left"), found, -1)
             hit[usable] = found
         matched = hit >= 0
         out["__matched"] = matched
@@ -179,6 +172,42 @@ def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.St
     return kernel
 
 
+def plan_calls(sizes: DataFrame, target: int) -> DataFrame:
+    """Deal probes out to calls of about ``target`` rows.
+
+    ``sizes`` has one row per key ``__k`` and bucket ``__b`` with its number of
+    probes ``__n``. Adds ``__c`` (the key's chunk, ascending with time),
+    ``__start`` (the chunk's first bucket), ``__parts`` (into how many parts
+    the chunk is split) and ``__call`` (the call of its first part). Keys with
+    few probes share calls.
+    """
+    key = Window.partitionBy("__k")
+    before = F.coalesce(F.sum("__n").over(key.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chunk = Window.partitionBy("__k", "__c")
+    shared = sizes.agg(F.greatest(F.lit(1), F.ceil(2 * F.coalesce(F.sum("__n"), F.lit(0)) / target))).scalar()
+    return (sizes.withColumn("__c", F.floor(before / target).cast("long"))
+            .withColumn("__start", F.min("__b").over(chunk))
+            .withColumn("__parts", F.ceil(F.sum("__n").over(chunk) / target).cast("int"))
+            .withColumn("__call", F.when(8 * F.sum("__n").over(key) <= target, F.pmod(F.xxhash64("__k"), shared))
+                        .otherwise(F.xxhash64("__k", "__c"))))
+
+
+def versions_by_chunk(v: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add to versions the chunks of ``min`` and ``max`` of time and arrival, -1 before the first chunk.
+
+    ``v`` has ``__k`` and the buckets ``__lo`` and ``__hi``, which are replaced
+    by chunks; ``chunks`` has ``__k``, ``__start`` and ``__c``.
+    """
+    asked = v.select("__k", F.explode(F.array("__lo", "__hi")).alias("__b")).distinct()
+    upto = Window.partitionBy("__k").orderBy("__b").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (asked.withColumn("__c", F.lit(None).cast("long")).withColumn("__asked", F.lit(True))
+             .unionByName(chunks.select("__k", F.col("__start").alias("__b"), "__c", F.lit(False).alias("__asked")))
+             .withColumn("__at", F.coalesce(F.max("__c").over(upto), F.lit(-1).cast("long"))).where("__asked"))
+    for c in ("__lo", "__hi"):
+        v = v.join(found.select("__k", F.col("__b").alias(c), F.col("__at").alias(f"{c}_at")), ["__k", c]).drop(c)
+    return v.withColumnsRenamed({"__lo_at": "__lo", "__hi_at": "__hi"})
+
+
 def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str, version_key: str,
                       probe_time: str, version_time: str, probe_arrival: str,
                       version_arrival: str, tiebreak: Sequence[str] = (),
@@ -216,60 +245,40 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
                       pt.alias("__t"), pa.alias("__a"), usable.alias("__usable"),
                       *[F.col(c).alias(f"__p_{c}") for c in probe_cols])
 
-    # Probe buckets with their sizes: drives the carry-in and the salting.
     sizes = p.where("__usable").groupBy("__k", "__b").agg(F.count(F.lit(1)).alias("__n"))
+    calls = plan_calls(sizes, group_target).drop("__n")
+    chunks = calls.where(F.col("__b") == F.col("__start")).drop("__b")
+    v = versions_by_chunk(v, chunks)
 
-    # Carry-in: best version settled before each probe bucket.
+    # Carry-in: best version settled before each chunk.
     vrow = F.struct(*[F.col(f"__v_{c}") for c in vcols], *[F.col(f"__o{i}") for i in range(len(tiebreak))])
     vorder = F.struct("__t", "__a", *[F.col(f"__o{i}") for i in range(len(tiebreak))])
-    settled = (v.groupBy("__k", F.col("__hi").alias("__b"))
+    settled = (v.groupBy("__k", F.col("__hi").alias("__c"))
                .agg(F.max_by(F.struct(vrow.alias("row"), vorder.alias("ord")), vorder).alias("__best"))
                .withColumn("__tag", F.lit(1)))
     vtype = settled.schema["__best"].dataType
-    wanted = sizes.select("__k", "__b", F.lit(None).cast(vtype).alias("__best"), F.lit(0).alias("__tag"))
-    cw = Window.partitionBy("__k").orderBy("__b", "__tag").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = chunks.select("__k", "__c", F.lit(None).cast(vtype).alias("__best"), F.lit(0).alias("__tag"))
+    cw = Window.partitionBy("__k").orderBy("__c", "__tag").rowsBetween(Window.unboundedPreceding, -1)
     carried = (settled.unionByName(wanted)
                .withColumn("__carry", F.max_by("__best", "__best.ord").over(cw))
                .where((F.col("__tag") == 0) & F.col("__carry").isNotNull()))
-    carry_rows = carried.select("__k", "__b", F.col("__carry.ord.__t").alias("__t"),
+    carry_rows = carried.select("__k", "__c", F.col("__carry.ord.__t").alias("__t"),
                                 F.col("__carry.ord.__a").alias("__a"),
                                 *[F.col(f"__carry.row.__o{i}").alias(f"__o{i}") for i in range(len(tiebreak))],
                                 *[F.col(f"__carry.row.__v_{c}").alias(f"__v_{c}") for c in vcols])
 
-    explicit = v.select("*", F.explode(F.sequence("__lo", "__hi")).alias("__b")) \
-        .drop("__lo", "__hi")
-    version_rows = explicit.unionByName(carry_rows)
-
-    # Salt groups whose probe count is above the target.
-    hot = sizes.where(F.col("__n") > group_target) \
-        .select("__k", "__b", F.ceil(F.col("__n") / F.lit(group_target)).cast("int").alias("__s"))
-    # One small job sizes everything: bucket count, probe count, hot buckets.
-    stats = sizes.agg(F.count(F.lit(1)).alias("g"), F.sum("__n").alias("n"),
-                      F.count(F.when(F.col("__n") > group_target, 1)).alias("hot")).first()
-    n_hot = int(stats["hot"] or 0)
-    if n_hot:
-        hot_side = F.broadcast(hot) if n_hot <= _MAX_BROADCAST_HOT_GROUPS else hot
-        p = p.join(hot_side, ["__k", "__b"], "left")
-        p = p.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(f"__p_{c}") for c in probe_cols]),
-                                          F.coalesce("__s", F.lit(1))).cast("int")).drop("__s")
-        version_rows = version_rows.join(hot_side, ["__k", "__b"], "left") \
-            .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.coalesce("__s", F.lit(1)) - 1))) \
-            .drop("__s")
-    else:
-        p = p.withColumn("__salt", F.lit(0))
-        version_rows = version_rows.withColumn("__salt", F.lit(0))
-
-    # Many buckets share one pandas call: the span is chosen from the average
-    # bucket size so that a call holds about ``group_target`` probes.
-    per_bucket = max(1, (stats["n"] or 0) // max(1, stats["g"] or 1))
-    span = max(1, group_target // per_bucket)
-    p = p.withColumn("__c", F.floor(F.col("__b") / F.lit(span)).cast("long"))
-    version_rows = version_rows.withColumn("__c", F.floor(F.col("__b") / F.lit(span)).cast("long"))
+    explicit = (v.where("__hi >= 0")
+                .withColumn("__c", F.explode(F.sequence(F.greatest("__lo", F.lit(0)), "__hi"))).drop("__lo", "__hi"))
+    version_rows = (explicit.unionByName(carry_rows).join(chunks, ["__k", "__c"])
+                    .withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))))
+    part = F.pmod(F.xxhash64(*[F.col(f"__p_{c}") for c in probe_cols]), F.col("__parts")).cast("int")
+    p = (p.join(calls, ["__k", "__b"], "left")
+         .withColumn("__part", F.coalesce(part, F.lit(0))).withColumn("__call", F.coalesce("__call", "__b")))
 
     ptypes = {f.name: f.dataType for f in probes.schema.fields}
     vtypes = {f.name: f.dataType for f in versions.schema.fields}
     order_cols = [f"__o{i}" for i in range(len(tiebreak))]
-    common = ["__k", "__c", "__salt", "__b"]
+    common = ["__k", "__call", "__part"]
     p_in = p.select(*common, F.coalesce("__t", F.lit(0)).alias("__t"),
                     F.coalesce("__a", F.lit(0)).alias("__a"), "__usable",
                     *[F.col(f"__p_{c}").alias(c) for c in probe_cols])
@@ -280,7 +289,7 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
     p_fields = [f for f in p_in.schema.fields if f.name.startswith("__p_")]
     v_fields = [f for f in v_in.schema.fields if f.name.startswith("__v_")]
     out_schema = T.StructType(p_fields + [T.StructField("__matched", T.BooleanType())] + v_fields)
-    group = ["__k", "__c", "__salt"]
+    group = ["__call", "__part"]
     answered = (p_in.groupBy(*group).cogroup(v_in.groupBy(*group))
                 .applyInPandas(_kernel_factory(p_fields, v_fields, len(tiebreak)), out_schema))
     m = F.when(F.col("__matched"), F.struct(*_decode(vtypes, vcols, "__v_")))
