@@ -48,6 +48,8 @@ PAIRS = [
     (quality.rate_disorder_report, quality_sql.LATE_RATES_BY_FEED),
     (watermarks.keyed_stream_pair, quality_sql.ROWS_PER_KEY_AND_SIDE),
     (quality.rate_delivery_delay, quality_sql.RATE_DELIVERY_DELAY_BY_FEED),
+    (conversion.account_currency_revaluation, conversion_sql.POSITIONS_AT_CLOSING_RATE),
+    (rates.rate_feed_deviation, rates_sql.FEED_DEVIATION_FROM_PEERS),
 ]
 
 

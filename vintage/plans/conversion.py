@@ -17,10 +17,14 @@ from vintage.functions.conversion import (apply_join_function, converted_amount,
                                           currency_conversion, enriched_record,
                                           positive_rate_conversion)
 from vintage.operators.asof import asof_join
+from vintage.operators.versions import versions_as_of
 from vintage.schemas import DAY_MS, SEVEN_DAYS_MS
 from vintage.session import fresh_dir
 from vintage.sources import tables
 
+# 2025-03-29T00:00:00Z, the end of the reporting period.
+PERIOD_END_MS = 1_743_206_400_000
+
 # Fields of a rate version that conversion and reporting need.
 RATE_FIELDS = ["timestamp", "rate", "seq"]
 
@@ -273,6 +277,28 @@ def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("matched", F.lit(0)).alias("matched")))
 
 
+def account_currency_revaluation(spark: SparkSession, data_dir: str, at: int = PERIOD_END_MS - 1) -> DataFrame:
+    """Each account's position per currency at the closing rate, against its value when booked.
+
+    Redelivered transactions count once. A booked value is null when any of
+    its transactions had no usable rate, a closing value when the currency has
+    none at ``at``; the gain is the difference.
+    """
+    tx = (tables.transactions(spark, data_dir).select("id", "timestamp", "currency", "amount", "account_id")
+          .where(F.col("timestamp") <= at).dropna().dropDuplicates(["id"]))
+    rt = tables.rates(spark, data_dir).select("id", "timestamp", "rate", "seq", "arrival")
+    booked = F.col("match.rate") * F.col("amount")
+    held = (match_rates(tx, rt, max_age=SEVEN_DAYS_MS).groupBy("account_id", "currency")
+            .agg(F.sum("amount").alias("position"),
+                 F.when(F.count(booked) == F.count(F.lit(1)), F.sum(booked)).alias("booked_value")))
+    closing = (versions_as_of(rt, at).where(at - F.col("timestamp") < SEVEN_DAYS_MS)
+               .select(F.col("id").alias("currency"), F.col("rate").alias("closing_rate")))
+    value = F.col("position") * F.col("closing_rate")
+    return (held.join(closing, "currency", "left")
+            .select("account_id", "currency", "position", "booked_value", value.alias("closing_value"),
+                    (value - F.col("booked_value")).alias("gain")))
+
+
 def converted_amount_quantiles_approx(spark: SparkSession, data_dir: str,
                                       accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of base amounts per currency.

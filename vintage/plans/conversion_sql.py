@@ -203,3 +203,29 @@ SELECT id, "timestamp", currency, known.seq AS arrival_rate_seq, final_rate_seq,
        CASE WHEN final_id IS NOT NULL THEN final_rate * amount ELSE amount END AS final_amount
 FROM k WHERE known.seq IS DISTINCT FROM final_rate_seq
 """
+
+# Positions at the last millisecond of 2025-03-28, a week being 604,800,000 ms.
+POSITIONS_AT_CLOSING_RATE = "WITH " + _LATEST_RATE_VERSIONS + """,
+t AS (
+  SELECT DISTINCT id, "timestamp", currency, amount, account_id FROM fx_transactions
+  WHERE account_id IS NOT NULL AND currency IS NOT NULL AND amount IS NOT NULL
+    AND "timestamp" <= 1743206399999
+),
+b AS (
+  SELECT t.*, CASE WHEN t."timestamp" - v."timestamp" < 604800000 THEN v.rate END * amount AS booked
+  FROM t ASOF LEFT JOIN v ON t.currency = v.id AND t."timestamp" >= v."timestamp"
+),
+p AS (
+  SELECT account_id, currency, sum(amount) AS position,
+         CASE WHEN count(booked) = count(*) THEN sum(booked) END AS booked_value
+  FROM b GROUP BY ALL
+),
+c AS (
+  SELECT id, rate FROM v WHERE "timestamp" <= 1743206399999
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC) = 1
+      AND 1743206399999 - "timestamp" < 604800000
+)
+SELECT account_id, currency, position, booked_value, position * rate AS closing_value,
+       position * rate - booked_value AS gain
+FROM p LEFT JOIN c ON c.id = p.currency
+"""

@@ -160,6 +160,39 @@ def rate_source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct(F.when(keyed, F.struct("id", "timestamp"))).alias("versions")))
 
 
+def rate_feed_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and currency, how far its rates lie from the latest rate of any other feed.
+
+    The latest quotes of two different feeds are kept for each currency and
+    time. Where a quote has no peer at its own time, the peer is from the last
+    earlier time that another feed quoted. Of a run of times at which one feed
+    quotes alone only the last is looked up, so one as-of join finds it.
+    """
+    rt = tables.rates(spark, data_dir).withColumn("feed", feed_name()).where("rate > 0 and feed is not null")
+    quotes = upsert_versions(rt.select("feed", "id", "timestamp", "rate", "arrival", "seq"), key=["feed", "id"])
+    latest_first = F.sort_array(F.collect_list(F.struct("arrival", "seq", "feed", "rate")), asc=False)
+    times = (quotes.groupBy("id", "timestamp").agg(latest_first.alias("q"))     # one quote of each feed at most
+             .select("id", "timestamp", F.get("q", F.lit(0)).alias("a"), F.get("q", F.lit(1)).alias("b")))
+    follows = F.col("next.b").isNull() & (F.col("next.a.feed") == F.col("a.feed"))
+    ends = (with_neighbours(times, fields=["a", "b"])
+            .where(F.col("b").isNotNull() | F.col("next").isNull() | ~follows).select("id", "timestamp", "a", "b"))
+
+    def other(row: str) -> F.Column:
+        """The latest quote at a time that is not the feed's own."""
+        return F.when(F.col(f"{row}.a.feed") != F.col("feed"), F.col(f"{row}.a.rate")).otherwise(F.col(f"{row}.b.rate"))
+
+    same = times.select("id", "timestamp", F.struct("a", "b").alias("now"))
+    probes = (quotes.join(same, ["id", "timestamp"])
+              .select("feed", "id", "rate", other("now").alias("peer"), (F.col("timestamp") - 1).alias("before")))
+    # One millisecond less, as the probes are one early.
+    found = asof_join(probes, ends, probe_key="id", version_key="id", probe_time="before", version_time="timestamp",
+                      max_age=SEVEN_DAYS_MS - 1)
+    deviation = F.abs(F.col("rate") / F.coalesce("peer", other("match")) - 1)
+    return (found.groupBy("feed", "id")
+            .agg(F.count(F.lit(1)).alias("quotes"), F.count(deviation).alias("compared"),
+                 F.avg(deviation).alias("mean_deviation"), F.max(deviation).alias("max_deviation")))
+
+
 def rate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate versions delivered more than once: first and final value and the delay."""
     rt = _keyed(tables.rates(spark, data_dir))

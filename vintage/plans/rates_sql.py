@@ -157,3 +157,23 @@ u AS (SELECT c.currency, r.rate FROM currencies c JOIN r ON r.id = c.currency
 SELECT a.currency AS from_currency, b.currency AS to_currency, a.rate / b.rate AS cross_rate
 FROM u a JOIN u b ON a.currency <> b.currency
 """
+
+# Each quote beside the latest one of any other feed, at most a week older.
+FEED_DEVIATION_FROM_PEERS = r"""
+WITH q AS (
+  SELECT lower(regexp_replace(source, '^\s+|\s+$', '', 'g')) AS feed, id, "timestamp" AS ts, rate, arrival, seq
+  FROM fx_rates
+  WHERE source IS NOT NULL AND id IS NOT NULL AND "timestamp" IS NOT NULL AND rate > 0
+  QUALIFY row_number() OVER (PARTITION BY feed, id, ts ORDER BY arrival DESC, seq DESC) = 1
+),
+d AS (
+  SELECT q.feed, q.id, q.ts, any_value(q.rate) AS rate,
+         max({'ts': p.ts, 'arrival': p.arrival, 'seq': p.seq, 'rate': p.rate}) AS peer
+  FROM q LEFT JOIN q p ON p.id = q.id AND p.feed <> q.feed AND p.ts <= q.ts
+  GROUP BY ALL
+),
+e AS (SELECT feed, id, CASE WHEN ts - peer.ts < 604800000 THEN abs(rate / peer.rate - 1) END AS deviation FROM d)
+SELECT feed, id, count(*) AS quotes, count(deviation) AS compared, avg(deviation) AS mean_deviation,
+       max(deviation) AS max_deviation
+FROM e GROUP BY ALL
+"""
