@@ -1,12 +1,11 @@
 """Idempotent merges of rate versions into a stored table, by rounds or micro-batches.
 
-The stored table is a set of delta partitions, one per round (an arrival
-day) or per micro-batch, each holding that round's rows already reduced to
-one per ``(currency, timestamp)``.  Reading the table merges the deltas:
-the latest arrival (greater arrival, then greater offset) wins as a whole
-row.  A round or a replayed micro-batch overwrites only its own partition
-with the same rows, so rerunning it leaves the table unchanged, and each
-round costs the size of its own input rather than of the whole table.
+The stored table holds one row per ``(currency, timestamp)``, in partitions by
+event day.  A round (an arrival day, or a micro-batch) reads only the days that
+its rows fall in, lets the latest arrival (greater arrival, then greater offset)
+win as a whole row, and replaces those partitions.  The order of rounds does not
+matter and repeating one changes nothing, so after a failure it is enough to run
+the rounds again, from the first that touched the days being replaced.
 """
 
 from __future__ import annotations
@@ -21,20 +20,27 @@ from vintage.session import fresh_dir
 from vintage.sources import tables
 from vintage.sources.replay import register, replay_stream, slice_summary, stage_log
 
-ROUND_COLUMN = "merge_round"
+EVENT_DAY = "event_day"
+_COLUMNS = [f.name for f in schemas.RATES.fields]
 
 
-def write_round(rows: DataFrame, table: str, round_id: int) -> None:
-    """Merge one round of rate rows into ``table`` (replacing that round's delta)."""
-    delta = upsert_versions(rows).withColumn(ROUND_COLUMN, F.lit(int(round_id)).cast("long"))
-    (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(ROUND_COLUMN).parquet(table))
+def merge_round(rows: DataFrame, table: str) -> None:
+    """Merge one round of rate rows into ``table``, which is created if it is not there."""
+    spark = rows.sparkSession
+    day = F.floor(F.col("timestamp") / F.lit(DAY_MS)).cast("long")
+    new = upsert_versions(rows.select(*_COLUMNS)).withColumn(EVENT_DAY, day).checkpoint()
+    new.limit(0).write.mode("append").partitionBy(EVENT_DAY).parquet(table)
+    stored = spark.read.schema(new.schema).parquet(table)
+    touched = stored.join(new.select(EVENT_DAY).distinct(), EVENT_DAY, "left_semi")
+    merged = upsert_versions(touched.unionByName(new).drop(EVENT_DAY)).withColumn(EVENT_DAY, day)
+    # Few files for a quiet day, and several tasks for a busy one.
+    (merged.hint("rebalance", F.col(EVENT_DAY)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DAY).parquet(table))
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The merged table: one row per ``(id, timestamp)`` of its latest arrival."""
-    return upsert_versions(spark.read.parquet(table).drop(ROUND_COLUMN)) \
-        .select(*[f.name for f in schemas.RATES.fields])
+    """The stored table: one row per ``(id, timestamp)`` of its latest arrival."""
+    return spark.read.parquet(table).select(*_COLUMNS)
 
 
 def rate_versions_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -47,7 +53,7 @@ def rate_versions_merge(spark: SparkSession, data_dir: str, table: str | None =
         # A range on the raw column reaches the Parquet scan; logs written in
         # arrival order then skip every row group outside the day.
         window = (F.col("arrival") >= d * DAY_MS) & (F.col("arrival") < (d + 1) * DAY_MS)
-        write_round(rates.where(window), table, d)
+        merge_round(rates.where(window), table)
     return read_versions(spark, table)
 
 
@@ -55,8 +61,8 @@ def rate_versions_stream_merge(spark: SparkSession, data_dir: str, work: str | N
                                hours_per_batch: int = 168) -> DataFrame:
     """Merge every micro-batch of the replayed rate stream into the stored versions table.
 
-    The sink is ``foreachBatch`` with the batch id as the round, so a batch
-    replayed after a failure rewrites the same delta and changes nothing.
+    The sink is ``foreachBatch``; a batch replayed after a failure merges the
+    same rows again and changes nothing.
     """
     work = work or fresh_dir(spark, "rate-versions-stream")
     rates = tables.rates(spark, data_dir)
@@ -69,7 +75,7 @@ def rate_versions_stream_merge(spark: SparkSession, data_dir: str, work: str | N
                                summary[-1][0], hours_per_batch, with_slice=False)
 
         def merge(batch: DataFrame, batch_id: int) -> None:
-            write_round(batch, table, batch_id)
+            merge_round(batch, table)
 
         q = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", f"{work}/checkpoint").start())
