@@ -13,7 +13,7 @@ Two physical plans are offered, both built from DataFrame operations only:
 ``bucketed`` (default)
     Rows are shuffled once on ``(key, time bucket)``.  Inside each bucket a
     running ``last(version)`` window over time order answers the probes.  The
-    version in force when a bucket starts (the "carry-in") comes from a small
+    version in force when a bucket starts (the "carry-in") comes from a
     table with one row per key and bucket, so a hot key is spread over as
     many tasks as it has buckets instead of landing in one task.
 
@@ -176,9 +176,9 @@ def carry_in(version_rows: DataFrame, probe_buckets: DataFrame, keys: list[str],
 
     ``version_rows`` holds keys, ``__asof_b``, ``__asof_t``, the order
     columns and ``__asof_v``; ``probe_buckets`` the distinct keys and buckets
-    that hold probes.  Both are small after aggregation (one row per key and
-    bucket), so the window over a key's buckets stays cheap even for a key
-    with most of the rows.
+    that hold probes.  Both have one row per key and bucket, so for a busy key the
+    window sorts at most as many rows as the time span has buckets. With few
+    rows per bucket they are about as large as the input.
     """
     vtype = version_rows.schema["__asof_v"].dataType
     last = (version_rows.groupBy(*keys, "__asof_b")

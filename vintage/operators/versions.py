@@ -3,8 +3,8 @@
 A version log holds, per key, rows that say "from this time on the value is
 ...".  The same ``(key, time)`` may be delivered several times (copies and
 corrections); the last delivery wins as a whole row.  All reductions here
-are hash aggregations with map-side partial results (``max_by``), so a hot
-key is pre-aggregated in every task before the shuffle.
+are aggregations with map-side partial results (``max_by``), so a hot key is
+pre-aggregated in every task before the shuffle.
 """
 
 from __future__ import annotations

@@ -94,7 +94,7 @@ def _successor_times(v: DataFrame, cap: DataFrame) -> DataFrame:
     stairs = inner.where("stair").select("cur", F.col("vb").alias("sb"), F.col("ts").alias("s_ts"),
                                          F.col("h").alias("s_h"))
     open_ = inner.where(F.col("until_in").isNull()).join(cap, ["cur", "h"])
-    reach = F.floor(F.col("cap") / F.lit(HOUR_MS)).cast("long")
+    reach = F.floor(F.least("cap", F.col("ts") + SEVEN_DAYS_MS) / F.lit(HOUR_MS)).cast("long")
     later = open_.where(reach > F.col("vb")) \
         .select("cur", "ts", "arrival", "seq", "h",
                 F.explode(F.sequence(F.col("vb") + 1, reach)).alias("sb"))
@@ -144,7 +144,8 @@ def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame
         .where(F.col("cap").isNotNull())
     top = top.join(_successor_times(v, cap), ["cur", "ts", "arrival", "seq"]) \
         .join(cap, ["cur", "h"])
-    top = top.withColumn("last_t", F.least(F.col("until") - 1, F.col("cap"))) \
+    # Seven days after its time neither the version nor the one before it counts.
+    top = top.withColumn("last_t", F.least(F.col("until") - 1, F.col("cap"), F.col("ts") + (SEVEN_DAYS_MS - 1))) \
         .where(F.col("last_t") >= F.col("ts"))
 
     # Best version just before each event hour, at the version's own time.
