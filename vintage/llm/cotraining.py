@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintage.llm.texts import coded, read_table, slices
@@ -108,6 +108,19 @@ def _scored(rows: DataFrame, content: np.ndarray, page: np.ndarray) -> DataFrame
     return rows.mapInArrow(run, rows.select("*").schema.add("content", "double").add("page", "double"))
 
 
+def _first_draws(told: DataFrame, wanted: int) -> Column:
+    """Condition for about ``4 * wanted`` rows of each view and class of ``told``, or all if there are fewer.
+
+    Draws are spread evenly over 64 bits, so a threshold finds the smallest
+    without bringing the rows together.
+    """
+    drawn = F.lit(False)
+    for r in told.groupBy("by", "good").agg(F.count("draw").alias("n")).collect():
+        most = int(min(1.0, 4 * wanted / r["n"]) * (1 << 64)) - (1 << 63) - 1
+        drawn |= (F.col("by") == r["by"]) & (F.col("good") == r["good"]) & (F.col("draw") <= most)
+    return drawn
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_labelled: int = 8_000,
                      exchanged: int = 500, sure: float = 0.98, keep_good: float = 0.995, key: str = "doc_id") -> DataFrame:
     """Score every document of ``docs`` (``key``, ``text``, ``lang``, ``source``).
@@ -126,7 +139,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_la
     known = labels.where(F.col("quality").isNotNull()).select(F.col(key).alias("id"), F.col("quality").cast("int").alias("good"))
     part = int(min(1.0, max_labelled / max(1, known.count())) * (1 << 30))
     drawn = known.dropDuplicates(["id"]).where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < part)
-    sample = rows.join(drawn, "id").select("id", "view", "good").collect()
+    sample = rows.join(F.broadcast(drawn), "id").groupBy("id", "good").agg(F.min("view").alias("view")).collect()
     good = np.array([r["good"] for r in sample], np.float64)
     held = np.array([zlib.crc32(r["view"]) % 4 == 0 for r in sample], bool)     # copies stay on one side
     if min((good[part] == c).sum() for part in (held, ~held) for c in (0, 1)) == 0:
@@ -134,7 +147,6 @@ def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_la
             "score", "content_score", "page_score")), F.lit(True).alias("keep"))
     x = _matrix([r["view"] for r in sample])
     lessons = [(x[~held], good[~held]), (x[~held], good[~held])]    # what the content and the page view learn from
-    unlabelled = rows.join(known, "id", "left_anti")
     limit = float(np.log(sure / (1 - sure)))
 
     def fit() -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +154,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, rounds: int = 3, max_la
 
     for turn in range(rounds):
         sure_of = F.explode(F.array(*(F.struct(F.lit(i).alias("by"), F.col(c).alias("z")) for i, c in enumerate(("content", "page")))))
-        told = (_scored(unlabelled, *fit()).select("id", "view", sure_of.alias("v"))
-                .select("view", "v.by", (F.col("v.z") > 0).alias("good"), F.xxhash64("id", F.lit(turn)).alias("draw"))
+        told = (_scored(rows, *fit()).select("id", "view", sure_of.alias("v"))
+                .select("id", "view", "v.by", (F.col("v.z") > 0).alias("good"), F.xxhash64("id", F.lit(turn)).alias("draw"))
                 .where(F.abs("v.z") >= limit))
-        order = Window.partitionBy("by", "good").orderBy("draw", "view")
-        picked = told.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= exchanged).collect()
+        # Labelled documents are left out of the few drawn, so that the views of all others need not travel.
+        first = _first_draws(told.join(known, "id", "left_anti"), exchanged)
+        few = (told.where(first).groupBy("by", "good", "draw").agg(F.min("id").alias("id"), F.min("view").alias("view"))
+               .join(known, "id", "left_anti"))
+        order = Window.partitionBy("by", "good").orderBy("draw")
+        picked = few.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= exchanged).collect()
         for by in (0, 1):
             own = [r for r in picked if r["by"] == by]
             if own:
