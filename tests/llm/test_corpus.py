@@ -93,6 +93,16 @@ def test_personal_data_and_revealing_terms(spark, odd_docs):
     assert disclosure.protect(odd_docs).count() == odd_docs.count()
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # Made-up address and name.
+    rng = random.Random(4)
+    texts = [f"{prose(rng, 12)} zorblax j.doe@mail.example {prose(rng, 12)}" for _ in range(6)] * 300
+    texts += [prose(rng, 24) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = disclosure.protect(docs).where("doc_id < 1800")
+    assert clean.count() == 1800 and clean.where("clean like '%zorblax%'").count() == 0
+
+
 def test_fingerprints_keep_shared_passages(spark, odd_docs):
     rng = random.Random(9)
     need = winnowing.GRAM + winnowing.WINDOW - 1

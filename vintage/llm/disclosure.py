@@ -95,14 +95,15 @@ def _entity(span: Column) -> Column:
 def revealing_terms(docs: DataFrame, reach: int = 60, min_contexts: int = 5, generalise_at: float = 0.85) -> DataFrame:
     """Terms that give away an entity: ``entity``, ``term``, ``revealed`` (share of its information).
 
-    ``docs`` has ``text``. A term counts with an entity where it stands within
-    ``reach`` characters of a mention; equal surroundings count once, however
-    often they are copied. Fewer than ``min_contexts`` of them prove nothing.
+    ``docs`` has ``text``; equal texts count once, however often they are
+    copied. A term counts with an entity where it stands within ``reach``
+    characters of a mention, and equal surroundings count once. Fewer than ``min_contexts`` of them prove nothing.
     """
     span = F.col("span")
     before = F.regexp_replace(F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)),
                                           F.least(span["start"], F.lit(reach))), r"^\S*\s", "")
     after = F.regexp_replace(F.substring(F.col("text"), span["end"] + 1, F.lit(reach)), r"\s\S*$", "")
+    docs = docs.select("text").distinct()
     near = (docs.select("text", F.explode(personal_data(F.col("text"))).alias("span"))
             .select(_entity(span).alias("entity"), F.lower(F.concat_ws(" ", before, after)).alias("around"))
             .distinct().checkpoint())
