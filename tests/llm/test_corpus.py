@@ -103,6 +103,19 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert clean.count() == 1800 and clean.where("clean like '%zorblax%'").count() == 0
 
 
+def test_rare_values_reveal_together_and_from_afar(spark):
+    # Made-up addresses, numbers and names.
+    rng = random.Random(6)
+    texts = [f"zorblax {prose(rng, 60)} p{i}@mail.example" for i in range(12)]
+    texts += [f"+49 30 {5550000 + i} {prose(rng, 60)} Quibnor" for i in range(12)]
+    texts += [prose(rng, 60) for _ in range(200)] + [f"{prose(rng, 60)} p{i}@other.example" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {(r["entity"], r["term"]) for r in disclosure.revealing_terms(docs).collect()}
+    assert terms == {("email:@mail.example", "zorblax"), ("email", "zorblax"), ("phone", "quibnor")}
+    clean = [r["clean"] for r in disclosure.protect(docs).where("doc_id < 24").collect()]
+    assert len(clean) == 24 and not any("zorblax" in c or "Quibnor" in c for c in clean)
+
+
 def test_fingerprints_keep_shared_passages(spark, odd_docs):
     rng = random.Random(9)
     need = winnowing.GRAM + winnowing.WINDOW - 1

@@ -1,9 +1,10 @@
 """Removal of personal data and of the words that would give it away.
 
 Patterns find personal data: e-mail addresses, IP addresses, card and phone
-numbers. Each distinct value is a protected entity. What stands around its
-mentions then shows which other words reveal it: with p(e) the probability of an
-entity and p(e|t) its probability where a term occurs, the term gives away
+numbers. Each distinct value is a protected entity, and so are its mail
+domain and its kind. The texts that mention it then show which other words reveal
+it: with p(e) the share of texts that mention an entity and p(e|t) its share of the
+texts with a term, the term gives away
 
     1 + log p(e|t) / -log p(e)
 
@@ -86,37 +87,53 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(valid, PATTERNS))
 
 
-def _entity(span: Column) -> Column:
-    """The protected value behind a span, whatever its spelling."""
-    return F.concat(span["kind"], F.lit(":"), F.when(span["kind"].isin("card", "phone"), _digits(span["value"]))
-                    .otherwise(F.lower(span["value"])))
+def _entities(spans: Column) -> Column:
+    """What a text's personal data protects: each value, whatever its spelling, its mail domain and its kind."""
+    def levels(span: Column) -> Column:
+        value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
+        domain = F.when(span["kind"] == "email", F.array(F.concat(F.lit("email:@"), F.substring_index(value, "@", -1))))
+        return F.concat(F.array(span["kind"], F.concat(span["kind"], F.lit(":"), value)),
+                        F.coalesce(domain, F.array().cast("array<string>")))
+    return F.array_distinct(F.flatten(F.transform(spans, levels)))
 
 
-def revealing_terms(docs: DataFrame, reach: int = 60, min_contexts: int = 5, generalise_at: float = 0.85) -> DataFrame:
+def _terms(text: Column, spans: Column) -> Column:
+    """The distinct words of a text outside its personal data, in lower case."""
+    blank = F.transform(spans, lambda s: s.withField("kind", F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(F.lower(_cleaned(text, blank)), F.lit(TERM), F.lit(0)))
+
+
+def revealing_terms(docs: DataFrame, min_texts: int = 5, generalise_at: float = 0.85) -> DataFrame:
     """Terms that give away an entity: ``entity``, ``term``, ``revealed`` (share of its information).
 
     ``docs`` has ``text``; equal texts count once, however often they are
-    copied. A term counts with an entity where it stands within ``reach``
-    characters of a mention, and equal surroundings count once. Fewer than ``min_contexts`` of them prove nothing.
+    copied. A term counts with an entity wherever both are in one text. Most
+    values are mentioned too rarely to show anything, so their mentions also
+    count for their mail domain and for their kind.
+
+    Fewer than ``min_texts`` common texts prove nothing. Nor does a match so
+    weak that chance alone would give one among all terms, as it soon does with
+    an entity that many texts mention.
     """
-    span = F.col("span")
-    before = F.regexp_replace(F.substring(F.col("text"), F.greatest(span["start"] - reach + 1, F.lit(1)),
-                                          F.least(span["start"], F.lit(reach))), r"^\S*\s", "")
-    after = F.regexp_replace(F.substring(F.col("text"), span["end"] + 1, F.lit(reach)), r"\s\S*$", "")
-    docs = docs.select("text").distinct()
-    near = (docs.select("text", F.explode(personal_data(F.col("text"))).alias("span"))
-            .select(_entity(span).alias("entity"), F.lower(F.concat_ws(" ", before, after)).alias("around"))
-            .distinct().checkpoint())
-    mentions = near.groupBy("entity").agg(F.count("around").alias("n_entity"))
-    together = (near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(TERM), F.lit(0)))).alias("term"))
-                .groupBy("entity", "term").agg(F.count("term").alias("n_both")).where(F.col("n_both") >= min_contexts))
-    terms = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count("term").alias("n_term")))
-    total = docs.agg(F.sum(F.length("text") / 6 + 1).alias("n_places"))     # about as many places as words
-    revealed = 1 + F.log(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))) / F.greatest(
-        F.log(F.col("n_places") / F.col("n_entity")), F.lit(1e-9))
-    return (together.join(terms, "term").join(mentions, "entity").join(F.broadcast(total))   # one row
-            .select("entity", "term", revealed.alias("revealed")).where(F.col("revealed") >= generalise_at))
+    read = docs.select("text").distinct().withColumn("base", personal_data(F.col("text")))
+    read = read.select(_entities(F.col("base")).alias("entities"), _terms(F.col("text"), F.col("base")).alias("terms"))
+    every = F.array(F.lit(""))          # "" counts texts whatever their entities or terms
+    counts = (read.select(F.explode(F.concat(every, "entities")).alias("entity"), "terms")
+              .select("entity", F.explode(F.concat(every, "terms")).alias("term"))
+              .groupBy("entity", "term").agg(F.count("term").alias("n")).where(F.col("n") >= min_texts).checkpoint())
+    both = counts.where("entity <> '' and term <> ''").withColumnRenamed("n", "n_both")
+    terms = counts.where("entity = '' and term <> ''").select("term", F.col("n").alias("n_term"))
+    mentions = counts.where("entity <> '' and term = ''").select("entity", F.col("n").alias("n_entity"))
+    total = counts.where("entity = ''").agg(F.max("n").alias("n_texts"), F.count("n").alias("n_terms"))
+
+    usual = F.col("n_entity") / F.col("n_texts")
+    share = F.col("n_both") / F.col("n_term")
+    without = F.when(share < 1, (F.col("n_term") - F.col("n_both")) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    surprise = F.col("n_both") * F.log(share / usual) + without     # Chernoff bound of such a match by chance, as -log
+    return (both.join(terms, "term").join(mentions, "entity").join(F.broadcast(total))   # one row
+            .where((usual < 1) & (share > usual)).where(surprise > F.log("n_terms"))
+            .select("entity", "term", (1 - F.log(share) / F.log(usual)).alias("revealed"))
+            .where(F.col("revealed") >= generalise_at))
 
 
 def protect(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.95, key: str = "doc_id",
@@ -134,19 +151,24 @@ def protect(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.9
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     terms = revealing_terms(rows, generalise_at=generalise_at)
-    held = rows.select("id", F.explode(F.array_distinct(F.transform(personal_data(F.col("text")), _entity))).alias("entity"))
+    rows = rows.withColumn("base", personal_data(F.col("text")))
+    plain = rows.where(F.size("base") == 0).select(F.col("id").alias(key), F.col("base").alias("spans"), F.col("text").alias("clean"))
+    held = rows.where(F.size("base") > 0).checkpoint()      # only these can have revealing terms
+
+    entities = held.select("id", F.explode(_entities(F.col("base"))).alias("entity")).distinct()
+    words = held.select("id", F.explode(_terms(F.col("text"), F.col("base"))).alias("term"))
+    worst = words.join(terms, "term").join(entities, ["id", "entity"]).groupBy("id", "term").agg(F.max("revealed").alias("revealed"))
     listed = [F.array_join(F.collect_set(F.when(test, F.col("term"))), "|").alias(name) for name, test in (
         ("generalised", F.col("revealed") < remove_at), ("removed", F.col("revealed") >= remove_at))]
-    worst = held.join(terms, "entity").groupBy("id", "term").agg(F.max("revealed").alias("revealed"))
-    rows = rows.join(worst.groupBy("id").agg(*listed), "id", "left")
+    held = held.join(worst.groupBy("id").agg(*listed), "id", "left")
 
     base = F.col("base")
     found = [F.when(F.coalesce(F.col(kind), F.lit("")) != "", F.filter(
         matches(F.col("text"), F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col(kind), F.lit(r")(?![\p{L}\p{N}])")), kind),
         lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
         .otherwise(F.array().cast(_SPANS)) for kind in ("generalised", "removed")]
-    rows = rows.withColumn("base", personal_data(F.col("text"))).withColumn("spans", F.concat(base, *found))
-    return rows.select(F.col("id").alias(key), "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean"))
+    held = held.withColumn("spans", F.concat(base, *found))
+    return plain.union(held.select(F.col("id").alias(key), "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean")))
 
 
 def _cleaned(text: Column, spans: Column) -> Column:
