@@ -58,6 +58,24 @@ def test_similar_documents_equal_brute_force(spark, odd_texts, monkeypatch, cell
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_signature_tree_of_several_levels_equals_brute_force():
+    rng = np.random.default_rng(3)
+    sets = []
+    for _ in range(40):
+        base = rng.integers(0, 2 ** 63, rng.integers(20, 400)).astype(np.uint64)
+        sets += [np.unique(np.where(rng.random(len(base)) < rng.choice([0.02, 0.1, 0.2]), base + np.uint64(i + 1), base)) for i in range(5)]
+    tree = similar_sets.SignatureTree(sets, np.arange(len(sets)), 80)
+    assert len(tree.levels) > 2
+    counted, count = [], tree._leaf_links
+    tree._leaf_links = lambda *at: counted.append(at) or count(*at)
+    found = _components(range(len(sets)), tree.links())
+    own = [set(s.tolist()) for s in sets]
+    links = [(i, j) for i, a in enumerate(own) for j, b in enumerate(own[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    assert links and found == _components(range(len(sets)), links)
+    leaves = len(tree.levels[0][0])
+    assert len(counted) < leaves * (leaves + 1) / 4     # most pairs of leaves are dropped unseen
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 40)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)

@@ -32,7 +32,7 @@ from vintage.llm.texts import coded, read_table, slices
 KEY_ROWS = 3                # min-hashes in one key
 CELL_SHINGLES = 4_000_000   # n-grams joined by one tree; larger groups are split into cells
 BITMAP_WORDS = 64           # 64-bit words of a document's token bitmap
-LEAF = 64                   # documents in a leaf of the tree
+LEAF = 8                    # documents in a leaf of the tree
 FANOUT = 8
 _U = np.uint64
 
@@ -145,6 +145,12 @@ class SignatureTree:
             xs = range(x * FANOUT, min((x + 1) * FANOUT, below))
             ys = range(y * FANOUT, min((y + 1) * FANOUT, below))
             pairs = [(level - 1, i, j) for i in xs for j in ys if i <= j]
+            if level == 1:
+                kept = [p for p in pairs if self._possible(*self.levels[0], *p[1:])]
+                if 2 * len(kept) > len(pairs):      # one larger count is faster than many small ones
+                    yield from self._leaf_links(low[x], high[x], low[y], high[y])
+                    continue
+                pairs = kept
             todo += sorted(pairs, key=lambda p: p[1] - p[2])    # nodes with themselves and their neighbours first
 
     def _possible(self, maps, spare, low, high, x: int, y: int) -> bool:
