@@ -49,6 +49,7 @@ PAIRS = [
     (watermarks.keyed_stream_pair, quality_sql.ROWS_PER_KEY_AND_SIDE),
     (quality.rate_delivery_delay, quality_sql.RATE_DELIVERY_DELAY_BY_FEED),
     (conversion.account_currency_revaluation, conversion_sql.POSITIONS_AT_CLOSING_RATE),
+    (conversion.account_velocity_24h, conversion_sql.ACCOUNT_VOLUME_OF_LAST_DAY),
     (rates.rate_feed_deviation, rates_sql.FEED_DEVIATION_FROM_PEERS),
 ]
 

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from vintage import schemas
-from vintage.plans.restatement import conversion_revisions
+from vintage.plans.restatement import CONVERTED, conversion_revisions, refresh_conversions
+from vintage.sources.stored import StoredTable
 
 HOUR = 3_600_000
 WEEK = 7 * 24 * HOUR
@@ -38,7 +39,7 @@ def simulate(rates, txs):
 
 
 @pytest.mark.parametrize("seed,versions", [(11, 150), (5, 40)])
-def test_matches_hourly_simulation(spark, seed, versions):
+def test_matches_hourly_simulation(spark, tmp_path, seed, versions):
     rnd = random.Random(seed)
     rates, txs = [], []
     for i in range(versions):
@@ -56,10 +57,22 @@ def test_matches_hourly_simulation(spark, seed, versions):
     txs.append(txs[0])  # an exact redelivery
     r = spark.createDataFrame(rates, schemas.RATES)
     t = spark.createDataFrame(txs, schemas.TRANSACTIONS)
-    got = {row.id: (row.amount, row.revisions) for row in conversion_revisions(t, r).collect()}
     table, revisions = simulate(rates, txs)
-    assert set(got) == set(table)
-    for k in table:
-        amount, revs = got[k]
-        assert revs == revisions[k], k
-        assert (amount is None and table[k] is None) or abs(amount - table[k]) < 1e-9, k
+
+    def check(rows):
+        got = {row.id: (row.amount, row.revisions) for row in rows}
+        assert len(got) == len(rows) and set(got) == set(table)
+        for k in table:
+            amount, revs = got[k]
+            assert revs == revisions[k], k
+            assert (amount is None and table[k] is None) or abs(amount - table[k]) < 1e-9, k
+
+    check(conversion_revisions(t, r).collect())
+    if seed == 5:       # the same from a stored table that runs of several hours keep up to date
+        stored = StoredTable(spark, str(tmp_path / "converted"), CONVERTED)
+        spans = [(0, 3 * HOUR), (3 * HOUR, 11 * HOUR), (11 * HOUR, 10 * 24 * HOUR)]
+        for start, end in spans:
+            assert refresh_conversions(stored, t, r, start, end)
+        check(stored.read().collect())
+        before = stored.days()
+        assert not refresh_conversions(stored, t, r, *spans[1]) and stored.days() == before

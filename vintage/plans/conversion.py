@@ -17,6 +17,7 @@ from vintage.functions.conversion import (apply_join_function, converted_amount,
                                           currency_conversion, enriched_record,
                                           positive_rate_conversion)
 from vintage.operators.asof import asof_join
+from vintage.operators.sliding import sliding_totals
 from vintage.operators.versions import versions_as_of
 from vintage.schemas import DAY_MS, SEVEN_DAYS_MS
 from vintage.session import fresh_dir
@@ -169,6 +170,19 @@ def account_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("base").alias("base_sum")))
 
 
+def account_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction: how many its account made in the 24 hours up to it, and their converted volume.
+
+    Copies of a transaction count once; those without an account or time are left out.
+    """
+    tx = (_probes(spark, data_dir, ["id", "timestamp", "currency", "amount", "account_id"])
+          .where("account_id is not null and timestamp is not null").dropDuplicates(["id"]))
+    matched = match_rates(tx, tables.rates(spark, data_dir), max_age=SEVEN_DAYS_MS)
+    priced = matched.select("id", "account_id", "timestamp", (F.col("match.rate") * F.col("amount")).alias("base"))
+    found = sliding_totals(priced, "account_id", "timestamp", "base", DAY_MS, count="transactions_24h", total="volume_24h")
+    return found.drop("base")
+
+
 def top_accounts_by_volume(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """The ``top`` accounts by converted base-currency volume over the whole period.
 

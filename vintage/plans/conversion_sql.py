@@ -229,3 +229,22 @@ SELECT account_id, currency, position, booked_value, position * rate AS closing_
        position * rate - booked_value AS gain
 FROM p LEFT JOIN c ON c.id = p.currency
 """
+
+ACCOUNT_VOLUME_OF_LAST_DAY = """
+WITH v AS (
+  SELECT id, "timestamp", rate FROM fx_rates WHERE id IS NOT NULL AND "timestamp" IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, "timestamp" ORDER BY arrival DESC, seq DESC) = 1
+),
+t AS (
+  SELECT DISTINCT ON (id) id, account_id, "timestamp", currency, amount FROM fx_transactions
+  WHERE account_id IS NOT NULL AND "timestamp" IS NOT NULL
+),
+p AS (
+  SELECT t.id, t.account_id, t."timestamp",
+         CASE WHEN t."timestamp" - v."timestamp" < 604800000 THEN v.rate * t.amount END AS base
+  FROM t ASOF LEFT JOIN v ON t.currency = v.id AND t."timestamp" >= v."timestamp"
+)
+SELECT id, account_id, "timestamp", count(*) OVER last_day AS transactions_24h, sum(base) OVER last_day AS volume_24h
+FROM p
+WINDOW last_day AS (PARTITION BY account_id ORDER BY "timestamp" RANGE BETWEEN 86399999 PRECEDING AND CURRENT ROW)
+"""

@@ -21,6 +21,10 @@ exactly, in work proportional to the changes:
 * so each such ``(transaction, v)`` pair with the transaction arrived before
   ``h_v`` is one change of best, found with an interval join bucketed by
   minute, and it counts when the amount actually differs.
+
+The table is stored by event day.  A run covers one or more hours, finds the
+transactions that they add or change, and upserts those alone; running it again
+writes nothing.
 """
 
 from __future__ import annotations
@@ -31,10 +35,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vintage.functions.conversion import apply_join_function, currency_conversion
 from vintage.operators.asof_arrival import _walk_back, asof_join_arrival
-from vintage.plans.conversion import convert
+from vintage.plans.conversion import match_rates
 from vintage.schemas import HOUR_MS, SEVEN_DAYS_MS
+from vintage.session import fresh_dir
 from vintage.sources import tables
+from vintage.sources.arrivals import arrival_spans
+from vintage.sources.stored import StoredTable
 
 # Width of the time buckets of the interval join: a bucket meets about one
 # interval per arrival hour, so few candidate pairs are discarded.
@@ -118,8 +126,13 @@ def _minute(c: str):
     return F.floor(F.col(c) / F.lit(INTERVAL_BUCKET_MS)).cast("long")
 
 
-def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """``id, timestamp, amount, revisions`` after the last hourly refresh."""
+def conversion_revisions(transactions: DataFrame, rates: DataFrame, since: int | None = None) -> DataFrame:
+    """``id, timestamp, amount, revisions`` after the last hourly refresh.
+
+    With ``since``, the start of an hour, only transactions that refreshes from
+    that hour on have written, and only the revisions made by those.
+    """
+    since = -1 if since is None else since // HOUR_MS
     tx = (transactions.select("id", "timestamp", "currency", "amount", "arrival")
           .dropDuplicates(["id"]).withColumn("h0", _hour("arrival")))
     v = (rates.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
@@ -130,7 +143,7 @@ def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame
     # version of a later delivery arrived in that same hour.
     same_time = Window.partitionBy("cur", "ts").orderBy("arrival", "seq")
     top = v.withColumn("next_h", F.lead("h").over(same_time)) \
-        .where(F.col("next_h").isNull() | (F.col("next_h") > F.col("h"))).drop("next_h")
+        .where((F.col("h") >= since) & (F.col("next_h").isNull() | (F.col("next_h") > F.col("h")))).drop("next_h")
 
     # Transactions that can still change: the latest time among those that
     # arrived before each hour bounds the intervals that matter.
@@ -176,12 +189,41 @@ def conversion_revisions(transactions: DataFrame, rates: DataFrame) -> DataFrame
     new = _conv(F.col("amount"), F.col("rate"), F.col("ts"), F.col("timestamp"))
     changes = pairs.where(~old.eqNullSafe(new)).groupBy("id").agg(F.count(F.lit(1)).alias("changes"))
 
-    final = convert(tx, rates)
-    return (final.join(changes, "id", "left")
-            .select("id", "timestamp", "amount",
-                    (F.coalesce("changes", F.lit(0)) + 1).cast("int").alias("revisions")))
+    written = (tx.join(changes, "id", "left").where((F.col("h0") >= since) | F.col("changes").isNotNull())
+               .withColumn("revisions", (F.coalesce("changes", F.lit(0)) + F.when(F.col("h0") >= since, 1).otherwise(0)).cast("int")))
+    return apply_join_function(
+        match_rates(written, rates, max_age=SEVEN_DAYS_MS),
+        lambda probe, match: currency_conversion(probe, match).withField("revisions", probe("revisions")), drop_nulls=False)
+
+
+CONVERTED = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("timestamp", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("revisions", T.IntegerType()),
+    T.StructField("through", T.LongType()),     # end of the arrivals that the last run to write the row had seen
+])
+
 
+def refresh_conversions(table: StoredTable, transactions: DataFrame, rates: DataFrame, start: int, end: int) -> bool:
+    """Bring the stored conversions up to date with what arrived from ``start`` until before ``end``.
 
-def conversion_merge_on_late_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly-refreshed converted table: final amounts and how often each was rewritten."""
-    return conversion_revisions(tables.transactions(spark, data_dir), tables.rates(spark, data_dir))
+    Both are whole hours, and the table must hold what arrived before ``start``.
+    Returns whether anything was written.
+    """
+    arrived = F.col("arrival") < end
+    rows = conversion_revisions(transactions.where(arrived), rates.where(arrived), since=start)
+    return table.upsert(rows.withColumn("through", F.lit(end).cast("long")), ["id"], ["through"], add=["revisions"])
+
+
+def conversion_merge_on_late_rates(spark: SparkSession, data_dir: str, folder: str | None = None,
+                                   hours_per_run: int = 14 * 24) -> DataFrame:
+    """The stored table of hourly refreshed conversions: final amounts and how often each was rewritten.
+
+    History is caught up on in runs of many hours; a schedule would call
+    :func:`refresh_conversions` every hour.
+    """
+    table = StoredTable(spark, folder or fresh_dir(spark, "current-conversions"), CONVERTED)
+    transactions, rates = tables.transactions(spark, data_dir), tables.rates(spark, data_dir)
+    spans = arrival_spans([transactions, rates], max_rows=100_000_000, max_ms=hours_per_run * HOUR_MS, last_alone=False)
+    for start, end in spans:
+        refresh_conversions(table, transactions, rates, start, end)
+    return table.read().drop("through")

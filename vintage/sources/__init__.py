@@ -1 +1 @@
-"""Table readers with fixed schemas, the arrival replay stream source and generators."""
+"""Table readers with fixed schemas, logs that arrive as files, stored tables and generators."""

@@ -2,8 +2,8 @@
 
 Semantics, per key and micro-batch, in this order:
 
-1. versions whose ``time + ttl <= watermark`` are removed, even a key's
-   latest one (reads never extend a version's life);
+1. versions whose ``time + ttl <= watermark`` are gone, even a key's latest one
+   (reads never extend a version's life);
 2. the batch's versions are stored; for an equal time the later delivery
    (greater ``tiebreak``) replaces the stored one as a whole row;
 3. each of the batch's probes is answered at once from what is stored: the
@@ -14,7 +14,7 @@ revised; late rows on either side are kept (the watermarked column is
 dropped before the stateful step, so Spark does not filter them).  The
 watermark is the lower of the two inputs' watermarks (Spark's default
 policy for a union).  One event-time timer per key, at its earliest expiry,
-cleans up keys that receive no more input.
+evicts versions.
 
 State layout: per key, versions are kept in a map from time bucket to
 a list of entries sorted by time, plus a small index of the non-empty
@@ -38,30 +38,26 @@ DEFAULT_STATE_BUCKET_MS = 3_600_000
 class AsOfJoinProcessor(StatefulProcessor):
     """Row-based stateful processor behind :func:`stream_asof_join`."""
 
-    def __init__(self, version_fields: list[T.StructField], n_order: int,
-                 ttl_ms: int | None, bucket_ms: int):
+    def __init__(self, version_fields: list[T.StructField], ttl_ms: int | None, bucket_ms: int):
         self.vnames = [f.name for f in version_fields]
-        self.vtypes = {f.name: f.dataType for f in version_fields}
-        self.n_order = n_order
         self.ttl = ttl_ms
         self.bucket_ms = bucket_ms
+        self.entries = T.ArrayType(T.StructType(
+            [T.StructField("t", T.LongType()), T.StructField("o", T.ArrayType(T.LongType()))]
+            + [T.StructField(f"v_{f.name}", f.dataType) for f in version_fields]))
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        entry = T.StructType(
-            [T.StructField("t", T.LongType()), T.StructField("o", T.ArrayType(T.LongType())),
-             T.StructField("s", T.LongType())]
-            + [T.StructField(f"v_{n}", self.vtypes[n]) for n in self.vnames])
         self.buckets = handle.getMapState(
             "buckets", T.StructType([T.StructField("b", T.LongType())]),
-            T.StructType([T.StructField("entries", T.ArrayType(entry))]))
+            T.StructType([T.StructField("entries", self.entries)]))
         self.index = handle.getValueState(
             "index", T.StructType([T.StructField("buckets", T.ArrayType(T.LongType()))]))
         self.timer = handle.getValueState("timer", T.StructType([T.StructField("at", T.LongType())]))
 
     # Buckets are read from the state store at most once per call and written
     # back once at its end: state calls cross to the JVM, Python lists do not.
-    # An entry is (time, tiebreak list, stored slice, *version fields).
+    # An entry is (time, tiebreak list, *version fields).
     def _begin(self) -> None:
         self._cache: dict[int, list] = {}
         self._times: dict[int, list] = {}
@@ -104,6 +100,7 @@ class AsOfJoinProcessor(StatefulProcessor):
             self.index.clear()
 
     def _evict(self, idx: list[int], watermark: int) -> list[int]:
+        """Remove what has expired; the buckets that still hold something."""
         if self.ttl is None:
             return idx
         cutoff = watermark - self.ttl  # entries with t <= cutoff expire
@@ -121,14 +118,13 @@ class AsOfJoinProcessor(StatefulProcessor):
                 keep.append(b)
         return keep
 
-    def _store(self, idx: list[int], versions: list[Row], sl: int) -> None:
+    def _store(self, idx: list[int], versions: list[Row]) -> None:
         at = self._at
         t_i, o_i, v_is = at["ix_t"], at["ix_o"], [at[f"v_{n}"] for n in self.vnames]
         by_bucket: dict[int, list] = {}
         for r in versions:
             t = r[t_i]
-            entry = (t, list(r[o_i]), sl, *[r[i] for i in v_is])
-            by_bucket.setdefault(t // self.bucket_ms, []).append(entry)
+            by_bucket.setdefault(t // self.bucket_ms, []).append((t, list(r[o_i]), *[r[i] for i in v_is]))
         for b, new in by_bucket.items():
             merged = {}
             for e in self._get(b) + new:
@@ -136,38 +132,47 @@ class AsOfJoinProcessor(StatefulProcessor):
                 if cur is None or tuple(e[1]) >= tuple(cur[1]):
                     merged[e[0]] = e
             self._put(b, [merged[t] for t in sorted(merged)])
-            pos = bisect.bisect_left(idx, b)
-            if pos == len(idx) or idx[pos] != b:
-                idx.insert(pos, b)
-
-    def _answer(self, probes: list[Row], idx: list[int], watermark: int) -> list[Row]:
-        at = self._at
-        t_i, ok_i, p_i = at["ix_t"], at["ix_usable"], at["ix_probe"]
-        names = self.vnames
-        out = []
+            self._add_bucket(idx, b)
+
+    @staticmethod
+    def _add_bucket(idx: list[int], b: int) -> None:
+        pos = bisect.bisect_left(idx, b)
+        if pos == len(idx) or idx[pos] != b:
+            idx.insert(pos, b)
+
+    def _latest(self, idx: list[int], t: int) -> tuple | None:
+        """The stored version with the greatest time that is at most ``t``."""
+        pos = bisect.bisect_right(idx, t // self.bucket_ms) - 1
+        while pos >= 0:
+            j = bisect.bisect_right(self._time_list(idx[pos]), t) - 1
+            if j >= 0:
+                return self._get(idx[pos])[j]
+            pos -= 1
+        return None
+
+    def _answer(self, probes: list[Row], versions: list[Row], idx: list[int], watermark: int) -> Iterator[Row]:
+        t_i, p_i = self._at["ix_t"], self._at["ix_probe"]
+        version, answer = Row(*self.vnames), None
+        # Versions that the watermark has passed may not have been evicted yet;
+        # of those, only the ones that came with these probes still count.
+        cutoff = None if self.ttl is None else watermark - self.ttl
+        late = sorted(r[t_i] for r in versions if r[t_i] <= cutoff) if cutoff is not None else []
         for p in probes:
-            t = p[t_i]
-            match = None
-            if p[ok_i]:
-                pos = bisect.bisect_right(idx, t // self.bucket_ms) - 1
-                while pos >= 0 and match is None:
-                    j = bisect.bisect_right(self._time_list(idx[pos]), t) - 1
-                    if j >= 0:
-                        match = self._get(idx[pos])[j]
-                    pos -= 1
-            row = dict(p[p_i])
-            row["ix_watermark"] = watermark
-            row["ix_match"] = None if match is None else \
-                Row(**{n: match[3 + i] for i, n in enumerate(names)})
-            out.append(Row(**row))
-        return out
-
-    def _rearm(self, idx: list[int]) -> None:
+            match = self._latest(idx, p[t_i])
+            if match is not None and cutoff is not None and match[0] <= cutoff:
+                j = bisect.bisect_right(late, p[t_i]) - 1
+                match = self._latest(idx, late[j]) if j >= 0 else None
+            if answer is None:
+                answer = Row(*p[p_i], "ix_watermark", "ix_match")
+            yield answer(*p[p_i].values(), watermark, None if match is None else version(*match[2:]))
+
+    def _rearm(self, idx: list[int], watermark: int) -> None:
+        """Set the key's timer to its earliest expiry, or to when the watermark next moves if that has passed."""
         if self.ttl is None:
             return
         at = None
         if idx and self._get(idx[0]):
-            at = self._get(idx[0])[0][0] + self.ttl
+            at = max(self._get(idx[0])[0][0] + self.ttl, watermark + 1)
         old = self.timer.get()[0] if self.timer.exists() else None
         if old == at:
             return
@@ -179,6 +184,16 @@ class AsOfJoinProcessor(StatefulProcessor):
             self.handle.registerTimer(at)
             self.timer.update((at,))
 
+    def handleInitialState(self, key, initialState: Row, timerValues) -> None:
+        """Store one bucket of versions that were there before the stream."""
+        self._begin()
+        idx = self._load_index()
+        self._put(initialState["b"], [tuple(e.values()) for e in initialState["entries"]])
+        self._add_bucket(idx, initialState["b"])
+        self._flush()
+        self._save_index(idx)
+        self._rearm(idx, timerValues.getCurrentWatermarkInMs())
+
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         engine_watermark = timerValues.getCurrentWatermarkInMs()
         slices: dict[int, tuple[list, list, int]] = {}
@@ -195,18 +210,18 @@ class AsOfJoinProcessor(StatefulProcessor):
                 slices[sl] = ([], [], engine_watermark if wm is None else wm)
             slices[sl][0 if r[side_i] == 0 else 1].append(r)
         self._begin()
-        idx = self._load_index()
+        # Spark fires timers after a batch's rows; what they are due to evict must go before new versions come.
+        idx = self._evict(self._load_index(), engine_watermark)
         out: list[Row] = []
         for sl in sorted(slices):
             versions, probes, watermark = slices[sl]
-            idx = self._evict(idx, watermark)
             if versions:
-                self._store(idx, versions, sl)
+                self._store(idx, versions)
             if probes:
-                out.extend(self._answer(probes, idx, watermark))
+                out.extend(self._answer(probes, versions, idx, watermark))
         self._flush()
         self._save_index(idx)
-        self._rearm(idx)
+        self._rearm(idx, engine_watermark)
         # All state work is done before returning: the state handle is bound
         # to the current key only while this call runs.
         return iter(out)
@@ -214,11 +229,12 @@ class AsOfJoinProcessor(StatefulProcessor):
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         if self.timer.exists():
             self.timer.clear()
+        watermark = timerValues.getCurrentWatermarkInMs()
         self._begin()
-        idx = self._evict(self._load_index(), timerValues.getCurrentWatermarkInMs())
+        idx = self._evict(self._load_index(), watermark)
         self._flush()
         self._save_index(idx)
-        self._rearm(idx)
+        self._rearm(idx, watermark)
         return iter([])
 
     def close(self) -> None:
@@ -232,8 +248,8 @@ def stream_asof_join(probes: DataFrame, versions: DataFrame, *, probe_key: str,
                      ttl_ms: int | None = None, probe_delay_ms: int = 0,
                      version_delay_ms: int = 0, salts: int = 1,
                      bucket_ms: int = DEFAULT_STATE_BUCKET_MS, match: str = "match",
-                     slice_col: str | None = None,
-                     slice_watermark_col: str | None = None) -> DataFrame:
+                     slice_col: str | None = None, slice_watermark_col: str | None = None,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Eager as-of join of a probe stream against a version stream.
 
     Returns ``probe_columns`` plus ``watermark_ms`` (the watermark the
@@ -244,18 +260,25 @@ def stream_asof_join(probes: DataFrame, versions: DataFrame, *, probe_key: str,
     copy of the key's versions, to spread a hot key; it must stay fixed for
     the life of a checkpoint.  ``tiebreak`` columns must be integral.
 
-    Replayed history may pack several arrival slices into one micro-batch:
+    Probes with a null key or time match nothing.  They bypass the state, so
+    however many there are, no group has to hold them; their ``watermark_ms``
+    is null unless ``slice_watermark_col`` gives it.
+
+    A batch may hold several slices of history, for example hours of arrival:
     with ``slice_col`` (and ``slice_watermark_col``, the watermark each slice
     would have run with as a batch of its own) the slices are applied in
     order, each with its own watermark, so the answers equal those of one
     micro-batch per slice.  Without them each micro-batch is one slice and
     runs with Spark's watermark.
+
+    ``stored`` is a table of versions, one per key and time, that are in the
+    state before the first batch.  Spark reads it when a new checkpoint starts
+    and never again.
     """
     if ttl_ms is not None and ttl_ms < 0:
         raise ValueError("ttl_ms must be non-negative")
     if salts < 1:
         raise ValueError("salts must be at least 1")
-    tiebreak = list(tiebreak)
     vcols = list(version_columns) if version_columns is not None else list(versions.columns)
     if version_time not in vcols:
         vcols = [version_time] + vcols
@@ -269,37 +292,39 @@ def stream_asof_join(probes: DataFrame, versions: DataFrame, *, probe_key: str,
         return df.withColumn("ix_et", et).withWatermark("ix_et", f"{int(delay)} milliseconds") \
             .drop("ix_et")
 
-    def slice_cols() -> list:
-        sc = F.col(slice_col) if slice_col else F.lit(0).cast("long")
-        wc = F.col(slice_watermark_col) if slice_watermark_col else F.lit(None).cast("long")
-        return [sc.alias("ix_slice"), wc.alias("ix_slice_wm")]
-
+    sl = F.col(slice_col) if slice_col else F.lit(0).cast("long")
+    sl_wm = F.col(slice_watermark_col) if slice_watermark_col else F.lit(None).cast("long")
+    slice_cols = [sl.alias("ix_slice"), sl_wm.alias("ix_slice_wm")]
+    order = F.array(*[F.col(c).cast("long") for c in tiebreak]).cast("array<bigint>")
+    salt_v = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    usable_version = F.col(version_key).isNotNull() & F.col(version_time).isNotNull()
+    processor = AsOfJoinProcessor([versions.schema[c] for c in vcols], ttl_ms, bucket_ms)
 
     p = watermarked(probes, probe_time, probe_delay_ms)
     v = watermarked(versions, version_time, version_delay_ms)
     usable = F.col(probe_key).isNotNull() & F.col(probe_time).isNotNull()
-    salt_p = (F.pmod(F.xxhash64(*[F.col(c) for c in pcols]), F.lit(salts)).cast("int")
-              if salts > 1 else F.lit(0))
-    salt_v = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))) if salts > 1 else F.lit(0)
     ptype = T.StructType([probes.schema[c] for c in pcols])
-    order = F.array(*[F.col(c).cast("long") for c in tiebreak]) if tiebreak \
-        else F.array().cast("array<bigint>")
-    prow = p.select(F.col(probe_key).alias("ix_key"), salt_p.alias("ix_salt"), F.lit(1).alias("ix_side"),
-                    *slice_cols(), F.col(probe_time).alias("ix_t"), usable.alias("ix_usable"),
-                    F.array().cast("array<bigint>").alias("ix_o"),
-                    *[F.lit(None).cast(vtypes[c]).alias(f"v_{c}") for c in vcols],
-                    F.struct(*[F.col(f"`{c}`") for c in pcols]).alias("ix_probe"))
-    vrow = (v.where(F.col(version_key).isNotNull() & F.col(version_time).isNotNull())
-            .select(F.col(version_key).alias("ix_key"), salt_v.alias("ix_salt"), F.lit(0).alias("ix_side"),
-                    *slice_cols(), F.col(version_time).alias("ix_t"), F.lit(True).alias("ix_usable"),
-                    order.alias("ix_o"), *[F.col(c).alias(f"v_{c}") for c in vcols],
-                    F.lit(None).cast(ptype).alias("ix_probe")))
-    rows = vrow.unionByName(prow)
+    prow = p.where(usable).select(
+        F.col(probe_key).alias("ix_key"),
+        F.pmod(F.xxhash64(*[F.col(c) for c in pcols]), F.lit(salts)).cast("int").alias("ix_salt"), F.lit(1).alias("ix_side"),
+        *slice_cols, F.col(probe_time).alias("ix_t"), F.array().cast("array<bigint>").alias("ix_o"),
+        *[F.lit(None).cast(vtypes[c]).alias(f"v_{c}") for c in vcols],
+        F.struct(*[F.col(f"`{c}`") for c in pcols]).alias("ix_probe"))
+    vrow = v.where(usable_version).select(
+        F.col(version_key).alias("ix_key"), salt_v.alias("ix_salt"), F.lit(0).alias("ix_side"),
+        *slice_cols, F.col(version_time).alias("ix_t"), order.alias("ix_o"),
+        *[F.col(c).alias(f"v_{c}") for c in vcols], F.lit(None).cast(ptype).alias("ix_probe"))
+    if stored is not None:
+        entry = F.struct(F.col(version_time).alias("t"), order.alias("o"), *[F.col(c).alias(f"v_{c}") for c in vcols])
+        stored = (stored.where(usable_version)
+                  .groupBy(F.col(version_key).alias("ix_key"), F.floor(F.col(version_time) / bucket_ms).alias("b"))
+                  .agg(F.sort_array(F.collect_list(entry)).cast(processor.entries).alias("entries"))
+                  .select("ix_key", salt_v.alias("ix_salt"), "b", "entries").groupBy("ix_key", "ix_salt"))
+    match_type = T.StructType([versions.schema[c] for c in vcols])
     out_type = T.StructType(
-        list(ptype.fields) + [T.StructField("ix_watermark", T.LongType()),
-                              T.StructField("ix_match", T.StructType([versions.schema[c] for c in vcols]))])
-    processor = AsOfJoinProcessor([versions.schema[c] for c in vcols], len(tiebreak), ttl_ms, bucket_ms)
-    joined = rows.groupBy("ix_key", "ix_salt").transformWithState(
-        processor, out_type, "Append", "EventTime")
-    return joined.select(*[F.col(f"`{c}`") for c in pcols],
-                         F.col("ix_watermark").alias("watermark_ms"), F.col("ix_match").alias(match))
+        list(ptype.fields) + [T.StructField("ix_watermark", T.LongType()), T.StructField("ix_match", match_type)])
+    joined = vrow.unionByName(prow).groupBy("ix_key", "ix_salt").transformWithState(
+        processor, out_type, "Append", "EventTime", initialState=stored)
+    others = p.where(~usable).select(*[F.col(f"`{c}`") for c in pcols], sl_wm.alias("ix_watermark"),
+                                     F.lit(None).cast(match_type).alias("ix_match"))
+    return joined.union(others).withColumnsRenamed({"ix_watermark": "watermark_ms", "ix_match": match})

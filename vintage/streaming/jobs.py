@@ -1,184 +1,113 @@
-"""Streaming conversion jobs over replayed delivery logs.
-
-Both logs are replayed as streams ordered by UTC hour of arrival (see
-:mod:`vintage.sources.replay`).  The conversion runs as the eager stateful
-as-of join with 1 s (rates) and 3 s (transactions) watermark delays and a
-seven-day rate lifetime, writing to an append-only Parquet sink whose
-checkpoint holds the join state and the source positions.
-
-Each arrival hour behaves as one micro-batch: its watermark is the lower of
-(greatest rate time of earlier hours - 1 s) and (greatest transaction time
-of earlier hours - 3 s), with 0 for an input that has no earlier rows.  To
-replay history quickly, several hours may share a physical micro-batch;
-the join still applies them hour by hour with those watermarks.
+"""Streaming conversion jobs over delivery logs that arrive as files.
+
+The conversion runs as the eager stateful as-of join with 1 s (rates) and 3 s
+(transactions) watermark delays and a seven-day rate lifetime, writing to an
+append-only Parquet sink whose checkpoint holds the join state and the source
+positions.  Each run handles the files added since the last one and stops, so
+the same job serves a daily schedule and a catch-up on history.
+
+Here the stored logs are handed over in the order of arrival, at most a week or
+two million rows at a time (see :mod:`vintage.sources.arrivals`).  Each hour of arrival still behaves as one
+micro-batch: its watermark is the lower of (greatest rate time of earlier hours
+- 1 s) and (greatest transaction time of earlier hours - 3 s), with 0 for an
+input that has no earlier rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage import schemas
 from vintage.functions.conversion import converted_amount
+from vintage.operators.versions import upsert_versions
+from vintage.plans.conversion import convert
 from vintage.schemas import (HOUR_MS, RATE_WATERMARK_DELAY_MS, SEVEN_DAYS_MS,
                              TRANSACTION_WATERMARK_DELAY_MS)
 from vintage.session import fresh_dir, session_setting, stream_start_settings
 from vintage.sources import tables
-from vintage.sources.replay import SLICE_COLUMN, replay_stream, slice_summary, stage_log
+from vintage.sources.arrivals import HOUR_COLUMN, WATERMARK_COLUMN, ArrivalFeed, Log
 from vintage.streaming.asof_stream import stream_asof_join
 
-# Arrival hours replayed per physical micro-batch when catching up on history.
-DEFAULT_HOURS_PER_BATCH = 168
-# State groups per currency; fixed for the life of a checkpoint.
-DEFAULT_SALTS = 1
+# State groups per currency; fixed for the life of a checkpoint.  A currency
+# with a third of all transactions then has a twelfth in each group.
+DEFAULT_SALTS = 4
 # Rate versions are kept in state buckets of this many ms of rate time: one
 # state read and write per bucket touched per batch, and a bucket is loaded
 # whole, so it should hold at most a few hundred thousand versions.
 STATE_BUCKET_MS = HOUR_MS
 
 
-@dataclass
-class ReplayedLogs:
-    """Both logs staged by arrival hour, the common hour range and hourly watermarks."""
-    rates: str
-    transactions: str
-    watermarks: str
-    first: int
-    last: int
-
+def arriving_logs(rates: DataFrame, transactions: DataFrame, folder: str) -> ArrivalFeed:
+    """A feed of both delivery logs to folders below ``folder``: rates first, then transactions."""
+    return ArrivalFeed(Log(rates, f"{folder}/rates", RATE_WATERMARK_DELAY_MS),
+                       Log(transactions, f"{folder}/transactions", TRANSACTION_WATERMARK_DELAY_MS))
 
-def slice_watermarks(summaries: list[tuple[list[tuple[int, int | None]], int]],
-                     first: int, last: int) -> list[tuple[int, int]]:
-    """Watermark of every slice: the lower of each log's (max earlier time - delay).
 
-    ``summaries`` pairs each log's per-slice maximum event times with its
-    watermark delay.  A log without earlier timed rows contributes 0.
-    """
-    out = []
-    state = [None] * len(summaries)
-    maxima = [dict(s) for s, _ in summaries]
-    for sl in range(first, last + 1):
-        terms = [0 if state[i] is None else state[i] - delay
-                 for i, (_, delay) in enumerate(summaries)]
-        out.append((sl, min(terms)))
-        for i, m in enumerate(maxima):
-            v = m.get(sl)
-            if v is not None and (state[i] is None or v > state[i]):
-                state[i] = v
-    return out
-
-
-def stage_logs(spark: SparkSession, data_dir: str, work: str,
-               slice_ms: int = HOUR_MS) -> ReplayedLogs:
-    """Stage both delivery logs by arrival slice under ``work``, with slice watermarks."""
-    logs = [(tables.rates(spark, data_dir), f"{work}/rates", RATE_WATERMARK_DELAY_MS),
-            (tables.transactions(spark, data_dir), f"{work}/transactions",
-             TRANSACTION_WATERMARK_DELAY_MS)]
-    summaries = []
-    for df, path, delay in logs:
-        summaries.append((slice_summary(df, "arrival", slice_ms, "timestamp"), delay))
-        stage_log(df, "arrival", slice_ms, path)
-    seen = [s for summary, _ in summaries for s, _ in summary]
-    if not seen:
-        raise ValueError("both logs are empty")
-    first, last = min(seen), max(seen)
-    marks = spark.createDataFrame(slice_watermarks(summaries, first, last),
-                                  f"{SLICE_COLUMN} bigint, slice_watermark bigint")
-    marks.coalesce(1).write.mode("errorifexists").parquet(f"{work}/watermarks")
-    return ReplayedLogs(f"{work}/rates", f"{work}/transactions", f"{work}/watermarks", first, last)
-
-
-def _with_watermarks(spark: SparkSession, stream: DataFrame, logs: ReplayedLogs) -> DataFrame:
-    wm = F.broadcast(spark.read.parquet(logs.watermarks))
-    return stream.join(wm, SLICE_COLUMN, "left")
-
-
-def rate_stream(spark: SparkSession, logs: ReplayedLogs, last: int | None = None,
-                hours_per_batch: int = DEFAULT_HOURS_PER_BATCH) -> DataFrame:
-    s = replay_stream(spark, logs.rates, schemas.RATES, logs.first,
-                      logs.last if last is None else last, hours_per_batch)
-    return _with_watermarks(spark, s, logs)
-
-
-def transaction_stream(spark: SparkSession, logs: ReplayedLogs, last: int | None = None,
-                       hours_per_batch: int = DEFAULT_HOURS_PER_BATCH) -> DataFrame:
-    s = replay_stream(spark, logs.transactions, schemas.TRANSACTIONS, logs.first,
-                      logs.last if last is None else last, hours_per_batch)
-    return _with_watermarks(spark, s, logs)
-
-
-def conversion_matches(rates: DataFrame, transactions: DataFrame,
-                       salts: int = DEFAULT_SALTS) -> DataFrame:
+def conversion_matches(rates: DataFrame, transactions: DataFrame, salts: int = DEFAULT_SALTS,
+                       stored_rates: DataFrame | None = None) -> DataFrame:
     """The eager stream join of transactions to the stored rates, with the match exposed.
 
     ``salts`` spreads each currency's transactions over that many state
     groups (each with a copy of the currency's rates), so the busiest
-    currency is answered by several tasks.
+    currency is answered by several tasks.  ``stored_rates``, one row per
+    currency and time, are known from the start.
     """
     return stream_asof_join(
         transactions, rates, probe_key="currency", version_key="id",
         probe_time="timestamp", version_time="timestamp", tiebreak=["arrival", "seq"],
         version_columns=["timestamp", "rate", "seq"],
-        probe_columns=["id", "timestamp", "currency", "amount", SLICE_COLUMN],
+        probe_columns=["id", "timestamp", "currency", "amount", HOUR_COLUMN],
         ttl_ms=SEVEN_DAYS_MS, probe_delay_ms=TRANSACTION_WATERMARK_DELAY_MS,
-        version_delay_ms=RATE_WATERMARK_DELAY_MS, slice_col=SLICE_COLUMN,
-        slice_watermark_col="slice_watermark", salts=salts, bucket_ms=STATE_BUCKET_MS)
+        version_delay_ms=RATE_WATERMARK_DELAY_MS, slice_col=HOUR_COLUMN,
+        slice_watermark_col=WATERMARK_COLUMN, salts=salts, bucket_ms=STATE_BUCKET_MS, stored=stored_rates)
+
+
+def run_on_new_files(spark: SparkSession, stream: DataFrame, checkpoint: str, output: str | None = None,
+                     each: Callable[[DataFrame, int], None] | None = None, mode: str = "append") -> None:
+    """Run a stream over the files added since its last run with this checkpoint, then stop it.
+
+    Results go to Parquet files in ``output``, or batch by batch to ``each``.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = writer.format("parquet").option("path", output) if output else writer.foreachBatch(each)
+    # A batch without rows would only move the watermark on past the last hour.
+    with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"), stream_start_settings(spark):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 @dataclass
 class StreamRun:
-    """Folders of one finished run of the conversion stream."""
+    """Folders of one run of the conversion stream over a whole history."""
     matches: str
     checkpoint: str
-    logs: ReplayedLogs
 
 
-_FINISHED: dict[tuple, StreamRun] = {}
+def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None = None, stop_after: int | None = None,
+                          after_each: Callable[[StreamRun], None] | None = None, **limits: int) -> StreamRun:
+    """Run the conversion stream over both stored logs, one span of arrival after another.
 
-
-def _stored_files(spark: SparkSession, data_dir: str) -> tuple:
-    """Path, time and length of each file of both logs; differs once a table has changed."""
-    paths = [tables.table_path(data_dir, name) for name in ("fx_rates", "fx_transactions")]
-    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
-    return tuple(sorted(tuple(f) for f in files.collect()))
-
-
-def run_conversion_stream(spark: SparkSession, data_dir: str, work: str | None = None,
-                          stop_after_slice: int | None = None,
-                          hours_per_batch: int = DEFAULT_HOURS_PER_BATCH,
-                          reuse: bool = True) -> StreamRun:
-    """Run the replayed conversion stream to the end of both logs.
-
-    With ``stop_after_slice`` the query is stopped once that arrival hour is
-    committed and started again from the same checkpoint, which restores the
-    stored rates, the watermark and the source positions.  A finished run
-    over the same files is reused within the session unless ``reuse`` is off.
+    ``limits`` are those of :func:`~vintage.sources.arrivals.arrival_spans`.
+    The query stops after every span and starts again from its checkpoint,
+    which restores the stored rates, the watermark and the source positions.
+    ``stop_after`` is the start of an hour after which it stops too;
+    ``after_each`` is called after every span.
     """
-    memo = (spark.sparkContext.applicationId, _stored_files(spark, data_dir), stop_after_slice)
-    if reuse and work is None and memo in _FINISHED:
-        return _FINISHED[memo]
     work = work or fresh_dir(spark, "conversion-stream")
-    logs = stage_logs(spark, data_dir, f"{work}/staged")
-    output, checkpoint = f"{work}/matches", f"{work}/checkpoint"
-    legs = [stop_after_slice, None] if stop_after_slice is not None else [None]
-    for last in legs:
-        matches = conversion_matches(rate_stream(spark, logs, last, hours_per_batch),
-                                     transaction_stream(spark, logs, last, hours_per_batch))
-        # Every replayed batch carries data; batches without data would only
-        # move Spark's own watermark, which the replay does not use.
-        with session_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"), \
-                stream_start_settings(spark):
-            q = (matches.writeStream.format("parquet").outputMode("append")
-                 .option("path", output).option("checkpointLocation", checkpoint)
-                 .trigger(processingTime="0 seconds").start())
-        try:
-            q.processAllAvailable()
-        finally:
-            q.stop()
-    run = StreamRun(output, checkpoint, logs)
-    _FINISHED[memo] = run
+    feed = arriving_logs(tables.rates(spark, data_dir), tables.transactions(spark, data_dir), f"{work}/arrived")
+    run = StreamRun(f"{work}/matches", f"{work}/checkpoint")
+    for start, end in feed.periods(cuts=() if stop_after is None else (stop_after + HOUR_MS,), **limits):
+        if feed.add(start, end):
+            rates, transactions = (log.stream() for log in feed.logs)
+            run_on_new_files(spark, conversion_matches(rates, transactions), run.checkpoint, run.matches)
+            if after_each:
+                after_each(run)
     return run
 
 
@@ -189,7 +118,7 @@ def read_matches(spark: SparkSession, run: StreamRun) -> DataFrame:
 def stream_asof_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the rate it was matched to by the eager stream join."""
     m = read_matches(spark, run_conversion_stream(spark, data_dir))
-    return m.select("id", "timestamp", (F.col(SLICE_COLUMN) * HOUR_MS).alias("batch_hour"),
+    return m.select("id", "timestamp", F.col(HOUR_COLUMN).alias("batch_hour"),
                     F.col("match.timestamp").alias("rate_timestamp"),
                     F.col("match.seq").alias("rate_seq"), F.col("match.rate").alias("rate"))
 
@@ -204,87 +133,105 @@ def currency_conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions behind their batch's watermark, and the answer they still got."""
+    """Transactions behind their hour's watermark, and the answer they still got."""
     m = read_matches(spark, run_conversion_stream(spark, data_dir))
     return (m.where(F.col("timestamp").isNotNull() & (F.col("timestamp") < F.col("watermark_ms")))
             .select("id", "timestamp", "watermark_ms",
                     converted_amount(F.col("amount"), F.col("match")).alias("amount")))
 
 
-# 2025-03-11T00:00Z as an arrival hour: where the restart check stops the stream.
-RESTART_AFTER_HOUR = 1_741_651_200_000 // HOUR_MS
+# 2025-03-11T00:00Z: the hour of arrival after which the restart check stops the stream.
+RESTART_AFTER = 1_741_651_200_000
 
 
-def currency_conversion_restart(spark: SparkSession, data_dir: str,
-                                stop_after_hour: int = RESTART_AFTER_HOUR) -> DataFrame:
+def currency_conversion_restart(spark: SparkSession, data_dir: str, stop_after: int = RESTART_AFTER) -> DataFrame:
     """The conversion stream stopped after one arrival hour and resumed from its checkpoint.
 
-    The output of both runs together must equal an uninterrupted run: no
+    The output of all runs together must equal an uninterrupted run: no
     transaction lost or emitted twice and no stored rate forgotten.
     """
-    run = run_conversion_stream(spark, data_dir, stop_after_slice=stop_after_hour)
-    return _converted(read_matches(spark, run))
+    return _converted(read_matches(spark, run_conversion_stream(spark, data_dir, stop_after=stop_after)))
 
 
-def stored_versions(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The rate versions held in the join state after the last replayed hour.
-
-    Read from the checkpoint with Spark's state reader.  Versions of keys
-    that got no input in the last hour are dropped here when that hour's
-    watermark expired them, exactly as the hour's own eviction step would.
-    """
-    state = (spark.read.format("statestore").option("path", run.checkpoint)
+def stored_versions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The rate versions held in the join state, read from the checkpoint with Spark's state reader."""
+    state = (spark.read.format("statestore").option("path", checkpoint)
              .option("stateVarName", "buckets").load())
-    last = spark.read.parquet(run.logs.watermarks) \
-        .where(F.col(SLICE_COLUMN) == run.logs.last).first()
-    watermark = 0 if last is None else int(last["slice_watermark"])
-    entries = state.select(F.col("key.ix_key").alias("id"),
-                           F.explode("user_map_value.entries").alias("e"))
-    return (entries.where((F.col("e.s") == run.logs.last)
-                          | (F.col("e.t") + SEVEN_DAYS_MS > F.lit(watermark)))
-            .select("id", F.col("e.t").alias("timestamp"), F.col("e.v_rate").alias("rate"),
-                    F.col("e.v_seq").alias("seq"))
-            .dropDuplicates(["id", "timestamp"]))
+    entries = state.select(F.col("key.ix_key").alias("id"), F.explode("user_map_value.entries").alias("e"))
+    return (entries.select("id", F.col("e.t").alias("timestamp"), F.col("e.v_rate").alias("rate"), F.col("e.v_seq").alias("seq"))
+            .dropDuplicates(["id", "timestamp"]))      # each state group of a currency has a copy
 
 
 def stream_ttl_eviction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate versions still held by the stream join after the whole replay."""
-    return stored_versions(spark, run_conversion_stream(spark, data_dir))
+    """Rate versions that event-time timers have left in the state of the stream join after the whole history."""
+    return stored_versions(spark, run_conversion_stream(spark, data_dir).checkpoint)
+
+
+def hourly_totals(matches: DataFrame) -> DataFrame:
+    """Per currency and hour of event time: transactions, how many found a rate, and their total."""
+    matched = F.col("match").isNotNull()
+    base = converted_amount(F.col("amount"), F.col("match"))
+    return (matches.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("currency", (F.col("timestamp") - F.pmod("timestamp", F.lit(HOUR_MS)))
+                     .alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.count(F.when(matched, 1)).alias("converted"),
+                 F.sum(F.when(matched, base)).alias("amount_sum")))
 
 
 def streaming_hourly_converted_totals(spark: SparkSession, data_dir: str,
                                       work: str | None = None) -> DataFrame:
-    """Hourly totals per currency of the stream's conversions, kept by a streaming aggregation.
+    """Hourly totals per currency of the stream's conversions, up to date after every batch.
 
-    A second streaming query reads the conversion stream's output files as
-    they are committed and maintains the totals in checkpointed aggregation
-    state; each micro-batch rewrites the complete, small result table.
+    A second streaming query reads what each batch of the conversion stream
+    wrote, keeps the totals in checkpointed aggregation state, and publishes
+    the complete, small result table under the number of its batch.
     """
-    run = run_conversion_stream(spark, data_dir)
     work = work or fresh_dir(spark, "hourly-totals")
-    schema = spark.read.parquet(run.matches).schema
-    matches = spark.readStream.schema(schema).parquet(run.matches)
-    matched = F.col("match").isNotNull()
-    base = converted_amount(F.col("amount"), F.col("match"))
-    totals = (matches.where(F.col("currency").isNotNull() & F.col("timestamp").isNotNull())
-              .groupBy("currency", (F.col("timestamp") - F.pmod("timestamp", F.lit(HOUR_MS)))
-                       .alias("hour_start"))
-              .agg(F.count(F.lit(1)).alias("transactions"),
-                   F.count(F.when(matched, 1)).alias("converted"),
-                   F.sum(F.when(matched, base)).alias("amount_sum")))
-    output = f"{work}/totals"
+    published: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{work}/totals/{batch_id}")
+        published.append(f"{work}/totals/{batch_id}")
+
+    def update(run: StreamRun) -> None:
+        matches = spark.readStream.schema(read_matches(spark, run).schema).parquet(run.matches)
+        run_on_new_files(spark, hourly_totals(matches), f"{work}/totals-checkpoint", each=publish, mode="complete")
+
+    run_conversion_stream(spark, data_dir, work, after_each=update)
+    return spark.read.parquet(published[-1])
 
-    with stream_start_settings(spark):
-        q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{work}/checkpoint").start())
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    return spark.read.parquet(output)
+
+# 2025-03-15T00:00Z: arrivals from then on are converted by the stream.
+GO_LIVE = 1_741_996_800_000
+
+
+def conversion_go_live(spark: SparkSession, data_dir: str, go_live: int = GO_LIVE, table: str | None = None) -> DataFrame:
+    """Convert the backlog in one batch run, then go on with the stream, into one table.
+
+    Transactions that arrived before ``go_live`` are converted with the rates
+    that had arrived by then.  The stream starts with those rates in its state
+    and reads only later arrivals.  Each batch of the stream has a folder of its
+    own in the table, so one that is run again replaces its rows, and every
+    transaction is converted exactly once.
+    """
+    table = table or fresh_dir(spark, "converted-live")
+    past, later = F.col("arrival") < go_live, F.col("arrival") >= go_live
+    rates, transactions = tables.rates(spark, data_dir), tables.transactions(spark, data_dir)
+    convert(transactions.where(past), rates.where(past)).write.parquet(f"{table}/phase=history/batch=0")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _converted(batch).write.mode("overwrite").parquet(f"{table}/phase=live/batch={batch_id}")
+
+    feed = arriving_logs(rates.where(later), transactions.where(later), f"{table}-arrived")
+    for log, whole in zip(feed.logs, (rates, transactions)):
+        log.latest = whole.where(past).agg(F.max("timestamp")).first()[0]
+    known = upsert_versions(rates.where(past))
+    for start, end in feed.periods():
+        if feed.add(start, end):
+            live = conversion_matches(*(log.stream() for log in feed.logs), stored_rates=known)
+            run_on_new_files(spark, live, f"{table}-checkpoint", each=append)
+    return spark.read.parquet(table).select("id", "timestamp", "phase", "amount")
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,8 +242,6 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     its multiplicity before the comparison, and the differences are expanded
     back to one row per copy.
     """
-    from vintage.plans.conversion import convert
-
     m = read_matches(spark, run_conversion_stream(spark, data_dir))
     streamed = (m.select("id", "timestamp", "currency",
                          converted_amount(F.col("amount"), F.col("match")).alias("stream_amount"))

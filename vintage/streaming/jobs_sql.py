@@ -38,6 +38,21 @@ SELECT id, "timestamp", CASE WHEN mt IS NOT NULL THEN mt.rate * amount ELSE amou
 FROM m
 """
 
+# History (arrivals before 2025-03-15T00:00Z) at the rates known by then, the rest as the stream converts it.
+CONVERTED_BEFORE_AND_AFTER_GO_LIVE = _HOURLY_MATCH + """,
+past AS (
+  SELECT t.*, (SELECT struct_pack(ts := r."timestamp", rate := r.rate) FROM r
+               WHERE r.id = t.currency AND r."timestamp" <= t."timestamp" AND r.arrival < 1741996800000
+               ORDER BY r."timestamp" DESC, r.arrival DESC, r.seq DESC LIMIT 1) AS mt
+  FROM t WHERE arrival < 1741996800000
+)
+SELECT id, "timestamp", 'history' AS phase,
+       CASE WHEN "timestamp" - mt.ts < 604800000 THEN mt.rate * amount ELSE amount END AS amount FROM past
+UNION ALL
+SELECT id, "timestamp", 'live', CASE WHEN mt IS NOT NULL THEN mt.rate * amount ELSE amount END
+FROM m WHERE arrival >= 1741996800000
+"""
+
 STREAM_MATCHES = _HOURLY_MATCH + """
 SELECT id, "timestamp", h * 3600000 AS batch_hour, mt.ts AS rate_timestamp, mt.seq AS rate_seq,
        mt.rate AS rate

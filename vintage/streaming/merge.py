@@ -1,86 +1,58 @@
 """Idempotent merges of rate versions into a stored table, by rounds or micro-batches.
 
-The stored table holds one row per ``(currency, timestamp)``, in partitions by
-event day.  A round (an arrival day, or a micro-batch) reads only the days that
-its rows fall in, lets the latest arrival (greater arrival, then greater offset)
-win as a whole row, and replaces those partitions.  The order of rounds does not
-matter and repeating one changes nothing, so after a failure it is enough to run
-the rounds again, from the first that touched the days being replaced.
+The stored table holds one row per ``(currency, timestamp)``, the latest arrival
+(greater arrival, then greater offset) as a whole row.  A round (an arrival day,
+or a micro-batch) reads and replaces only the days that its rows change.  The
+order of rounds does not matter, repeating one writes nothing, and one that
+fails leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vintage import schemas
 from vintage.operators.versions import upsert_versions
-from vintage.schemas import DAY_MS
+from vintage.schemas import DAY_MS, RATE_WATERMARK_DELAY_MS
 from vintage.session import fresh_dir
 from vintage.sources import tables
-from vintage.sources.replay import register, replay_stream, slice_summary, stage_log
+from vintage.sources.arrivals import ArrivalFeed, Log
+from vintage.sources.stored import StoredTable
+from vintage.streaming.jobs import run_on_new_files
 
-EVENT_DAY = "event_day"
-_COLUMNS = [f.name for f in schemas.RATES.fields]
 
+def rate_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, folder, schemas.RATES)
 
-def merge_round(rows: DataFrame, table: str) -> None:
-    """Merge one round of rate rows into ``table``, which is created if it is not there."""
-    spark = rows.sparkSession
-    day = F.floor(F.col("timestamp") / F.lit(DAY_MS)).cast("long")
-    new = upsert_versions(rows.select(*_COLUMNS)).withColumn(EVENT_DAY, day).checkpoint()
-    new.limit(0).write.mode("append").partitionBy(EVENT_DAY).parquet(table)
-    stored = spark.read.schema(new.schema).parquet(table)
-    touched = stored.join(new.select(EVENT_DAY).distinct(), EVENT_DAY, "left_semi")
-    merged = upsert_versions(touched.unionByName(new).drop(EVENT_DAY)).withColumn(EVENT_DAY, day)
-    # Few files for a quiet day, and several tasks for a busy one.
-    (merged.hint("rebalance", F.col(EVENT_DAY)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DAY).parquet(table))
 
+def merge_round(rows: DataFrame, table: StoredTable) -> bool:
+    """Merge one round of rate rows into ``table``; returns whether it changed anything."""
+    return table.upsert(upsert_versions(rows.select(*table.schema.names)), ["id", "timestamp"], ["arrival", "seq"])
 
-def read_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The stored table: one row per ``(id, timestamp)`` of its latest arrival."""
-    return spark.read.parquet(table).select(*_COLUMNS)
 
-
-def rate_versions_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def rate_versions_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Merge each UTC day of rate arrivals into the stored versions table, in day order."""
-    table = table or fresh_dir(spark, "rate-versions")
+    table = rate_table(spark, folder or fresh_dir(spark, "rate-versions"))
     rates = tables.rates(spark, data_dir)
-    day = F.floor(F.col("arrival") / F.lit(DAY_MS)).cast("long")
-    days = [r["d"] for r in rates.select(day.alias("d")).distinct().orderBy("d").collect()]
+    days = sorted(r[0] for r in rates.selectExpr(f"arrival div {DAY_MS}").distinct().collect())
     for d in days:
         # A range on the raw column reaches the Parquet scan; logs written in
         # arrival order then skip every row group outside the day.
-        window = (F.col("arrival") >= d * DAY_MS) & (F.col("arrival") < (d + 1) * DAY_MS)
-        merge_round(rates.where(window), table)
-    return read_versions(spark, table)
+        merge_round(rates.where(rates["arrival"].between(d * DAY_MS, (d + 1) * DAY_MS - 1)), table)
+    return table.read()
 
 
-def rate_versions_stream_merge(spark: SparkSession, data_dir: str, work: str | None = None,
-                               hours_per_batch: int = 168) -> DataFrame:
-    """Merge every micro-batch of the replayed rate stream into the stored versions table.
+def rate_versions_stream_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Merge every micro-batch of the arriving rates into the stored versions table.
 
-    The sink is ``foreachBatch``; a batch replayed after a failure merges the
-    same rows again and changes nothing.
+    The sink is ``foreachBatch``; a batch that comes again after a failure
+    merges the same rows and changes nothing.
     """
     work = work or fresh_dir(spark, "rate-versions-stream")
-    rates = tables.rates(spark, data_dir)
-    summary = slice_summary(rates, "arrival", 3_600_000, "timestamp")
-    stage_log(rates, "arrival", 3_600_000, f"{work}/staged")
-    register(spark)
-    table = f"{work}/versions"
-    if summary:
-        stream = replay_stream(spark, f"{work}/staged", schemas.RATES, summary[0][0],
-                               summary[-1][0], hours_per_batch, with_slice=False)
-
-        def merge(batch: DataFrame, batch_id: int) -> None:
-            merge_round(batch, table)
-
-        q = (stream.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", f"{work}/checkpoint").start())
-        try:
-            q.processAllAvailable()
-        finally:
-            q.stop()
-    return read_versions(spark, table)
+    table = rate_table(spark, f"{work}/versions")
+    log = Log(tables.rates(spark, data_dir), f"{work}/arrived", RATE_WATERMARK_DELAY_MS)
+    feed = ArrivalFeed(log)
+    for start, end in feed.periods():
+        feed.add(start, end)
+        run_on_new_files(spark, log.stream(), f"{work}/checkpoint", each=lambda batch, _: merge_round(batch, table))
+    return table.read()
