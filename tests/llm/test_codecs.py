@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vintage.llm import pieces, token_files, token_trees
+from vintage.llm.texts import WordMemo
 
 ALPHABET = "abc É é\n\t 12<>中😀▁_.,'st́İΣ#"
 
@@ -103,3 +104,16 @@ def test_counts_of_odd_documents(odd_docs, odd_texts):
         text = odd_texts[r["doc_id"]] or ""
         want = text[:2] + text[4:] if r["doc_id"] % 2 == 0 else text
         assert (r["text"], r["n_tokens"]) == (want, len(plain.encode_ordinary(want)))
+
+
+def test_word_memo_is_bounded_by_characters():
+    """Ten thousand different texts without spaces leave nothing behind, and long words little."""
+    memo = WordMemo(lambda words: [w.encode() for w in words], capacity=100)
+    for i in range(10_000):
+        text = chr(0x4E00 + i) * 2000
+        assert memo.of([text]) == [text.encode()]
+    assert not memo.young and not memo.old
+    for i in range(2000):
+        memo.of([f"{i:060}", "often"])
+        assert sum(map(len, memo.young)) == memo.held <= 1700 and sum(map(len, memo.old)) <= 1700
+    assert memo.of(["often"]) == [b"often"]

@@ -58,6 +58,31 @@ def test_similar_documents_equal_brute_force(spark, odd_texts, monkeypatch, cell
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_documents_that_share_passages_stay_apart(spark, monkeypatch):
+    """Texts with 40 % in common share keys, but only near copies come into one group."""
+    rng = random.Random(9)
+    furniture = prose(rng, 40)
+    texts = [f"{furniture} {prose(rng, 60)}" for _ in range(400)]
+    texts += [t + " more" for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = []
+    count = similar_sets._link_groups
+    monkeypatch.setattr(similar_sets, "_link_groups", lambda members, *more: groups.append(
+        members.groupBy("group").count().collect()) or count(members, *more))
+    monkeypatch.setattr(similar_sets, "BUCKET_DOCS", 7)      # common keys are compared in parts
+    got = {r["doc_id"]: r["component_id"] for r in similar_sets.similar_documents(docs, n=4, percent=85).collect()}
+    assert got == {i: i - 400 if i >= 400 else i for i in range(420)}
+    assert sorted(r["count"] for r in groups[0]) == [2] * 20
+
+
+def test_agreeing_rows_are_connected_like_all_pairs():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 3, (120, 12)).astype(np.uint8)
+    links = [(i, int(j)) for i, others in similar_sets.agreeing(rows, 8) for j in others]
+    pairs = [(i, j) for i in range(120) for j in range(i) if (rows[i] == rows[j]).sum() >= 8]
+    assert len(links) < 120 and _components(range(120), links) == _components(range(120), pairs)
+
+
 def test_signature_tree_of_several_levels_equals_brute_force():
     rng = np.random.default_rng(3)
     sets = []

@@ -1,17 +1,20 @@
 """Exact Jaccard join of documents on word n-grams, with signature trees.
 
 Documents with equal n-gram sets form one class, and only class
-representatives are compared. Those that could be similar are first brought
-together by min-hash keys; then each such group is joined by a signature tree.
+representatives are compared. Those that share a min-hash key are candidates,
+and those candidates whose min-hashes agree often enough to be similar are
+brought into one group, which is then joined by a signature tree.
 A leaf of the tree holds some documents, every node the union of their token
 bitmaps and the range of their set sizes. A traversal of pairs of nodes, from
 the root down, drops a pair when even the largest possible overlap is too
 small, or when all its documents are known to be connected. Overlaps of the
 leaf pairs that remain are counted exactly.
 
-The keys are chosen so that a pair at the threshold shares none of them with a
-probability of at most ``miss_rate`` (1e-12), and more similar pairs with far
-less.
+A pair at the threshold shares no key with a probability of at most
+``miss_rate`` (1e-12), and agrees too rarely with at most the same; for more
+similar pairs both are far less. Documents that merely share some passages, such
+as a site's furniture, often share a key but hardly ever agree enough, so they
+don't end up in one group.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from vintage.llm.texts import coded, read_table, slices
 KEY_ROWS = 3                # min-hashes in one key
 CELL_SHINGLES = 4_000_000   # n-grams joined by one tree; larger groups are split into cells
 BITMAP_WORDS = 64           # 64-bit words of a document's token bitmap
+BUCKET_DOCS = 20_000        # documents with a common key that are compared in one task
 LEAF = 8                    # documents in a leaf of the tree
 FANOUT = 8
 _U = np.uint64
@@ -72,8 +76,21 @@ def key_count(percent: int, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate) / math.log(1 - (percent / 100) ** KEY_ROWS))
 
 
+def least_agreement(percent: int, miss_rate: float, hashes: int) -> int:
+    """Of so many min-hashes, how many two sets at the threshold have in common at least, but for ``miss_rate`` of them."""
+    p, below = percent / 100, 0.0
+    for m in range(hashes + 1):
+        below += math.comb(hashes, m) * p ** m * (1 - p) ** (hashes - m)
+        if below > miss_rate:
+            return m
+    return hashes
+
+
 def signatures(docs: DataFrame, n: int, keys: int) -> DataFrame:
-    """Per row: ``id``, ``n_shingles``, ``digest`` (equal for equal sets), ``keys`` (null for empty sets)."""
+    """Per row: ``id``, ``n_shingles``, ``digest`` (equal for equal sets), ``keys`` (none for empty sets), ``sketch``.
+
+    The sketch has one byte of every min-hash.
+    """
     factors = _mix(np.arange(1, keys * KEY_ROWS + 1, dtype=_U)) | _U(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,20 +100,78 @@ def signatures(docs: DataFrame, n: int, keys: int) -> DataFrame:
             full = np.flatnonzero(ends > starts)
             digest = np.zeros((len(ends), 2), _U)
             found = np.zeros((len(full), keys), _U)
+            sketch = np.zeros((len(ends), len(factors)), np.uint8)
             if len(full):
                 at = starts[full]
                 digest[full, 0] = np.add.reduceat(grams, at)
                 digest[full, 1] = np.add.reduceat(_mix(grams ^ _U(0x5851F42D4C957F2D)), at)
                 for i, factor in enumerate(factors):
-                    found[:, i // KEY_ROWS] = _mix(found[:, i // KEY_ROWS] + _U(i) + np.minimum.reduceat(grams * factor, at))
+                    least = np.minimum.reduceat(grams * factor, at)
+                    found[:, i // KEY_ROWS] = _mix(found[:, i // KEY_ROWS] + _U(i) + least)
+                    sketch[full, i] = least & _U(255)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(full, np.arange(len(ends) + 1)).astype(np.int32) * keys),
                 pa.array(found.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ends - starts), pa.array([d.tobytes() for d in digest], pa.binary()), lists],
-                ["id", "n_shingles", "digest", "keys"])
+                [batch.column(0), pa.array(ends - starts), pa.array([d.tobytes() for d in digest], pa.binary()), lists,
+                 pa.array([x.tobytes() for x in sketch], pa.binary())],
+                ["id", "n_shingles", "digest", "keys", "sketch"])
+
+    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, keys array<long>, sketch binary")
+
+
+def agreeing(sketches: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that connect all rows which chains of rows with ``least`` equal bytes connect: one row and others.
 
-    return docs.mapInArrow(run, "id long, n_shingles long, digest binary, keys array<long>")
+    Rows already reached are not compared with each other, so many near copies take little more than one pass.
+    """
+    left, reached = np.arange(len(sketches)), []
+    while len(left):
+        if not reached:
+            reached, left = [left[0]], left[1:]
+        one = reached.pop()
+        near = np.count_nonzero(sketches[left] == sketches[one], axis=1) >= least
+        if near.any():
+            yield one, left[near]
+            reached += left[near].tolist()
+            left = left[~near]
+
+
+def _candidates(classes: DataFrame, least: int) -> DataFrame:
+    """Links ``a``, ``b`` between documents that share a key and whose sketches agree, enough to connect all such."""
+    keyed = classes.select("id", F.explode("keys").alias("k"))
+    shared = keyed.groupBy("k").agg(F.ceil(F.count("id") / BUCKET_DOCS).cast("int").alias("parts"), F.count("id").alias("n"))
+    rows = keyed.join(shared.where("n > 1"), "k").join(classes.select("id", "sketch"), "id")
+    # The parts of a very common key meet in pairs.
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.select(F.xxhash64("k", F.least("part", "with"), F.greatest("part", "with")).alias("cell"), "id", "sketch")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(ids: list[np.ndarray], sketches: list[bytes]) -> pa.RecordBatch:
+            own = np.concatenate(ids)
+            found = list(agreeing(np.frombuffer(b"".join(sketches), np.uint8).reshape(len(own), -1), least))
+            a = np.repeat([own[i] for i, _ in found], [len(others) for _, others in found]).astype(np.int64)
+            b = np.concatenate([own[others] for _, others in found]) if found else a
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        cell, ids, sketches = None, [], []
+        for batch in batches:
+            cells, own = (batch.column(i).to_numpy() for i in (0, 1))
+            texts = batch.column(2).to_pylist()
+            starts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
+                    continue
+                if cells[start] != cell:
+                    if ids:
+                        yield links(ids, sketches)
+                    cell, ids, sketches = cells[start], [], []
+                ids.append(own[start:end])
+                sketches += texts[start:end]
+        if ids:
+            yield links(ids, sketches)
+
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long").distinct()
 
 
 class SignatureTree:
@@ -272,12 +347,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, key: str =
     component's smallest; alone in its class, such a row has no component.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    signed = signatures(rows, n, key_count(percent, miss_rate)).checkpoint()
+    keys = key_count(percent, miss_rate)
+    signed = signatures(rows, n, keys).checkpoint()
     classes = (signed.where("n_shingles > 0 and id is not null").groupBy("digest")
-               .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")))
-    keyed = classes.select("id", F.explode("keys").alias("k"))
-    shared = keyed.groupBy("k").agg(F.min("id").alias("first"), F.count("id").alias("n")).where("n > 1").drop("n")
-    near = keyed.join(shared, "k").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+               .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
+                    F.first("sketch").alias("sketch")))
+    near = _candidates(classes, least_agreement(percent, miss_rate, keys * KEY_ROWS))
     groups = connected_components(near).withColumnRenamed("component", "group")
     members = classes.select("id", "n_shingles").join(groups, "id")
     linked = connected_components(_link_groups(members, rows, n, percent))

@@ -62,18 +62,21 @@ class WordMemo:
     Words of natural text repeat, so each is worked out once and looked up
     afterwards. Two generations are kept: when the young one is full it
     becomes the old one, and words still in use move back when they are next
-    asked for.
+    asked for. A generation is full with ``capacity`` words or 16 times as many
+    characters. Words of over ``longest`` characters, such as whole sentences
+    of a script without spaces, hardly repeat and are not kept.
     """
 
-    def __init__(self, compute, capacity: int = 200_000):
-        self.compute, self.capacity = compute, capacity
+    def __init__(self, compute, capacity: int = 200_000, longest: int = 64):
+        self.compute, self.capacity, self.longest = compute, capacity, longest
         self.young: dict = {}
         self.old: dict = {}
+        self.held = 0       # characters of the young generation
 
     def of(self, words: list) -> list:
         """What ``compute`` makes of each of the given distinct words."""
-        if len(self.young) > self.capacity:
-            self.old, self.young = self.young, {}
+        if len(self.young) > self.capacity or self.held > 16 * self.capacity:
+            self.old, self.young, self.held = self.young, {}, 0
         young, old = self.young, self.old
         found = list(map(young.get, words))
         missing = [i for i, x in enumerate(found) if x is None]
@@ -81,9 +84,13 @@ class WordMemo:
             for i in missing:
                 if (x := old.get(words[i])) is not None:
                     found[i] = young[words[i]] = x
+                    self.held += len(words[i])
             missing = [i for i in missing if found[i] is None]
         if missing:
             new = [words[i] for i in missing]
             for i, w, x in zip(missing, new, self.compute(new)):
-                found[i] = young[w] = x
+                found[i] = x
+                if len(w) <= self.longest:
+                    young[w] = x
+                    self.held += len(w)
         return found
