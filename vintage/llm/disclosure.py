@@ -35,6 +35,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"[\p{L}\p{N}]{3,}"
+_BLOCK = 1_024
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -64,20 +65,25 @@ VALID: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _running(values: Column, op: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined by ``op`` with all before it.
+
+    Values meet those 1, 2, 4, ... places before them, so the work grows with
+    the length times its logarithm, and no array grows element by element.
+    """
+    def step(so_far: Column, gap: Column) -> Column:
+        met = F.transform(so_far, lambda x, i: F.when(i >= gap, op(x, F.get(so_far, i - gap))).otherwise(x))
+        return F.when(gap < F.size(so_far), met).otherwise(so_far)
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(31))), values, step)
+
+
 def matches(text: Column, pattern: Column, kind: str) -> Column:
     """Leftmost, non-overlapping matches as spans in code points, the end exclusive."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-
-    def step(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.length(part["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(F.slice(parts, F.lit(1), F.size(found)), start, step)["spans"]
-    return F.when(F.size(found) > 0, spans).otherwise(F.array().cast(_SPANS))
+    sizes = F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.length(gap) + F.coalesce(F.length(hit), F.lit(0)))
+    spans = F.zip_with(_running(sizes, lambda x, y: x + y), found, lambda end, hit: F.struct(
+        F.lit(kind).alias("kind"), (end - F.length(hit)).alias("start"), end.alias("end"), hit.alias("value")))
+    return F.when(F.size(found) > 0, F.slice(spans, F.lit(1), F.size(found))).otherwise(F.array().cast(_SPANS))
 
 
 def personal_data(text: Column) -> Column:
@@ -171,23 +177,37 @@ def protect(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.9
     return plain.union(held.select(F.col("id").alias(key), "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean")))
 
 
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` until before ``end`` of a text given in blocks of ``_BLOCK``."""
+    first, last = F.floor(start / _BLOCK).cast("int"), F.floor(end / _BLOCK).cast("int")
+    head = F.substring(F.get(blocks, first), start % _BLOCK + 1, F.least(end - start, F.lit(_BLOCK)))
+    more = F.concat(head, F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+                    F.substring(F.coalesce(F.get(blocks, last), F.lit("")), F.lit(1), end % _BLOCK))
+    return F.when(end <= start, "").when(first == last, head).otherwise(more)
+
+
 def _cleaned(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                  s["kind"].alias("kind"), s["value"].alias("value"))))
 
-    def step(seen: Column, span: Column) -> Column:
-        mark = (F.when(span["kind"] == "removed", "").when(span["kind"] != "generalised", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-                .when(span["value"].rlike("[0-9]"), "[NUMBER]").otherwise("[WORD]"))
-        piece = F.concat(F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), mark)
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= seen["at"], F.concat(seen["pieces"], F.array(piece)))
-                        .otherwise(seen["pieces"]).alias("pieces"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    whole = F.aggregate(ordered, start, step, lambda seen: F.concat(
-        F.array_join(seen["pieces"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def replaced(x: Column) -> Column:
+        blocks, ordered, ends = x["blocks"], x["ordered"], x["ends"]
+
+        def piece(span: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            mark = (F.when(span["kind"] == "removed", "").when(span["kind"] != "generalised", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+                    .when(span["value"].rlike("[0-9]"), "[NUMBER]").otherwise("[WORD]"))
+            return F.when(span["start"] >= before, F.concat(_part(blocks, before, span["start"]), mark)).otherwise("")
+
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), _part(blocks, F.element_at(ends, -1), x["size"]))
+
+    # Finding a character means counting from the start, so long texts are first cut into blocks.
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / _BLOCK).cast("int")),
+                         lambda i: F.substring(text, i * _BLOCK + 1, F.lit(_BLOCK)))
+    ends = _running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+    bound = F.array(F.struct(blocks.alias("blocks"), ordered.alias("ordered"), ends.alias("ends"), F.length(text).alias("size")))
+    return F.when(F.size(spans) > 0, F.transform(bound, replaced)[0]).otherwise(text)
 
 
 def _written(spans: Column) -> Column:
