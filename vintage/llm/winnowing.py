@@ -24,7 +24,8 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     space in lower case, cut after 12 characters, so that text without spaces
     has words too. Windows at the start of a text are as short as what precedes
     their end, so that short texts leave several hashes. A text of fewer words
-    than a gram is one gram; null and blank texts have no entries.
+    than a gram is one gram; null and blank texts have no entries. Positions are
+    counted modulo 2**24, so only in texts of over 16 million words do they repeat.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S{1,12}"), F.lit(0))
     last = (1 << _PLACES) - 1
