@@ -1,4 +1,4 @@
-"""The stream join on small hand-built logs replayed by arrival hour.
+"""The stream join on small hand-built logs handed over by arrival hour.
 
 Rates are ``(currency, timestamp, rate, arrival_hour)`` and transactions
 ``(id, timestamp, currency, amount, arrival_hour)``; a 100 ms lifetime and

@@ -1 +1 @@
-"""Streaming joins, replayed conversion streams, merges and load tests."""
+"""Streaming joins, conversion streams, merges and load tests."""

@@ -1,4 +1,4 @@
-"""DuckDB statements that state what the replayed conversion stream returns.
+"""DuckDB statements that state what the conversion stream returns.
 
 A transaction arriving in hour ``h`` sees the rate versions of its currency
 that arrived in hours up to ``h`` and were not evicted before ``h``: a
