@@ -2,7 +2,7 @@
 
 import pytest
 
-from vintage.plans import conversion, conversion_sql, quality, quality_sql, rates, rates_sql
+from vintage.plans import accounting, accounting_sql, conversion, conversion_sql, quality, quality_sql, rates, rates_sql
 from vintage.streaming import watermarks
 from tests.conftest import assert_same_rows, duck
 
@@ -52,6 +52,12 @@ PAIRS = [
     (conversion.account_velocity_24h, conversion_sql.ACCOUNT_VOLUME_OF_LAST_DAY),
     (rates.rate_feed_deviation, rates_sql.FEED_DEVIATION_FROM_PEERS),
 ]
+# These also run on odd rows.
+REPORTS = [
+    (rates.rate_bitemporal_history, accounting_sql.RATE_HISTORY_AS_BELIEVED),
+    (accounting.rate_feed_outage_impact, accounting_sql.CONVERSIONS_PER_FEED_AND_BACKUP),
+    (accounting.converted_totals_as_reported, accounting_sql.TOTALS_OF_EVERY_DAY_END_REPORT),
+]
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
@@ -66,6 +72,13 @@ def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     assert_same_rows(query(spark, odd).toPandas(), duck(sql, odd))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("query,sql", REPORTS, ids=[q.__name__ for q, _ in REPORTS])
+def test_report_matches_sql(spark, data_root, query, sql, folder):
+    path = f"{data_root}/{folder}"
+    assert_same_rows(query(spark, path).toPandas(), duck(sql, path))
+
+
 def test_daily_incremental_rerun_replaces_one_day(spark, sf0001, tmp_path):
     out = str(tmp_path / "by-day")
     got = conversion.daily_incremental_conversion(spark, sf0001, output=out).toPandas()

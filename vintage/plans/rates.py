@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators.asof import asof_join
+from vintage.operators.beliefs import belief_history
 from vintage.operators.versions import upsert_versions, versions_as_of, with_neighbours
 from vintage.schemas import DAY_MS, HOUR_MS, SEVEN_DAYS_MS
 from vintage.sources import tables
@@ -92,6 +93,12 @@ def rate_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("timestamp") + SEVEN_DAYS_MS).alias("expires"), "rate", "seq")
 
 
+def rate_bitemporal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rate was believed to hold for which time, and from when until when that was believed."""
+    return (belief_history(_versions(spark, data_dir), ["rate", "seq"])
+            .select("id", "valid_from", "valid_to", "known_from", "known_to", "rate", "seq"))
+
+
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate version beside the one before it, with the relative change."""
     v = upsert_versions(_versions(spark, data_dir)).select("id", "timestamp", "rate")
