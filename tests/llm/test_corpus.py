@@ -207,6 +207,24 @@ def test_mix_meets_its_targets(spark, odd_docs):
     assert source_mix.mix_plan(odd_docs.limit(0)).count() == 0
 
 
+def test_targets_equal_repeated_sharing(spark):
+    """Sources at their cap hand their excess to the others, again and again."""
+    rng = random.Random(12)
+    for share in (0.5, 1.5, 1.9):
+        rows = [(f"s{i}", rng.choice([1, 10, 100, 1000, 5000]), rng.choice([3.0, 1.0, 2.0])) for i in range(9)]
+        want, open_ = {}, list(rows)
+        left = share * sum(size for _, size, _ in rows)
+        while open_:
+            level = left / sum(w for *_, w in open_)
+            full = [r for r in open_ if r[2] * level > 2 * r[1]]
+            want |= {name: 2 * size if full else w * level for name, size, w in full or open_}
+            left -= sum(2 * size for _, size, _ in full)
+            open_ = [r for r in open_ if r not in full] if full else []
+        sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
+        got = {r["source"]: r["target"] for r in source_mix.source_targets(sources, share, 2).collect()}
+        assert got == pytest.approx(want)
+
+
 def test_quality_classifier_on_held_out_documents(spark, odd_docs):
     rng = random.Random(11)
 

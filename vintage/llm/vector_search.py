@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from vintage.llm.texts import read_table
 
 BLOCK_ROWS = 16_384     # candidates whose postings one task holds at a time
-QUERY_ROWS = 1_024      # queries that meet a block of candidates together
+QUERY_ROWS = 32_768     # queries that meet a block of candidates together; each group reads all candidates
 
 
 class Postings:
@@ -81,13 +81,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                              spread[1].alias("group"))
 
     def search(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.empty((0, 3), np.int64)]
         if len(asked) and len(offered):
             postings = Postings(offered["id"].to_numpy(), list(offered["terms"]), list(offered["weights"]))
             for query_id, terms, weights in zip(asked["id"], asked["terms"], asked["weights"]):
                 ids, scores = postings.top(query_id, terms, weights, k)
-                found.append(pd.DataFrame({"query_id": query_id, "id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}).astype("int64")
+                found.append(np.column_stack([np.full(len(ids), query_id), ids, scores]))
+        return pd.DataFrame(np.concatenate(found), columns=["query_id", "id", "score"])
 
     best = (asked.groupBy("block", "group").cogroup(offered.groupBy("block", "group"))
             .applyInPandas(search, "query_id long, id long, score long"))
