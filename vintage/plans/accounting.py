@@ -27,19 +27,20 @@ def realised_currency_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tx = (tables.transactions(spark, data_dir).select("id", "account_id", "currency", "timestamp", "amount")
           .dropna().dropDuplicates(["id"]).withColumn("cents", F.round(F.col("amount") * 100).cast("long")))
-    rated = (match_rates(tx, tables.rates(spark, data_dir), max_age=SEVEN_DAYS_MS)
-             .select("id", "account_id", "currency", "timestamp", "cents", F.col("match.rate").alias("rate")))
     used = fifo_matches(tx, ["account_id", "currency"], "timestamp", "id", "cents", bucket_width=DAY_MS)
-    receipts = rated.where("cents > 0").select(F.col("id").alias("receipt"), F.col("rate").alias("receipt_rate"))
-    part = F.col("used") / 100 * F.col("receipt_rate")
-    covers = (used.select("payment", "receipt", "used").join(receipts, "receipt").groupBy(F.col("payment").alias("id"))
-              .agg((F.sum("used") / 100).alias("covered"),
-                   F.when(F.count(part) == F.count(F.lit(1)), F.sum(part)).alias("cost")))
-    none = F.col("covered").isNull()
-    return (rated.where("cents < 0").join(covers, "id", "left")
-            .select("id", "account_id", "currency", "timestamp", F.coalesce("covered", F.lit(0.0)).alias("covered"),
-                    F.when(none, 0.0).otherwise(F.col("cost")).alias("cost"),
-                    F.when(none, 0.0).otherwise(F.col("covered") * F.col("rate")).alias("proceeds")))
+    drawn = used.join(tx.select(F.col("id").alias("receipt"), "timestamp"), "receipt").withColumnRenamed("payment", "id")
+    # Only payments and the receipts that they draw on need a rate.
+    columns = ["id", "account_id", "currency", "timestamp", "used"]
+    rows = tx.where("cents < 0").withColumn("used", F.lit(None).cast("long")).select(columns).union(drawn.select(columns))
+    rated = match_rates(rows, tables.rates(spark, data_dir), max_age=SEVEN_DAYS_MS)
+    payment, rate = F.col("used").isNull(), F.col("match.rate")
+    part = F.col("used") / 100 * rate
+    sums = (rated.groupBy("id", "account_id", "currency")
+            .agg(F.max(F.when(payment, F.col("timestamp"))).alias("timestamp"), F.max(F.when(payment, rate)).alias("rate"),
+                 F.coalesce(F.sum("used") / 100, F.lit(0.0)).alias("covered"),
+                 F.when(F.count(part) == F.count("used"), F.coalesce(F.sum(part), F.lit(0.0))).alias("cost")))
+    return sums.select("id", "account_id", "currency", "timestamp", "covered", "cost",
+                       F.when(F.col("covered") == 0, 0.0).otherwise(F.col("covered") * F.col("rate")).alias("proceeds"))
 
 
 def rates_with_backup(rates: DataFrame) -> DataFrame:
