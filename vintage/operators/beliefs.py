@@ -14,29 +14,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MS = 24 * 3600 * 1000
+CALL_ROWS = 50_000      # versions that one call of the kernel is meant to hold
 
 
 def _ends(rows: pd.DataFrame) -> pd.DataFrame:
-    """Every end that the versions of one key and bucket ever had, and since when.
+    """Every end that the versions of some keys and buckets ever had, and since when.
 
     Walks back in time with a stack of the later versions that can still be an
     end: those known before all versions nearer than them. A version meets the
     ones that it hides, once each, and one more, so the work is linear.
     """
-    out, stack = [], []
-    rows = rows.sort_values("__t", ascending=False)
-    for t, known, own in zip(rows["__t"].tolist(), rows["__known"].tolist(), rows["__own"].tolist()):
+    out, stack, group = [], [], None
+    rows = rows.sort_values(["__k", "__b", "__t"], ascending=[True, True, False])
+    for k, b, t, known, own in zip(*(rows[c].tolist() for c in ("__k", "__b", "__t", "__known", "__own"))):
+        if (k, b) != group:
+            group, stack = (k, b), []
         while stack and stack[-1][1] > known:
             end, since = stack.pop()
             if own:
-                out.append((t, since, end))
+                out.append((k, t, since, end))
         if own:
-            out.append((t, known, stack[-1][0] if stack else None))
+            out.append((k, t, known, stack[-1][0] if stack else None))
         if stack and stack[-1][1] == known:
             stack.pop()
         stack.append((t, known))
-    times, since, ends = zip(*out)
-    return pd.DataFrame({"__k": rows["__k"].iloc[0], "__t": times, "__at": since, "__end": pd.array(ends, dtype="Int64")})
+    keys, times, since, ends = zip(*out)
+    return pd.DataFrame({"__k": keys, "__t": times, "__at": since, "__end": pd.array(ends, dtype="Int64")})
 
 
 def _ends_over_time(firsts: DataFrame, bucket_width: int) -> DataFrame:
@@ -45,7 +48,7 @@ def _ends_over_time(firsts: DataFrame, bucket_width: int) -> DataFrame:
     ``firsts`` has one row per version with the time ``__known`` of its first
     delivery. Each key is cut into buckets of time. A bucket also gets the later
     versions that can end one of its own: those known before everything between.
-    With deliveries in order these are one or two rows.
+    With deliveries in order these are one or two rows. Small buckets share calls.
     """
     rows = firsts.withColumn("__b", F.floor(F.col("__t") / bucket_width))
     nearer = Window.partitionBy("__k", "__b").orderBy("__t").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +63,8 @@ def _ends_over_time(firsts: DataFrame, bucket_width: int) -> DataFrame:
              .select("__k", "__t", "__known", F.explode(F.transform(seen_from, lambda x: x["b"])).alias("__b"), F.lit(False).alias("__own")))
     own = rows.select("__k", "__t", "__known", "__b", F.lit(True).alias("__own"))
     key = firsts.schema["__k"].dataType.simpleString()
-    return (own.unionByName(later).groupBy("__k", "__b")
+    calls = rows.agg(F.greatest(F.lit(1), F.ceil(2 * F.count(F.lit(1)) / CALL_ROWS))).scalar()
+    return (own.unionByName(later).groupBy(F.pmod(F.xxhash64("__k", "__b"), calls).alias("__call"))
             .applyInPandas(_ends, f"__k {key}, __t long, __at long, __end long"))
 
 
