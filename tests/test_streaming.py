@@ -6,6 +6,8 @@ zero watermark delays make each hour's watermark the lower of the greatest
 rate and transaction times of earlier hours.  Currency 9 only moves time.
 """
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +100,33 @@ def test_a_stream_starts_with_stored_versions(spark, tmp_path):
     assert got == {1: 8.0, 2: 10.0, 3: 14.0, 4: 12.0, 5: 2.0}
 
 
+def hour_by_hour(rates, txs, ttl):
+    """The same answers from plain Python: each hour evicts, stores its rates, then answers."""
+    stored, out, tops = {}, {}, [0, 0]
+    for hour in range(1 + max(r[-1] for r in rates + txs)):
+        expired = min(tops) - ttl
+        stored = {k: v for k, v in stored.items() if k[1] > expired}
+        new = [r for r in rates if r[3] == hour]
+        stored |= {(c, t): x for c, t, x, _ in new}
+        now = [t for t in txs if t[4] == hour]
+        for i, t, c, amount, _ in now:
+            known = [k for k in stored if k[0] == c and k[1] <= t]
+            out[i] = amount * stored[max(known)] if known else amount
+        tops = [max([top, *(r[1] for r in side)]) for top, side in zip(tops, (new, now))]
+    return out
+
+
+def test_many_late_rows_match_an_hour_by_hour_simulation(spark, tmp_path):
+    """Made-up rows, many of them far behind the watermark, with corrected rates and rates that come expired."""
+    rnd = random.Random(5)
+    late = [0, 1, 20, 90, 150, 300]
+    rates = [(rnd.randint(1, 3), max(0, 40 * h + rnd.randint(0, 40) - rnd.choice(late)), float(rnd.randint(2, 99)), h)
+             for h in range(12) for _ in range(15)]
+    txs = [(n, max(0, 40 * (n // 60) + rnd.randint(0, 40) - rnd.choice(late)), rnd.randint(1, 4), 1.0, n // 60) for n in range(720)]
+    got, runs = run_stream(spark, tmp_path, rates, txs, cuts=(5 * HOUR,))
+    assert runs == 3 and got == hour_by_hour(rates, txs, 100)
+
+
 def test_busy_hours_get_short_spans(spark, tmp_path):
     feed = logs(spark, tmp_path, [(1, 0, 1.0, h) for h in (0, 1, 1, 1, 2, 30)], [(1, 0, 1, 1.0, h) for h in (1, 3, 31)])
     assert feed.periods() == [(0, 31 * HOUR), (31 * HOUR, 32 * HOUR)]

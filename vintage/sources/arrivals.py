@@ -27,7 +27,7 @@ def _hour_of_arrival() -> Column:
     return (F.col("arrival") - F.pmod("arrival", F.lit(HOUR_MS))).alias(HOUR_COLUMN)
 
 
-def arrival_spans(logs: Sequence[DataFrame], max_rows: int = 2_000_000, max_ms: int = 7 * DAY_MS,
+def arrival_spans(logs: Sequence[DataFrame], max_rows: int = 10_000_000, max_ms: int = 7 * DAY_MS,
                   cuts: Sequence[int] = (), last_alone: bool = True) -> list[tuple[int, int]]:
     """Spans of whole hours of arrival that cover the logs, one for each run of a job.
 

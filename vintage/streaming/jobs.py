@@ -7,7 +7,7 @@ positions.  Each run handles the files added since the last one and stops, so
 the same job serves a daily schedule and a catch-up on history.
 
 Here the stored logs are handed over in the order of arrival, at most a week or
-two million rows at a time (see :mod:`vintage.sources.arrivals`).  Each hour of arrival still behaves as one
+ten million rows at a time (see :mod:`vintage.sources.arrivals`).  Each hour of arrival still behaves as one
 micro-batch: its watermark is the lower of (greatest rate time of earlier hours
 - 1 s) and (greatest transaction time of earlier hours - 3 s), with 0 for an
 input that has no earlier rows.
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from vintage.functions.conversion import converted_amount
 from vintage.operators.versions import upsert_versions
 from vintage.plans.conversion import convert
-from vintage.schemas import (HOUR_MS, RATE_WATERMARK_DELAY_MS, SEVEN_DAYS_MS,
+from vintage.schemas import (DAY_MS, HOUR_MS, RATE_WATERMARK_DELAY_MS, RATES, SEVEN_DAYS_MS,
                              TRANSACTION_WATERMARK_DELAY_MS)
 from vintage.session import fresh_dir, session_setting, stream_start_settings
 from vintage.sources import tables
 from vintage.sources.arrivals import HOUR_COLUMN, WATERMARK_COLUMN, ArrivalFeed, Log
-from vintage.streaming.asof_stream import stream_asof_join
+from vintage.streaming.asof_stream import stream_asof_join, versions_in_state
 
 # State groups per currency; fixed for the life of a checkpoint.  A currency
 # with a third of all transactions then has a twelfth in each group.
@@ -37,7 +37,7 @@ DEFAULT_SALTS = 4
 # Rate versions are kept in state buckets of this many ms of rate time: one
 # state read and write per bucket touched per batch, and a bucket is loaded
 # whole, so it should hold at most a few hundred thousand versions.
-STATE_BUCKET_MS = HOUR_MS
+STATE_BUCKET_MS = DAY_MS
 
 
 def arriving_logs(rates: DataFrame, transactions: DataFrame, folder: str) -> ArrivalFeed:
@@ -154,11 +154,9 @@ def currency_conversion_restart(spark: SparkSession, data_dir: str, stop_after:
 
 
 def stored_versions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The rate versions held in the join state, read from the checkpoint with Spark's state reader."""
-    state = (spark.read.format("statestore").option("path", checkpoint)
-             .option("stateVarName", "buckets").load())
-    entries = state.select(F.col("key.ix_key").alias("id"), F.explode("user_map_value.entries").alias("e"))
-    return (entries.select("id", F.col("e.t").alias("timestamp"), F.col("e.v_rate").alias("rate"), F.col("e.v_seq").alias("seq"))
+    """The rate versions held in the join state of a checkpoint."""
+    columns = [RATES[c] for c in ("timestamp", "rate", "seq")]
+    return (versions_in_state(spark, checkpoint, RATES["id"], columns)
             .dropDuplicates(["id", "timestamp"]))      # each state group of a currency has a copy
 
 
