@@ -3,11 +3,21 @@
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.accumulators import AccumulatorParam
 
+from vintage.operators import asof_arrival
 from vintage.operators.asof_arrival import (asof_join_arrival, dominance_match, plan_calls,
                                             versions_by_chunk)
 
 
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def brute(vt, va, pt, pa):
     out = []
     for t, a in zip(pt, pa):
@@ -86,3 +96,30 @@ def test_many_quiet_keys_share_calls(spark):
                             probe_arrival="a", version_arrival="a", version_columns=["x"])
     assert got.where("match.x = k").count() == 6_000
     assert got.where("match is null and id % 2 = 0").count() == 6_000
+
+
+def test_calls_count_versions_and_rows_without_a_key(spark, monkeypatch):
+    """Many versions with few probes are cut into several calls; probes without a key share a few."""
+    calls = spark.sparkContext.accumulator(0)
+    largest = spark.sparkContext.accumulator(0, Largest())
+    make = asof_arrival._kernel_factory
+
+    def counting(*args):
+        kernel = make(*args)
+
+        def run(probes, versions):
+            calls.add(1)
+            largest.add(len(versions))
+            return kernel(probes, versions)
+        return run
+
+    monkeypatch.setattr(asof_arrival, "_kernel_factory", counting)
+    v = spark.range(8_000).selectExpr("1L as k", "id as t", "id as a", "id as x")
+    p = (spark.range(40).selectExpr("id", "1L as k", "id * 200 as t", "9000L as a")
+         .union(spark.range(40, 2_040).selectExpr("id", "null", "id", "id")))
+    got = asof_join_arrival(p, v, probe_key="k", version_key="k", probe_time="t", version_time="t",
+                            probe_arrival="a", version_arrival="a", version_columns=["x"], bucket_width=100, group_target=1_000)
+    assert got.where("match.x = t").count() == 40 and got.where("match is null").count() == 2_000
+    calls.value, largest.value = 0, 0
+    assert len(got.collect()) == 2_040
+    assert largest.value <= 1_200 and calls.value <= 20

@@ -8,9 +8,9 @@ given when the probe arrived, had it kept every version.
 This is a two-dimensional dominance query, which no single running window
 can answer.  The plan:
 
-1. Probes are counted per key and time bucket (of ``min(t, a)``). Running sums
-   cut each key's buckets into chunks of about ``group_target`` probes. A chunk
-   that is larger, as one bucket can be, is split into parts by a hash.
+1. Probes and versions are counted per key and time bucket (of ``min(t, a)``).
+   Running sums cut each key's buckets into chunks of about ``group_target`` rows.
+   A chunk with more probes, as one bucket can have, is split into parts by a hash.
 2. A version is *settled* for all chunks after the one of ``max(time, arrival)``
    and is copied into the chunks from ``min(time, arrival)`` to there: usually
    one, and for a very late version as many as the key has chunks in between.
@@ -38,9 +38,8 @@ from vintage.operators.asof import bucket_of
 # Probes are counted, and a key's history is cut, at multiples of this width.
 DEFAULT_BUCKET_MS = 3_600_000
 
-# Probes that one call of the kernel is meant to hold.
+# Rows, probes and versions together, that one call of the kernel is meant to hold.
 DEFAULT_GROUP_TARGET = 200_000
-_UNMATCHABLE_SPREAD = 4096
 
 
 def _walk_back(va: np.ndarray, cur: np.ndarray, pa: np.ndarray) -> np.ndarray:
@@ -172,14 +171,14 @@ def _kernel_factory(probe_fields: list[T.StructField], version_fields: list[T.St
     return kernel
 
 
-def plan_calls(sizes: DataFrame, target: int) -> DataFrame:
-    """Deal probes out to calls of about ``target`` rows.
+def plan_calls(sizes: DataFrame, target: int, probes: str = "__n") -> DataFrame:
+    """Deal probes and versions out to calls of about ``target`` rows.
 
     ``sizes`` has one row per key ``__k`` and bucket ``__b`` with its number of
-    probes ``__n``. Adds ``__c`` (the key's chunk, ascending with time),
-    ``__start`` (the chunk's first bucket), ``__parts`` (into how many parts
-    the chunk is split) and ``__call`` (the call of its first part). Keys with
-    few probes share calls.
+    rows ``__n`` and, in the column named by ``probes``, how many of them are probes. Adds ``__c`` (the
+    key's chunk, ascending with time), ``__start`` (the chunk's first bucket),
+    ``__parts`` (into how many parts its probes are split, 0 without any) and
+    ``__call`` (the call of its first part). Keys with few rows share calls.
     """
     key = Window.partitionBy("__k")
     before = F.coalesce(F.sum("__n").over(key.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -187,7 +186,7 @@ def plan_calls(sizes: DataFrame, target: int) -> DataFrame:
     shared = sizes.agg(F.greatest(F.lit(1), F.ceil(2 * F.coalesce(F.sum("__n"), F.lit(0)) / target))).scalar()
     return (sizes.withColumn("__c", F.floor(before / target).cast("long"))
             .withColumn("__start", F.min("__b").over(chunk))
-            .withColumn("__parts", F.ceil(F.sum("__n").over(chunk) / target).cast("int"))
+            .withColumn("__parts", F.ceil(F.sum(probes).over(chunk) / target).cast("int"))
             .withColumn("__call", F.when(8 * F.sum("__n").over(key) <= target, F.pmod(F.xxhash64("__k"), shared))
                         .otherwise(F.xxhash64("__k", "__c"))))
 
@@ -214,13 +213,17 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
                       version_columns: Sequence[str] | None = None,
                       probe_columns: Sequence[str] | None = None, match: str = "match",
                       bucket_width: int = DEFAULT_BUCKET_MS,
-                      group_target: int = DEFAULT_GROUP_TARGET) -> DataFrame:
+                      group_target: int = DEFAULT_GROUP_TARGET, counted: DataFrame | None = None) -> DataFrame:
     """Attach to each probe the version in force at its time as known on its arrival.
 
     Returns ``probe_columns`` plus a nullable struct ``match`` holding the
     version's time, arrival and ``version_columns``.  Every probe row is
     kept exactly once.  Versions or probes with a null key, time or arrival
     never match.
+
+    Probes are counted before they are matched. If they are the result of a
+    large job, ``counted`` can name a table with the same keys, times and
+    arrivals that is cheaper to read, so that the job runs once.
     """
     tiebreak = list(tiebreak)
     probe_cols = list(probe_columns) if probe_columns is not None else list(probes.columns)
@@ -239,14 +242,20 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
 
     pt, pa = F.col(probe_time), F.col(probe_arrival)
     usable = F.col(probe_key).isNotNull() & pt.isNotNull() & pa.isNotNull()
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in probe_cols]), F.lit(_UNMATCHABLE_SPREAD))
     p = probes.select(F.when(usable, F.col(probe_key)).alias("__k"),
-                      F.when(usable, bucket_of(F.least(pt, pa), w)).otherwise(-1 - spread).alias("__b"),
+                      F.when(usable, bucket_of(F.least(pt, pa), w)).alias("__b"),
                       pt.alias("__t"), pa.alias("__a"), usable.alias("__usable"),
                       *[F.col(c).alias(f"__p_{c}") for c in probe_cols])
 
-    sizes = p.where("__usable").groupBy("__k", "__b").agg(F.count(F.lit(1)).alias("__n"))
-    calls = plan_calls(sizes, group_target).drop("__n")
+    places = (probes if counted is None else counted).select(
+        F.when(usable, F.col(probe_key)).alias("__k"), F.when(usable, bucket_of(F.least(pt, pa), w)).alias("__b"), F.lit(1).alias("__probe"))
+    asked = places.where("__k is not null").select("__k").distinct()
+    known = v.join(asked, "__k", "left_semi").select("__k", F.col("__lo").alias("__b"), F.lit(0).alias("__probe"))
+    sizes = (places.unionByName(known).groupBy("__k", "__b")
+             .agg(F.count(F.lit(1)).alias("__n"), F.sum("__probe").alias("__probes")))
+    calls = plan_calls(sizes.where("__k is not null"), group_target, "__probes").drop("__n", "__probes")
+    # Probes that match nothing pass through in calls of the same size.
+    idle = sizes.where("__k is null").agg(F.ceil(F.coalesce(F.sum("__n"), F.lit(1)) / group_target)).scalar()
     chunks = calls.where(F.col("__b") == F.col("__start")).drop("__b")
     v = versions_by_chunk(v, chunks)
 
@@ -269,11 +278,11 @@ def asof_join_arrival(probes: DataFrame, versions: DataFrame, *, probe_key: str,
 
     explicit = (v.where("__hi >= 0")
                 .withColumn("__c", F.explode(F.sequence(F.greatest("__lo", F.lit(0)), "__hi"))).drop("__lo", "__hi"))
-    version_rows = (explicit.unionByName(carry_rows).join(chunks, ["__k", "__c"])
+    version_rows = (explicit.unionByName(carry_rows).join(chunks.where("__parts > 0"), ["__k", "__c"])
                     .withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))))
-    part = F.pmod(F.xxhash64(*[F.col(f"__p_{c}") for c in probe_cols]), F.col("__parts")).cast("int")
+    part = F.pmod(F.xxhash64(*[F.col(f"__p_{c}") for c in probe_cols]), F.coalesce("__parts", idle)).cast("int")
     p = (p.join(calls, ["__k", "__b"], "left")
-         .withColumn("__part", F.coalesce(part, F.lit(0))).withColumn("__call", F.coalesce("__call", "__b")))
+         .withColumn("__part", part).withColumn("__call", F.coalesce("__call", F.lit(-1).cast("long"))))
 
     ptypes = {f.name: f.dataType for f in probes.schema.fields}
     vtypes = {f.name: f.dataType for f in versions.schema.fields}

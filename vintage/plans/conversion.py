@@ -383,15 +383,18 @@ def daily_incremental_conversion(spark: SparkSession, data_dir: str,
 
 
 def match_rates_on_arrival(transactions: DataFrame, rates: DataFrame, columns: list[str],
-                           match: str = "match") -> DataFrame:
-    """Attach the rate in force at each transaction's time as known when it arrived."""
+                           match: str = "match", counted: DataFrame | None = None) -> DataFrame:
+    """Attach the rate in force at each transaction's time as known when it arrived.
+
+    ``counted`` is that of :func:`~vintage.operators.asof_arrival.asof_join_arrival`.
+    """
     from vintage.operators.asof_arrival import asof_join_arrival
 
     return asof_join_arrival(transactions, rates, probe_key="currency", version_key="id",
                              probe_time="timestamp", version_time="timestamp",
                              probe_arrival="arrival", version_arrival="arrival",
                              tiebreak=["seq"], version_columns=["rate", "seq"],
-                             probe_columns=columns, match=match)
+                             probe_columns=columns, match=match, counted=counted)
 
 
 def asof_join_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +417,7 @@ def conversion_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     final = final.select("id", "timestamp", "currency", "amount", "arrival",
                          F.col("final.seq").alias("final_rate_seq"),
                          converted_amount(F.col("amount"), F.col("final")).alias("final_amount"))
-    both = match_rates_on_arrival(final, rt, final.columns, match="known")
+    both = match_rates_on_arrival(final, rt, final.columns, match="known", counted=tx)
     return (both.where(~F.col("known.seq").eqNullSafe(F.col("final_rate_seq")))
             .select("id", "timestamp", "currency",
                     F.col("known.seq").alias("arrival_rate_seq"), "final_rate_seq",
