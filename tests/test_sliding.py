@@ -5,6 +5,8 @@ import random
 import pytest
 
 from vintage.operators.sliding import sliding_totals
+from vintage.plans.conversion import account_velocity_24h
+from vintage.schemas import BY_NAME, DAY_MS
 
 
 @pytest.mark.parametrize("buckets", [1, 4])
@@ -21,3 +23,22 @@ def test_sliding_totals_equal_a_plain_version(spark, buckets):
         assert got[i][0] == len(near)
         assert got[i][1] == (pytest.approx(sum(values)) if values else None)
     assert [got[i] for i in (900, 901, 902, 903)] == [(1, None), (1, 2.0), (2, 2.0), (2, None)]
+
+
+def test_rows_are_shuffled_once_alone_and_once_with_the_bucket_before(spark):
+    df = spark.createDataFrame([(1, 1, 5, 1.0)], "id long, k long, t long, v double")
+    plan = sliding_totals(df, "k", "t", "v", 40)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_velocity_of_copies_nulls_and_unknown_currencies(spark, tmp_path):
+    day = 20_000 * DAY_MS
+    moves = [dict(id=i, account_id=a, currency=c, timestamp=t, amount=x) for i, a, c, t, x in [
+        (1, 7, 1, day - 5, 10.0), (1, 7, 1, day - 5, 10.0), (2, 7, None, day, 10.0), (3, 7, 1, day + DAY_MS - 6, None),
+        (4, 7, 1, day + DAY_MS - 5, 3.0), (5, None, 1, day, 1.0), (6, 7, 1, None, 1.0), (7, 8, 9, day, 1.0)]]
+    quotes = [dict(id=1, timestamp=day - 9, rate=2.0, arrival=1, seq=1), dict(id=None, timestamp=day, rate=5.0, arrival=2, seq=2)]
+    for name, rows in (("fx_transactions", moves), ("fx_rates", quotes)):
+        table = [tuple(r.get(f.name) for f in BY_NAME[name]) for r in rows]
+        spark.createDataFrame(table, BY_NAME[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r["id"]: (r["transactions_24h"], r["volume_24h"]) for r in account_velocity_24h(spark, str(tmp_path)).collect()}
+    assert got == {1: (1, 20.0), 2: (2, 20.0), 3: (3, 20.0), 4: (3, 6.0), 7: (1, None)}

account_velocity_24h: shuffle transactions fewer times

Symptom: account_velocity_24h wrote 709 MB and read 1019 MB of shuffle data for 0.07 GB of input.
Evidence: Hourly sums per account were about as large as the transactions, went through three more shuffles and looked up all rates a second time; rates were also carried into every minute with a transaction.
Fix: Sums over the last day now need only an account's own day and the day before, with frames that grow row by row; rates are carried into hours instead of minutes.
Effect: at 1 GB of input CPU 1498 -> 708 s, shuffle 6.88 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.49 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 405 MB; at 6 GB of input CPU 9393 -> 3157 s, shuffle 41.19 -> 25.85 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.95 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 10454 -> 762 s, shuffle 6.56 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.48 GB, longest task 342 -> 16 s, peak JVM execution memory of a task 503 -> 405 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sliding_totals(rows: DataFrame, key: str, time: str, value: str, width: int, buckets: int = 24,
+def sliding_totals(rows: DataFrame, key: str, time: str, value: str, width: int, buckets: int = 1,
                    count: str = "rows", total: str = "total") -> DataFrame:
     """Add, for each row, how many rows its key has in the ``width`` up to its time, and their ``value`` summed.
 
@@ -19,27 +19,32 @@ def sliding_totals(rows: DataFrame, key: str, time: str, value: str, width: int,
     needs is the start of its own bucket, the end of the bucket ``width`` ago,
     whose rows also go to this bucket, and the sums of the whole buckets between.
     Nothing is subtracted, so sums lose no precision.
+
+    One bucket leaves none between. More of them spread a hot key further, but
+    need a table with a row per key and bucket, about as large as ``rows`` where
+    most keys have few rows.
     """
     if width % buckets:
         raise ValueError("buckets must divide width")
-    step = width // buckets
-    rows = rows.withColumn("__b", F.floor(F.col(time) / step))
-    here = rows.withColumns({"__t": F.col(time), "__old": F.lit(False)})
-    ago = rows.select("*", (F.col(time) + width).alias("__t"), F.lit(True).alias("__old")).withColumn("__b", F.col("__b") + buckets)
-
-    by_time = Window.partitionBy(key, "__b").orderBy("__t")
-    before = by_time.rangeBetween(Window.unboundedPreceding, 0)
-    after = by_time.rangeBetween(1, Window.unboundedFollowing)
-    own, old = F.when(~F.col("__old"), F.col(value)), F.when(F.col("__old"), F.col(value))
-    near = here.unionByName(ago).withColumns({
-        "__n": F.count(F.when(~F.col("__old"), 1)).over(before) + F.count(F.when(F.col("__old"), 1)).over(after),
-        "__first": F.sum(own).over(before), "__last": F.sum(old).over(after)}).where(~F.col("__old"))
-
-    whole = rows.groupBy(key, "__b").agg(F.count(F.lit(1)).alias("__n"), F.sum(value).alias("__s"))
-    between = Window.partitionBy(key).orderBy("__b").rangeBetween(1 - buckets, -1)      # one row per key and bucket
-    whole = whole.select(key, "__b", F.coalesce(F.sum("__n").over(between), F.lit(0)).alias("__whole_n"), F.sum("__s").over(between).alias("__whole"))
-    parts = [F.col(c) for c in ("__first", "__whole", "__last")]
-    out = near.join(whole, [key, "__b"])
-    added = sum((F.coalesce(p, F.lit(0.0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0.0)))
-    return out.select(*[c for c in rows.columns if c != "__b"], (F.col("__n") + F.col("__whole_n")).alias(count),
-                      F.when(F.coalesce(*parts).isNotNull(), added).alias(total))
+    names = rows.columns
+    rows = rows.withColumn("__b", F.floor(F.col(time) / (width // buckets)))
+    bucket = Window.partitionBy(key, "__b")
+    # Both frames only grow. One up to the end of the bucket would be summed anew for each row.
+    before = bucket.orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
+    after = bucket.orderBy(F.desc("__t")).rangeBetween(Window.unboundedPreceding, -1)
+
+    first = rows.withColumns({"__n": F.count(F.lit(1)).over(before), "__first": F.sum(value).over(before)})
+    old = F.col("__old")
+    both = first.withColumn("__old", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        key, "__old", (F.col("__b") + F.when(old, buckets).otherwise(0)).alias("__b"), (F.col(time) + F.when(old, width).otherwise(0)).alias("__t"),
+        F.when(old, F.col(value)).alias("__v"), *(F.when(~old, F.col(c)).alias(c) for c in [*names, "__n", "__first"] if c != key))
+    out = both.withColumns({"__n_last": F.count(F.when(old, 1)).over(after), "__last": F.sum("__v").over(after)}).where(~old)
+    counts, sums = [F.col("__n"), F.col("__n_last")], [F.col("__first"), F.col("__last")]
+    if buckets > 1:
+        whole = rows.groupBy(key, "__b").agg(F.count(F.lit(1)).alias("__n_whole"), F.sum(value).alias("__whole"))
+        between = Window.partitionBy(key).orderBy("__b").rangeBetween(1 - buckets, -1)      # one row per key and bucket
+        whole = whole.select(key, "__b", *(F.sum(c).over(between).alias(c) for c in ("__n_whole", "__whole")))
+        out = out.join(whole, [key, "__b"])
+        counts, sums = [*counts, F.coalesce("__n_whole", F.lit(0))], [*sums, F.col("__whole")]
+    added = sum((F.coalesce(s, F.lit(0.0)) for s in sums[1:]), F.coalesce(sums[0], F.lit(0.0)))
+    return out.select(*names, sum(counts[1:], counts[0]).alias(count), F.when(F.coalesce(*sums).isNotNull(), added).alias(total))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from vintage.functions.conversion import (apply_join_function, converted_amount,
                                           currency_conversion, enriched_record,
                                           positive_rate_conversion)
-from vintage.operators.asof import asof_join
+from vintage.operators.asof import DEFAULT_BUCKET_MS, asof_join
 from vintage.operators.sliding import sliding_totals
 from vintage.operators.versions import versions_as_of
-from vintage.schemas import DAY_MS, SEVEN_DAYS_MS
+from vintage.schemas import DAY_MS, HOUR_MS, SEVEN_DAYS_MS
 from vintage.session import fresh_dir
 from vintage.sources import tables
 
@@ -31,12 +31,13 @@ RATE_FIELDS = ["timestamp", "rate", "seq"]
 
 
 def match_rates(transactions: DataFrame, rates: DataFrame, *, max_age: int | None = None,
-                how: str = "left", key: str = "currency", match: str = "match") -> DataFrame:
+                how: str = "left", key: str = "currency", match: str = "match",
+                bucket_width: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Attach to each transaction the rate version in force at its timestamp."""
     return asof_join(transactions, rates, probe_key=key, version_key="id",
                      probe_time="timestamp", version_time="timestamp",
                      tiebreak=["arrival", "seq"], version_columns=RATE_FIELDS,
-                     how=how, max_age=max_age, match=match)
+                     how=how, max_age=max_age, match=match, bucket_width=bucket_width)
 
 
 # Transaction columns the as-of reports carry; everything else stays unread.
@@ -177,7 +178,8 @@ def account_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tx = (_probes(spark, data_dir, ["id", "timestamp", "currency", "amount", "account_id"])
           .where("account_id is not null and timestamp is not null").dropDuplicates(["id"]))
-    matched = match_rates(tx, tables.rates(spark, data_dir), max_age=SEVEN_DAYS_MS)
+    # Few currencies trade in an hour, so the rates carried into each hour stay a small table.
+    matched = match_rates(tx, tables.rates(spark, data_dir), max_age=SEVEN_DAYS_MS, bucket_width=HOUR_MS)
     priced = matched.select("id", "account_id", "timestamp", (F.col("match.rate") * F.col("amount")).alias("base"))
     found = sliding_totals(priced, "account_id", "timestamp", "base", DAY_MS, count="transactions_24h", total="volume_24h")
     return found.drop("base")
