@@ -6,6 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from vintage.schemas import BY_NAME
 from vintage.session import build_session
 
 TABLES = ["fx_transactions", "fx_rates", "accounts", "currencies", "events"]
@@ -35,6 +36,14 @@ def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
+def write_tables(spark, folder, **tables: list[dict]) -> str:
+    """Write tables with their declared schemas; fields that a row lacks are null."""
+    for name, rows in tables.items():
+        values = [tuple(r.get(f.name) for f in BY_NAME[name]) for r in rows]
+        spark.createDataFrame(values, BY_NAME[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def duck(sql: str, data_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

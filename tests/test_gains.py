@@ -5,9 +5,11 @@ from collections import defaultdict, deque
 
 import pytest
 
-from tests.conftest import duck
+from tests.conftest import duck, write_tables
 from vintage.operators.fifo import fifo_matches
 from vintage.plans.accounting import realised_currency_gains
+from vintage.schemas import DAY_MS
+from vintage.session import session_setting
 
 
 def queue_matches(moves):
@@ -57,3 +59,23 @@ def test_gains_equal_a_queue(spark, sf0001):
         proceeds = 0 if not covered else None if rate[i] is None else covered * rate[i]
         for value, want in ((row["covered"], covered), (row["cost"], cost), (row["proceeds"], proceeds)):
             assert value == (None if want is None else pytest.approx(want))
+
+
+def test_matches_name_the_time_of_the_receipt_and_shuffle_the_moves_once(spark):
+    df = spark.createDataFrame([(1, 1, 5, 10), (2, 1, 90, -4), (3, 1, 95, 7)], "id long, k long, t long, x long").repartition(2)
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):     # else the plan shows no reuse before it runs
+        found = fifo_matches(df, ["k"], "t", "id", "x", 10)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [r.asDict() for r in found.collect()] == [{"k": 1, "payment": 2, "receipt": 1, "received": 5, "used": 4}]
+    assert plan.count("RoundRobinPartitioning") == 1
+
+
+def test_gains_of_copies_nulls_and_uncovered_payments(spark, tmp_path):
+    day = 20_000 * DAY_MS
+    moves = [dict(id=i, account_id=7, currency=c, timestamp=t, amount=x) for i, c, t, x in [
+        (1, 1, day, 10.0), (1, 1, day, 10.0), (2, 1, day + 5, None), (3, None, day + 5, 9.0), (4, 1, day + 2 * DAY_MS, -4.0),
+        (5, 1, day + 2 * DAY_MS, -8.0), (5, 1, day + 2 * DAY_MS, -8.0), (6, 1, day + 3 * DAY_MS, 50.0), (7, 2, day, -1.0)]]
+    quotes = [dict(id=1, timestamp=day - 9, rate=2.0, arrival=1, seq=1), dict(id=1, timestamp=day + DAY_MS, rate=3.0, arrival=2, seq=2)]
+    folder = write_tables(spark, tmp_path, fx_transactions=moves, fx_rates=quotes)
+    got = {r["id"]: (r["covered"], r["cost"], r["proceeds"]) for r in realised_currency_gains(spark, folder).collect()}
+    assert got == {4: (4.0, 8.0, 12.0), 5: (6.0, 12.0, 18.0), 7: (0.0, 0.0, 0.0)}

@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from tests.conftest import write_tables
 from vintage.operators.sliding import sliding_totals
 from vintage.plans.conversion import account_velocity_24h
-from vintage.schemas import BY_NAME, DAY_MS
+from vintage.schemas import DAY_MS
 
 
 @pytest.mark.parametrize("buckets", [1, 4])
@@ -37,8 +38,6 @@ def test_velocity_of_copies_nulls_and_unknown_currencies(spark, tmp_path):
         (1, 7, 1, day - 5, 10.0), (1, 7, 1, day - 5, 10.0), (2, 7, None, day, 10.0), (3, 7, 1, day + DAY_MS - 6, None),
         (4, 7, 1, day + DAY_MS - 5, 3.0), (5, None, 1, day, 1.0), (6, 7, 1, None, 1.0), (7, 8, 9, day, 1.0)]]
     quotes = [dict(id=1, timestamp=day - 9, rate=2.0, arrival=1, seq=1), dict(id=None, timestamp=day, rate=5.0, arrival=2, seq=2)]
-    for name, rows in (("fx_transactions", moves), ("fx_rates", quotes)):
-        table = [tuple(r.get(f.name) for f in BY_NAME[name]) for r in rows]
-        spark.createDataFrame(table, BY_NAME[name]).write.parquet(f"{tmp_path}/{name}.parquet")
-    got = {r["id"]: (r["transactions_24h"], r["volume_24h"]) for r in account_velocity_24h(spark, str(tmp_path)).collect()}
+    folder = write_tables(spark, tmp_path, fx_transactions=moves, fx_rates=quotes)
+    got = {r["id"]: (r["transactions_24h"], r["volume_24h"]) for r in account_velocity_24h(spark, folder).collect()}
     assert got == {1: (1, 20.0), 2: (2, 20.0), 3: (3, 20.0), 4: (3, 6.0), 7: (1, None)}

realised_currency_gains: share one shuffle of the transactions

Symptom: realised_currency_gains wrote 450 MB and read 1035 MB of shuffle data for 0.07 GB of input.
Evidence: The rows of each account and currency were shuffled twice under filters that differed only in wording, a join fetched the times of receipts again, and money received after the last payment went through every step.
Fix: All uses of the rows share one shuffle, matches carry the receipt's time, both sides of a match come from one join, and buckets after a key's last payment are dropped early.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1077 -> 715 s, shuffle 4.61 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.49 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 1076 -> 671 MB; at 6 GB of input CPU 4492 -> 2957 s, shuffle 28.06 -> 15.18 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 2.95 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 1009 -> 604 MB; with hot keys, at 1 GB of input CPU 1032 -> 780 s, shuffle 4.30 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 1077 -> 638 MB.

@@ -13,18 +13,21 @@ def fifo_matches(moves: DataFrame, key: list[str], time: str, order: str, amount
     ``time``, then ``order``, each payment uses up the oldest unused receipts
     before it, also in part; what they do not cover is never covered later. No
     column may be null, and ``order`` is unique. Returns ``key``, ``payment``
-    and ``receipt`` (their ``order`` values) and ``used``. Payments without any
-    cover are absent.
+    and ``receipt`` (their ``order`` values), ``received`` (the receipt's
+    ``time``) and ``used``. Payments without any cover are absent.
 
     Receipts of a key lie end to end on a line, and so do the covered parts of
     its payments, so matches are overlaps on that line. Running sums are
     taken per key and bucket of time and carried over from a table with one row
     per bucket; overlaps are found between buckets first, then within each pair
-    of them. No task sorts the whole history of a key.
+    of them. No task sorts the whole history of a key. What a key receives after
+    the bucket of its last payment is left out as soon as that is known.
     """
     x = F.col(amount)
     rows = moves.where(x != 0).select(*key, F.col(time).alias("__t"), F.col(order).alias("__o"), x.alias("__x"),
                                       F.floor(F.col(time) / bucket_width).alias("__b"))
+    for c in (*key, "__b"):     # as the joins below ask for, so that all uses of the rows share one shuffle
+        rows = rows.where(F.col(c).isNotNull())
     inside = Window.partitionBy(*key, "__b").orderBy("__t", "__o")
     earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
     rows = (rows.withColumn("__sum", F.sum("__x").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
@@ -35,7 +38,9 @@ def fifo_matches(moves: DataFrame, key: list[str], time: str, order: str, amount
     past = Window.partitionBy(*key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (buckets.withColumn("__s0", F.coalesce(F.sum("__s").over(past), F.lit(0)))
                .withColumn("__r0", F.coalesce(F.sum("__r").over(past), F.lit(0)))
-               .withColumn("__l0", F.least(F.lit(0), F.min(F.col("__s0") + F.col("__l")).over(past))))
+               .withColumn("__l0", F.least(F.lit(0), F.min(F.col("__s0") + F.col("__l")).over(past)))
+               .withColumn("__last", F.max(F.when(F.col("__s") < F.col("__r"), F.col("__b"))).over(Window.partitionBy(*key)))
+               .where("__b <= __last"))
     rows = rows.join(buckets.select(*key, "__b", "__s0", "__r0", "__l0"), [*key, "__b"])
 
     # The sum minus its lowest point so far is what is left of all receipts.
@@ -43,7 +48,7 @@ def fifo_matches(moves: DataFrame, key: list[str], time: str, order: str, amount
     left = F.col("__s0") + F.col("__sum") - F.col("__x") - F.least("__l0", F.col("__s0") + F.col("__low"))
     start = F.when(F.col("__x") > 0, received - F.col("__x")).otherwise(received - left)
     size = F.when(F.col("__x") > 0, F.col("__x")).otherwise(F.least(-F.col("__x"), left))
-    spans = (rows.select(*key, "__b", "__o", (F.col("__x") > 0).alias("__receipt"), start.alias("__lo"),
+    spans = (rows.select(*key, "__b", F.struct("__o", "__t").alias("__move"), (F.col("__x") > 0).alias("__receipt"), start.alias("__lo"),
                          (start + size).alias("__hi")).where("__hi > __lo"))
 
     # Which buckets of payments draw on which buckets of receipts.
@@ -51,11 +56,13 @@ def fifo_matches(moves: DataFrame, key: list[str], time: str, order: str, amount
     pairs = (_overlaps(whole, key, "__b").select(*key, F.col("payment").alias("__pb"), F.col("receipt").alias("__rb"),
                                                  F.col("lo").alias("__from"), F.col("hi").alias("__to")))
     meets = (F.col("__lo") < F.col("__to")) & (F.col("__hi") > F.col("__from"))
-    sides = [spans.where(kind).withColumnRenamed("__b", own).join(pairs, [*key, own]).where(meets)
-             for kind, own in (("not __receipt", "__pb"), ("__receipt", "__rb"))]
-    cut = sides[0].unionByName(sides[1]).withColumns({"__lo": F.greatest("__lo", "__from"), "__hi": F.least("__hi", "__to")})
-    return (_overlaps(cut, [*key, "__pb", "__rb"], "__o")
-            .groupBy(*key, "payment", "receipt").agg(F.sum(F.col("hi") - F.col("lo")).alias("used")))
+    sides = F.array(F.struct(F.lit(False).alias("__receipt"), F.col("__pb").alias("__b")),
+                    F.struct(F.lit(True).alias("__receipt"), F.col("__rb").alias("__b")))
+    cut = (spans.join(pairs.select("*", F.inline(sides)), [*key, "__b", "__receipt"]).where(meets)
+           .withColumns({"__lo": F.greatest("__lo", "__from"), "__hi": F.least("__hi", "__to")}))
+    return (_overlaps(cut, [*key, "__pb", "__rb"], "__move")
+            .groupBy(*key, F.col("payment.__o").alias("payment"), F.col("receipt.__o").alias("receipt"), F.col("receipt.__t").alias("received"))
+            .agg(F.sum(F.col("hi") - F.col("lo")).alias("used")))
 
 
 def _overlaps(spans: DataFrame, group: list[str], name: str) -> DataFrame:

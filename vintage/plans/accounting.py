@@ -28,7 +28,7 @@ def realised_currency_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = (tables.transactions(spark, data_dir).select("id", "account_id", "currency", "timestamp", "amount")
           .dropna().dropDuplicates(["id"]).withColumn("cents", F.round(F.col("amount") * 100).cast("long")))
     used = fifo_matches(tx, ["account_id", "currency"], "timestamp", "id", "cents", bucket_width=DAY_MS)
-    drawn = used.join(tx.select(F.col("id").alias("receipt"), "timestamp"), "receipt").withColumnRenamed("payment", "id")
+    drawn = used.withColumnsRenamed({"payment": "id", "received": "timestamp"})
     # Only payments and the receipts that they draw on need a rate.
     columns = ["id", "account_id", "currency", "timestamp", "used"]
     rows = tx.where("cents < 0").withColumn("used", F.lit(None).cast("long")).select(columns).union(drawn.select(columns))
