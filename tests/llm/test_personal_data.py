@@ -60,3 +60,20 @@ def test_a_long_list_of_numbers_takes_seconds(spark):
     rows = disclosure.protect(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert sum(s["kind"] == "ip" for s in rows[0]["spans"]) == 50_000
     assert rows[0]["clean"].count("[IP]") == 50_000 and not re.search("[0-9]", rows[0]["clean"])
+
+
+def test_texts_are_told_apart_without_being_shuffled(spark):
+    texts = ["one two", "two one", "one two", "", None, "mail a@x.org one", "1 2"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("base", disclosure.personal_data(F.col("text")))
+    found = disclosure._distinct_texts(docs.where("text is not null"))
+    assert found.columns == ["digest", "words"]
+    assert sorted(r["words"] for r in found.collect()) == ["", "", " mail one", " one two", " two one"]
+
+
+def test_terms_are_the_same_whether_or_not_texts_with_personal_data_are_given(spark):
+    texts = [f"plain words number{i}" for i in range(300)] + [f"secret club of u{i}@club.org" for i in range(40)] * 2 + [None, ""]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    held = docs.withColumn("base", disclosure.personal_data(F.col("text"))).where(F.size("base") > 0)
+    alone, given = (sorted(map(tuple, disclosure.revealing_terms(docs, held=h).collect())) for h in (None, held))
+    assert alone == given
+    assert {(e, t) for e, t, _ in alone} == {(e, t) for e in ("email", "email:@club.org") for t in ("secret", "club")}

@@ -109,7 +109,16 @@ def _terms(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(_cleaned(text, blank)), F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(docs: DataFrame, min_texts: int = 5, generalise_at: float = 0.85) -> DataFrame:
+def _distinct_texts(texts: DataFrame, *columns: Column) -> DataFrame:
+    """One row per distinct ``text``: its ``digest``, the given columns, and its terms as ``words`` with a space before each.
+
+    Both are shorter to shuffle than the text. ``texts`` also has ``base``, the personal data.
+    """
+    words = F.array_join(F.concat(F.array(F.lit("")), _terms(F.col("text"), F.col("base"))), " ")
+    return texts.select(F.unhex(F.sha2("text", 256)).alias("digest"), *columns, words.alias("words")).distinct()
+
+
+def revealing_terms(docs: DataFrame, min_texts: int = 5, generalise_at: float = 0.85, held: DataFrame | None = None) -> DataFrame:
     """Terms that give away an entity: ``entity``, ``term``, ``revealed`` (share of its information).
 
     ``docs`` has ``text``; equal texts count once, however often they are
@@ -120,17 +129,26 @@ def revealing_terms(docs: DataFrame, min_texts: int = 5, generalise_at: float =
     Fewer than ``min_texts`` common texts prove nothing. Nor does a match so
     weak that chance alone would give one among all terms, as it soon does with
     an entity that many texts mention.
+
+    Only texts with personal data are searched for an entity's terms, and only
+    for entities with enough texts. ``held`` gives these texts, as ``text`` and
+    ``base`` (their personal data), where they are already known.
     """
-    read = docs.select("text").distinct().withColumn("base", personal_data(F.col("text")))
-    read = read.select(_entities(F.col("base")).alias("entities"), _terms(F.col("text"), F.col("base")).alias("terms"))
-    every = F.array(F.lit(""))          # "" counts texts whatever their entities or terms
-    counts = (read.select(F.explode(F.concat(every, "entities")).alias("entity"), "terms")
-              .select("entity", F.explode(F.concat(every, "terms")).alias("term"))
-              .groupBy("entity", "term").agg(F.count("term").alias("n")).where(F.col("n") >= min_texts).checkpoint())
-    both = counts.where("entity <> '' and term <> ''").withColumnRenamed("n", "n_both")
-    terms = counts.where("entity = '' and term <> ''").select("term", F.col("n").alias("n_term"))
-    mentions = counts.where("entity <> '' and term = ''").select("entity", F.col("n").alias("n_entity"))
-    total = counts.where("entity = ''").agg(F.max("n").alias("n_texts"), F.count("n").alias("n_terms"))
+    each = F.explode(F.split("words", " ")).alias("term")       # the first is "" and counts the text
+    texts = docs.select("text").withColumn("base", personal_data(F.col("text")))
+    counts = (_distinct_texts(texts).select(each).groupBy("term").agg(F.count("term").alias("n_term"))
+              .where(F.col("n_term") >= min_texts).checkpoint())
+    terms = counts.where("term <> ''")
+    total = counts.agg(F.max("n_term").alias("n_texts"), F.count("n_term").alias("n_terms"))
+
+    held = texts.where(F.size("base") > 0) if held is None else held
+    held = _distinct_texts(held, _entities(F.col("base")).alias("entities")).checkpoint()
+    entities = held.select("digest", F.explode("entities").alias("entity"))
+    mentions = entities.groupBy("entity").agg(F.count("digest").alias("n_entity")).where(F.col("n_entity") >= min_texts)
+    # Each text gives hundreds of pairs. Partitions of a set number are not merged for being small before that.
+    words = held.select("digest", "words").repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "digest")
+    both = (entities.join(mentions.select("entity"), "entity").join(words, "digest").select("entity", each)
+            .groupBy("entity", "term").agg(F.count("term").alias("n_both")).where(F.col("n_both") >= min_texts))
 
     usual = F.col("n_entity") / F.col("n_texts")
     share = F.col("n_both") / F.col("n_term")
@@ -156,10 +174,10 @@ def protect(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.9
     terms. An empty table gives an empty one; other columns are ignored.
     """
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    terms = revealing_terms(rows, generalise_at=generalise_at)
-    rows = rows.withColumn("base", personal_data(F.col("text")))
-    plain = rows.where(F.size("base") == 0).select(F.col("id").alias(key), F.col("base").alias("spans"), F.col("text").alias("clean"))
-    held = rows.where(F.size("base") > 0).checkpoint()      # only these can have revealing terms
+    found = rows.withColumn("base", personal_data(F.col("text")))
+    plain = found.where(F.size("base") == 0).select(F.col("id").alias(key), F.col("base").alias("spans"), F.col("text").alias("clean"))
+    held = found.where(F.size("base") > 0).checkpoint()     # only these can have revealing terms
+    terms = revealing_terms(rows, generalise_at=generalise_at, held=held)
 
     entities = held.select("id", F.explode(_entities(F.col("base"))).alias("entity")).distinct()
     words = held.select("id", F.explode(_terms(F.col("text"), F.col("base"))).alias("term"))
@@ -169,11 +187,11 @@ def protect(docs: DataFrame, generalise_at: float = 0.85, remove_at: float = 0.9
     held = held.join(worst.groupBy("id").agg(*listed), "id", "left")
 
     base = F.col("base")
-    found = [F.when(F.coalesce(F.col(kind), F.lit("")) != "", F.filter(
+    places = [F.when(F.coalesce(F.col(kind), F.lit("")) != "", F.filter(
         matches(F.col("text"), F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col(kind), F.lit(r")(?![\p{L}\p{N}])")), kind),
         lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
         .otherwise(F.array().cast(_SPANS)) for kind in ("generalised", "removed")]
-    held = held.withColumn("spans", F.concat(base, *found))
+    held = held.withColumn("spans", F.concat(base, *places))
     return plain.union(held.select(F.col("id").alias(key), "spans", _cleaned(F.col("text"), F.col("spans")).alias("clean")))
 
 
